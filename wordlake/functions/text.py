@@ -22,6 +22,12 @@ PUNCTUATION = (
     "—‘’“”"
 )
 
+# PUNCTUATION as one regular-expression character class, for SQL engines.
+PUNCTUATION_CLASS = (
+    "[\\x{21}-\\x{2F}\\x{3A}-\\x{40}\\x{5B}-\\x{60}\\x{7B}-\\x{7E}"
+    "\\x{2014}\\x{2018}\\x{2019}\\x{201C}\\x{201D}]"
+)
+
 # Runs of the 29 characters that Python's str.split() treats as whitespace:
 # U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028,
 # U+2029, U+202F, U+205F and U+3000. Java's \s covers only six of them.

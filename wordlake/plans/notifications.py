@@ -226,3 +226,266 @@ def object_state_from_events(
 
         summaries = merge_snapshot(spark, state, summaries, E.merge_summaries)
     return E.object_state(summaries)
+
+
+def event_view_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Audit stand-in object events built from the shared ``events`` table.
+
+    Each events row becomes an object event: type ``object.delete`` for
+    errors, else ``object.finalize``; bucket ``bucket-<user_id % 3>``; name
+    ``src<event_id % 20>.txt``; metageneration ``1`` unless the id is a
+    multiple of 7; created and updated at ``ts``. Seven messages per row.
+    """
+    ev = read_table(spark, tables, "events")
+    printed_ts = F.date_format(F.col("ts"), "yyyy-MM-dd HH:mm:ss")
+    values = [
+        F.col("event_id").cast("string"),
+        F.when(F.col("event_type") == "error", "object.delete").otherwise("object.finalize"),
+        F.concat(F.lit("bucket-"), (F.col("user_id") % 3).cast("string")),
+        F.concat(F.lit("src"), (F.col("event_id") % 20).cast("string"), F.lit(".txt")),
+        F.when((F.col("event_id") % 7) != 0, F.lit("1")),
+        printed_ts,
+        printed_ts,
+    ]
+    labelled = ev.withColumn("_event", F.col("event_id").cast("string"))
+    return E.audit_messages(labelled, values, ["_event"]).withColumnRenamed("_event", "event_id")
+
+
+# --- reference SQL (DuckDB) over views named after the tables ------------------------------
+
+_RFC3339 = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+]00:00)"
+
+
+def _sql_string(key: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{key}') = 'VARCHAR' THEN json_extract_string(j, '$.{key}') END"
+
+
+def _sql_integer(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '$.{key}') AS BIGINT) "
+        f"WHEN json_type(j, '$.{key}') = 'VARCHAR' "
+        f"AND regexp_full_match(json_extract_string(j, '$.{key}'), '-?[0-9]+') "
+        f"THEN TRY_CAST(json_extract_string(j, '$.{key}') AS BIGINT) END"
+    )
+
+
+def _sql_time_text(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') = 'VARCHAR' "
+        f"AND regexp_full_match(json_extract_string(j, '$.{key}'), '{_RFC3339}') "
+        f"THEN json_extract_string(j, '$.{key}') END"
+    )
+
+
+def decoded_sql(source: str = "notifications") -> str:
+    """A SELECT decoding ``source`` rows into the typed payload columns."""
+    return f"""
+SELECT event_id, event_type, event_time, delivered_at, data,
+       {_sql_string('bucket')} AS bucket,
+       {_sql_string('name')} AS name,
+       {_sql_integer('generation')} AS generation,
+       {_sql_integer('metageneration')} AS metageneration,
+       {_sql_string('contentType')} AS content_type,
+       {_sql_integer('size')} AS size,
+       TRY_CAST({_sql_time_text('timeCreated')} AS TIMESTAMPTZ) AS time_created,
+       TRY_CAST({_sql_time_text('updated')} AS TIMESTAMPTZ) AS updated,
+       CASE WHEN json_type(j, '$.metageneration') = 'VARCHAR'
+            THEN json_extract_string(j, '$.metageneration')
+            WHEN json_type(j, '$.metageneration') <> 'NULL'
+            THEN CAST(json_extract(j, '$.metageneration') AS VARCHAR) END AS metageneration_text,
+       {_sql_time_text('timeCreated')} AS created_text,
+       {_sql_time_text('updated')} AS updated_text
+FROM (SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END AS j
+      FROM {source})
+"""
+
+
+DECODE_NOTIFICATIONS_SQL = f"""
+SELECT event_id, event_type, event_time, delivered_at, bucket, name, generation, metageneration,
+       content_type, size, time_created, updated
+FROM ({decoded_sql()})
+"""
+
+NOTIFICATION_QUARANTINE_SQL = f"""
+SELECT event_id, delivered_at,
+       CASE WHEN data IS NULL THEN 'null_data'
+            WHEN NOT coalesce(json_valid(data), false) OR json_type(data) <> 'OBJECT' THEN 'not_json'
+            WHEN bucket IS NULL THEN 'missing_bucket'
+            ELSE 'missing_name' END AS reason,
+       data
+FROM ({decoded_sql()})
+WHERE data IS NULL OR NOT coalesce(json_valid(data), false) OR json_type(data) <> 'OBJECT'
+   OR bucket IS NULL OR name IS NULL
+"""
+
+FINALIZE_EVENTS_FOR_INBOUND_SQL = f"""
+SELECT event_id, delivered_at, name, generation
+FROM ({decoded_sql()})
+WHERE event_type = 'object.finalize' AND bucket = 'lake-inbound-4q7x'
+"""
+
+EVENT_OBJECT_URIS_SQL = f"""
+SELECT event_id, delivered_at, 'gs://' || bucket || '/' || name AS uri
+FROM ({decoded_sql()})
+"""
+
+DEDUP_NOTIFICATIONS_SQL = """
+SELECT event_id, any_value(event_type) AS event_type, any_value(event_time) AS event_time,
+       any_value(data) AS data, min(delivered_at) AS first_delivered_at,
+       max(delivered_at) AS last_delivered_at, count(*) AS deliveries
+FROM notifications GROUP BY event_id
+"""
+
+EVENTS_PER_TYPE_SQL = """
+SELECT event_type, count(DISTINCT event_id) AS events, count(*) AS deliveries
+FROM notifications GROUP BY event_type
+"""
+
+FINALIZE_EVENTS_PER_BUCKET_HOUR_SQL = f"""
+SELECT bucket, to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour,
+       count(*) AS events, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM ({decoded_sql("(SELECT DISTINCT ON (event_id) * FROM notifications WHERE event_type = 'object.finalize' AND event_time IS NOT NULL)")})
+GROUP BY 1, 2
+"""
+
+NOTIFICATION_DELIVERY_LAG_SQL = """
+SELECT event_type, count(*) AS deliveries, min(lag) AS min_lag_s, avg(lag) AS avg_lag_s,
+       max(lag) AS max_lag_s
+FROM (SELECT DISTINCT event_id, delivered_at, event_type,
+             (epoch_us(delivered_at) - epoch_us(event_time)) / 1e6 AS lag
+      FROM notifications WHERE event_time IS NOT NULL)
+GROUP BY event_type
+"""
+
+LATEST_EVENT_PER_OBJECT_SQL = f"""
+SELECT bucket, name, event_id, event_type, generation, event_time
+FROM (SELECT *, row_number() OVER (PARTITION BY bucket, name
+                                   ORDER BY event_time DESC, event_id DESC) AS rn
+      FROM ({decoded_sql("(SELECT DISTINCT ON (event_id) * FROM notifications)")})
+      WHERE bucket IS NOT NULL AND name IS NOT NULL AND generation IS NOT NULL
+        AND event_time IS NOT NULL)
+WHERE rn = 1
+"""
+
+_FINALIZE_KEYS = f"""
+SELECT * FROM ({decoded_sql()})
+WHERE event_type = 'object.finalize' AND bucket IS NOT NULL AND name IS NOT NULL
+  AND generation IS NOT NULL
+"""
+
+EVENTS_WITHOUT_OBJECT_SQL = f"""
+SELECT DISTINCT ON (event_id) event_id, bucket, name, generation
+FROM ({_FINALIZE_KEYS}) e
+WHERE NOT EXISTS (SELECT 1 FROM objects o
+                  WHERE o.bucket = e.bucket AND o.name = e.name AND o.generation = e.generation)
+"""
+
+OBJECTS_WITHOUT_FINALIZE_SQL = f"""
+SELECT id, bucket, name, generation
+FROM objects o
+WHERE NOT EXISTS (SELECT 1 FROM ({_FINALIZE_KEYS}) e
+                  WHERE o.bucket = e.bucket AND o.name = e.name AND o.generation = e.generation)
+"""
+
+
+def _audit_sql(keys: str, source: str) -> str:
+    parts = [
+        ("Event", "event_id"), ("Event Type", "event_type"), ("Bucket", "bucket"),
+        ("File", "name"), ("Metageneration", "metageneration_text"),
+        ("Created", "created_print"), ("Updated", "updated_print"),
+    ]
+    selects = [
+        f"SELECT {keys}, CAST({pos} AS INTEGER) AS pos, '{label}: ' || coalesce({col}, 'null') AS message FROM a"
+        for pos, (label, col) in enumerate(parts)
+    ]
+    union = "\nUNION ALL\n".join(selects)
+    return f"""
+WITH a AS (
+  SELECT *,
+         CASE WHEN TRY_CAST(created_text AS TIMESTAMPTZ) IS NOT NULL
+              THEN substr(created_text, 1, 10) || ' ' || substr(created_text, 12, 8) END AS created_print,
+         CASE WHEN TRY_CAST(updated_text AS TIMESTAMPTZ) IS NOT NULL
+              THEN substr(updated_text, 1, 10) || ' ' || substr(updated_text, 12, 8) END AS updated_print
+  FROM ({decoded_sql(source)}))
+{union}
+"""
+
+
+EVENT_AUDIT_MESSAGES_SQL = _audit_sql(
+    "event_id, delivered_at",
+    "(SELECT DISTINCT ON (event_id, delivered_at) * FROM notifications)",
+)
+
+_ROUTED = f"""
+SELECT d.event_id, t.function_name, d.bucket, d.name, d.event_time, p.deliveries, t.output_uri
+FROM ({decoded_sql("(SELECT DISTINCT ON (event_id) * FROM notifications)")}) d
+JOIN (SELECT event_id, count(*) AS deliveries FROM notifications GROUP BY event_id) p
+  ON p.event_id = d.event_id
+JOIN triggers t
+  ON d.event_type = t.event_type AND d.bucket = t.trigger_bucket
+ AND d.event_time IS NOT NULL AND d.event_time >= t.deployed_at
+"""
+
+TRIGGER_DISPATCH_SQL = f"""
+SELECT event_id, function_name, bucket, name, event_time, deliveries FROM ({_ROUTED})
+"""
+
+INVOCATIONS_PER_FUNCTION_DAY_SQL = f"""
+SELECT function_name, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS events, CAST(sum(deliveries) AS BIGINT) AS invocations
+FROM ({_ROUTED}) GROUP BY 1, 2
+"""
+
+JOB_ARGUMENTS_FROM_EVENTS_SQL = f"""
+SELECT event_id, function_name, 'gs://' || bucket || '/' || name AS input_uri, output_uri
+FROM ({_ROUTED}) WHERE output_uri IS NOT NULL
+"""
+
+OBJECT_STATE_SQL = f"""
+WITH ev AS (
+  SELECT * FROM ({decoded_sql("(SELECT DISTINCT ON (event_id) * FROM notifications)")})
+  WHERE event_type IN ('object.finalize', 'object.metadataUpdate', 'object.delete', 'object.archive')
+    AND bucket IS NOT NULL AND name IS NOT NULL AND generation IS NOT NULL
+    AND event_time IS NOT NULL),
+f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bucket, name
+                                              ORDER BY event_time DESC, event_id DESC) AS rn
+                 FROM ev WHERE event_type = 'object.finalize')
+  WHERE rn = 1),
+later AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.bucket, e.name, e.event_type = 'object.metadataUpdate'
+                                 ORDER BY e.event_time DESC, e.event_id DESC) AS rn
+  FROM ev e JOIN f ON e.bucket = f.bucket AND e.name = f.name AND e.generation = f.generation
+  WHERE e.event_type <> 'object.finalize'
+    AND (e.event_time > f.event_time OR (e.event_time = f.event_time AND e.event_id > f.event_id)))
+SELECT f.bucket, f.name,
+       NOT EXISTS (SELECT 1 FROM later r WHERE r.bucket = f.bucket AND r.name = f.name
+                   AND r.event_type IN ('object.delete', 'object.archive')) AS "exists",
+       f.generation,
+       CASE WHEN u.event_id IS NOT NULL THEN u.metageneration ELSE f.metageneration END AS metageneration,
+       f.size,
+       greatest(f.event_time, coalesce((SELECT max(event_time) FROM later r
+                                        WHERE r.bucket = f.bucket AND r.name = f.name), f.event_time))
+         AS last_event_time
+FROM f LEFT JOIN later u
+  ON u.bucket = f.bucket AND u.name = f.name AND u.event_type = 'object.metadataUpdate' AND u.rn = 1
+"""
+
+EVENT_VIEW_AUDIT_SQL = """
+WITH a AS (
+  SELECT CAST(event_id AS VARCHAR) AS event_id,
+         CASE WHEN event_type = 'error' THEN 'object.delete' ELSE 'object.finalize' END AS t,
+         'bucket-' || CAST(user_id % 3 AS VARCHAR) AS b,
+         'src' || CAST(event_id % 20 AS VARCHAR) || '.txt' AS n,
+         CASE WHEN event_id % 7 <> 0 THEN '1' END AS m,
+         strftime(ts, '%Y-%m-%d %H:%M:%S') AS c
+  FROM events)
+SELECT event_id, CAST(0 AS INTEGER) AS pos, 'Event: ' || coalesce(event_id, 'null') AS message FROM a
+UNION ALL SELECT event_id, 1, 'Event Type: ' || coalesce(t, 'null') FROM a
+UNION ALL SELECT event_id, 2, 'Bucket: ' || coalesce(b, 'null') FROM a
+UNION ALL SELECT event_id, 3, 'File: ' || coalesce(n, 'null') FROM a
+UNION ALL SELECT event_id, 4, 'Metageneration: ' || coalesce(m, 'null') FROM a
+UNION ALL SELECT event_id, 5, 'Created: ' || coalesce(c, 'null') FROM a
+UNION ALL SELECT event_id, 6, 'Updated: ' || coalesce(c, 'null') FROM a
+"""

@@ -182,3 +182,60 @@ def _occurrences(text, needle: str):
     removed = F.length(F.replace(text, F.lit(needle), F.lit("")))
     return F.coalesce((F.length(text) - removed) / F.lit(len(needle)), F.lit(0)).cast("bigint")
 
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+OBJECT_VERSION_HISTORY_SQL = """
+SELECT bucket, name, count(*) AS versions, min(time_created) AS first_created,
+       max(time_created) AS last_created, max(generation) AS newest_generation,
+       arg_max(size, generation) AS newest_size, CAST(sum(size) AS BIGINT) AS total_bytes
+FROM objects GROUP BY bucket, name
+"""
+
+MOST_REWRITTEN_OBJECTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY versions DESC, bucket, name) AS INTEGER) AS rank,
+       bucket, name, versions
+FROM (SELECT bucket, name, count(*) AS versions FROM objects GROUP BY bucket, name)
+ORDER BY versions DESC, bucket, name
+LIMIT 10
+"""
+
+BUCKET_USAGE_SQL = """
+WITH per_name AS (
+  SELECT bucket, name, count(*) AS v, sum(size) AS b, arg_max(size, generation) AS s
+  FROM objects GROUP BY bucket, name),
+per_bucket AS (
+  SELECT bucket, count(*) AS co, sum(s) AS cb, sum(v) AS vs, sum(b) AS vb
+  FROM per_name GROUP BY bucket)
+SELECT k.bucket,
+       CAST(coalesce(co, 0) AS BIGINT) AS current_objects,
+       CAST(coalesce(cb, 0) AS BIGINT) AS current_bytes,
+       CAST(coalesce(vs, 0) AS BIGINT) AS versions,
+       CAST(coalesce(vb, 0) AS BIGINT) AS version_bytes
+FROM buckets k LEFT JOIN per_bucket p ON p.bucket = k.bucket
+"""
+
+FOLDER_USAGE_SQL = """
+SELECT bucket, CASE WHEN contains(name, '/') THEN split_part(name, '/', 1) ELSE '' END AS folder,
+       count(*) AS objects, CAST(sum(size) AS BIGINT) AS bytes
+FROM (SELECT bucket, name, arg_max(size, generation) AS size FROM objects GROUP BY bucket, name)
+GROUP BY 1, 2
+"""
+
+LIST_INCOMING_OBJECTS_SQL = """
+SELECT 'gs://lake-inbound-4q7x/' || name AS path, name,
+       arg_max(size, generation) AS length, arg_max(updated, generation) AS modified
+FROM objects
+WHERE bucket = 'lake-inbound-4q7x' AND starts_with(name, 'incoming/')
+GROUP BY name
+"""
+
+LOCATE_CURRENT_RESULT_SQL = """
+SELECT 'gs://lake-inbound-4q7x/' || name AS path,
+       'Result is saved to gs://lake-inbound-4q7x/' || name AS message
+FROM objects
+WHERE bucket = 'lake-inbound-4q7x' AND starts_with(name, 'incoming/cur')
+ORDER BY name
+LIMIT 1
+"""

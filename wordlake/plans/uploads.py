@@ -58,3 +58,37 @@ def upload_if_absent(spark: SparkSession, tables: str, store_root: str | None =
         f"{root}/objects"
     )
     return written
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+UPLOAD_OVERWRITE_SQL = """
+WITH cur AS (
+  SELECT bucket, name, arg_max(size, generation) AS size, arg_max(content, generation) AS content
+  FROM objects GROUP BY bucket, name),
+inc AS (SELECT DISTINCT * FROM uploads WHERE precondition = 'none' OR precondition IS NULL),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bucket, name
+                                              ORDER BY requested_at DESC, upload_id DESC) AS rn
+                 FROM inc)
+  WHERE rn = 1)
+SELECT bucket, name, 'upload' AS source, upload_id, size, content FROM win
+UNION ALL
+SELECT bucket, name, 'stored', CAST(NULL AS BIGINT), size, content FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.bucket = cur.bucket AND w.name = cur.name)
+"""
+
+UPLOAD_IF_ABSENT_SQL = """
+WITH req AS (
+  SELECT DISTINCT upload_id, bucket, name, requested_at FROM uploads
+  WHERE precondition = 'does_not_exist'),
+first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bucket, name
+                                              ORDER BY requested_at, upload_id) AS rn FROM req)
+  WHERE rn = 1)
+SELECT r.upload_id, r.bucket, r.name, r.requested_at,
+       CASE WHEN f.upload_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = r.bucket AND o.name = r.name)
+            THEN 'accepted' ELSE 'rejected' END AS status
+FROM req r LEFT JOIN first f ON f.upload_id = r.upload_id
+"""

@@ -236,3 +236,19 @@ def raw_wordcount_events(spark: SparkSession, tables: str, bucket: str = ARCHIVE
     run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
     return read_raw_counts(spark, f"{root}/out")
 
+
+
+# Reference SQL (DuckDB): once drained, the streams equal these batch queries.
+
+FIRST_DELIVERIES_SQL = """
+SELECT DISTINCT ON (event_id) event_id, event_type, event_time, data FROM notifications
+"""
+
+
+def _routed_once_sql() -> str:
+    from wordlake.plans.notifications import TRIGGER_DISPATCH_SQL
+
+    return f"SELECT event_id, function_name, bucket, name, event_time FROM ({TRIGGER_DISPATCH_SQL})"
+
+
+ROUTED_ONCE_SQL = _routed_once_sql()
