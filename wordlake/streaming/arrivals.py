@@ -55,9 +55,11 @@ def arrival_lines(stream: DataFrame, bucket: str, scheme: str = "gs") -> DataFra
     return lines(with_text(tagged), "file", "generation", "modified")
 
 
-def object_arrival_stream(spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET) -> DataFrame:
+def object_arrival_stream(
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Arrivals of a bucket as a stream of tagged text lines, appended exactly once."""
-    root = stream_root(spark, "object_arrival_stream")
+    root = root or stream_root(spark, "object_arrival_stream")
     query = start_parquet_append(
         arrival_lines(arrivals(spark, tables, bucket), bucket), f"{root}/lines", f"{root}/checkpoint"
     )
@@ -116,9 +118,11 @@ def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(COUNTS_SCHEMA).options(**CSV_EXACT).csv(folder)
 
 
-def wordcount_arrivals_latest(spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET) -> DataFrame:
+def wordcount_arrivals_latest(
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Count each arrival on its own and publish only the newest arrival's counts as CSV."""
-    root = stream_root(spark, "wordcount_arrivals_latest")
+    root = root or stream_root(spark, "wordcount_arrivals_latest")
     handler = LatestCountPublisher(f"{root}/result", f"{root}/published")
     stream = arrivals(spark, tables, bucket).select(
         "id", "name", "generation", "time_created", "content"
@@ -169,10 +173,10 @@ class PerObjectCounter:
 
 
 def wordcount_arrivals_per_object(
-    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
 ) -> DataFrame:
     """Keep one normalized word count per object name, replaced when the object is rewritten."""
-    root = stream_root(spark, "wordcount_arrivals_per_object")
+    root = root or stream_root(spark, "wordcount_arrivals_per_object")
     handler = PerObjectCounter(f"{root}/log")
     stream = arrivals(spark, tables, bucket).select("name", "generation", "content")
     run_to_end(start_batches(stream, handler, f"{root}/checkpoint"))
@@ -235,9 +239,11 @@ def read_raw_counts(spark: SparkSession, out: str) -> DataFrame:
     return df.select("name", "generation", word.alias("word"), count_text.cast("bigint").alias("count"))
 
 
-def raw_wordcount_arrivals(spark: SparkSession, tables: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
+def raw_wordcount_arrivals(
+    spark: SparkSession, tables: str, bucket: str = ARCHIVE_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Raw word count of each arriving object, one folder per batch and object."""
-    root = stream_root(spark, "raw_wordcount_arrivals")
+    root = root or stream_root(spark, "raw_wordcount_arrivals")
     handler = RawCountWriter(f"{root}/out")
     stream = arrivals(spark, tables, bucket).select("name", "generation", "content")
     run_to_end(start_batches(stream, handler, f"{root}/checkpoint"))
@@ -249,14 +255,16 @@ def raw_wordcount_arrivals(spark: SparkSession, tables: str, bucket: str = ARCHI
 TOTALS_SCHEMA = COUNTS_SCHEMA
 
 
-def running_word_totals(spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET) -> DataFrame:
+def running_word_totals(
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Running normalized word totals over every arrival, kept in the state store.
 
     The streaming aggregation emits the words whose totals changed in each
     batch (update mode); they are logged per batch and the published table
     is the latest total of each word.
     """
-    root = stream_root(spark, "running_word_totals")
+    root = root or stream_root(spark, "running_word_totals")
     log = BatchLog(f"{root}/totals", TOTALS_SCHEMA)
     stream = arrivals(spark, tables, bucket).select("name", "content")
     totals = word_counts(with_text(stream))

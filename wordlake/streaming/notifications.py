@@ -83,9 +83,9 @@ class AuditAppender:
         return self.log.read(spark).select(*AUDIT_SCHEMA.fieldNames())
 
 
-def storage_event_audit(spark: SparkSession, tables: str) -> DataFrame:
+def storage_event_audit(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Audit every delivered notification as it arrives: seven labelled messages each."""
-    root = stream_root(spark, "storage_event_audit")
+    root = root or stream_root(spark, "storage_event_audit")
     handler = AuditAppender(f"{root}/audit")
     run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
     return handler.table(spark)
@@ -93,13 +93,15 @@ def storage_event_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- exactly-once event stream -----------------------------------------------------------
 
-def notification_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
+def notification_dedup_stream(
+    spark: SparkSession, tables: str, root: str | None = None,
+) -> DataFrame:
     """Pass each event on once, at its first delivery, however late a copy comes.
 
     ``dropDuplicates`` keeps every seen event id in the state store; no
     watermark is set because a redelivery may come at any time.
     """
-    root = stream_root(spark, "notification_dedup_stream")
+    root = root or stream_root(spark, "notification_dedup_stream")
     firsts = notification_stream(spark, tables).dropDuplicates(["event_id"]).select(
         "event_id", "event_type", "event_time", "data"
     )
@@ -118,13 +120,13 @@ TYPE_EVENT_SCHEMA = T.StructType(
 )
 
 
-def events_per_type_stream(spark: SparkSession, tables: str) -> DataFrame:
+def events_per_type_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Live distinct events and deliveries per event type.
 
     The state store keeps deliveries per (type, event id); changed entries
     are logged each batch and the published counts roll them up per type.
     """
-    root = stream_root(spark, "events_per_type_stream")
+    root = root or stream_root(spark, "events_per_type_stream")
     log = BatchLog(f"{root}/per_event", TYPE_EVENT_SCHEMA)
     per_event = notification_stream(spark, tables).groupBy("event_type", "event_id").agg(
         F.count(F.lit(1)).alias("deliveries")
@@ -140,13 +142,13 @@ def events_per_type_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- routing to functions ---------------------------------------------------------------------
 
-def trigger_dispatch_stream(spark: SparkSession, tables: str) -> DataFrame:
+def trigger_dispatch_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Route events to matching functions as they arrive, once per (event, function).
 
     The trigger table is a small static side of a stream-static join; the
     state store remembers routed (event, function) pairs.
     """
-    root = stream_root(spark, "trigger_dispatch_stream")
+    root = root or stream_root(spark, "trigger_dispatch_stream")
     decoded = E.decode(notification_stream(spark, tables))
     routed = E.route(decoded, read_table(spark, tables, "triggers"))
     once = routed.dropDuplicates(["event_id", "function_name"]).select(
@@ -158,14 +160,14 @@ def trigger_dispatch_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- object state ----------------------------------------------------------------------------
 
-def object_state_stream(spark: SparkSession, tables: str) -> DataFrame:
+def object_state_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Maintain object state from the notification stream, late and repeated events included.
 
     The state store holds per-generation summaries (last finalize, update
     and removal by event time), which merge in any order; changed
     summaries are logged per batch and folded into one row per object.
     """
-    root = stream_root(spark, "object_state_stream")
+    root = root or stream_root(spark, "object_state_stream")
     events = E.state_events(E.decode(notification_stream(spark, tables)))
     summaries = E.generation_summaries(events)
     schema = summaries.schema
@@ -208,9 +210,11 @@ class _EventDriven:
         self.handler(_matching_versions(batch, self.objects, self.bucket), epoch)
 
 
-def wordcount_events_latest(spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET) -> DataFrame:
+def wordcount_events_latest(
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Count the version each finalize event names and publish the newest one's counts."""
-    root = stream_root(spark, "wordcount_events_latest")
+    root = root or stream_root(spark, "wordcount_events_latest")
     publisher = LatestCountPublisher(f"{root}/result", f"{root}/published", order=("generation",))
     handler = _EventDriven(_objects(spark, tables, bucket), bucket, publisher)
     run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
@@ -218,19 +222,21 @@ def wordcount_events_latest(spark: SparkSession, tables: str, bucket: str = INBO
 
 
 def wordcount_events_per_object(
-    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET
+    spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
 ) -> DataFrame:
     """Per-object normalized counts driven by finalize events; rewrites are recounted."""
-    root = stream_root(spark, "wordcount_events_per_object")
+    root = root or stream_root(spark, "wordcount_events_per_object")
     counter = PerObjectCounter(f"{root}/log")
     handler = _EventDriven(_objects(spark, tables, bucket), bucket, counter)
     run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
     return counter.published(spark)
 
 
-def raw_wordcount_events(spark: SparkSession, tables: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
+def raw_wordcount_events(
+    spark: SparkSession, tables: str, bucket: str = ARCHIVE_BUCKET, root: str | None = None,
+) -> DataFrame:
     """Raw word count per notified object version, each version counted once."""
-    root = stream_root(spark, "raw_wordcount_events")
+    root = root or stream_root(spark, "raw_wordcount_events")
     writer = RawCountWriter(f"{root}/out", seen=f"{root}/seen")
     handler = _EventDriven(_objects(spark, tables, bucket), bucket, writer)
     run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))

@@ -62,9 +62,9 @@ class IfAbsentDecider:
         self.stored.write(requests.join(accepted.select("upload_id"), "upload_id", "left_semi"), epoch)
 
 
-def upload_if_absent_stream(spark: SparkSession, tables: str) -> DataFrame:
+def upload_if_absent_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Accept or reject store-only-if-absent uploads as they arrive; returns every decision."""
-    root = stream_root(spark, "upload_if_absent_stream")
+    root = root or stream_root(spark, "upload_if_absent_stream")
     stored = read_table(spark, tables, "objects").select("bucket", "name")
     handler = IfAbsentDecider(root, stored)
     run_to_end(start_batches(stream_table(spark, tables, "uploads", 16), handler, f"{root}/checkpoint"))
