@@ -36,8 +36,21 @@ WHITESPACE_RUN = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
 )
 
+# The whitespace characters outside U+0009-000D and the space: U+001C-001F,
+# U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and
+# U+3000. Tokenizing maps them to a space in the same pass that deletes
+# punctuation, so the split needs only a two-range class, which Java's
+# regex engine matches far faster than the full 29-character class.
+RARE_WHITESPACE = (
+    "\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+ASCII_WHITESPACE_RUN = "[\\t-\\r ]++"
+
 # Runs of the separators of a raw word count: space, tab, LF, CR and FF.
 RAW_WHITESPACE_RUN = "[ \\t\\n\\r\\f]+"
+RAW_SPLIT = "[\\t\\n\\f\\r ]++"
 
 # A line ends at CR LF, a lone CR or LF, as in Hadoop's line reader.
 LINE_BREAK = "\\r\\n|\\r|\\n"
@@ -62,24 +75,29 @@ def normalize(c: Column | str) -> Column:
     return strip_punctuation(lowercase(c))
 
 
-def _split_nonempty(c: Column, pattern: str) -> Column:
-    # Splitting on runs leaves at most a leading and a trailing empty string.
-    return F.array_remove(F.split(c, pattern, -1), "")
+def split_normalized(c: Column | str) -> Column:
+    """Normalized text split on whitespace runs; may hold a leading and a trailing ''.
 
+    Lowercases, then in one ``translate`` pass deletes punctuation and turns
+    rare whitespace into a space, then splits on ASCII whitespace runs.
+    """
+    spaced = F.translate(lowercase(c), RARE_WHITESPACE + PUNCTUATION, " " * len(RARE_WHITESPACE))
+    return F.split(spaced, ASCII_WHITESPACE_RUN, -1)
 
-def tokenize_normalized(c: Column | str) -> Column:
-    """ARRAY<STRING> of normalized tokens in input order; null text gives null."""
-    return _split_nonempty(normalize(c), WHITESPACE_RUN)
+
+def split_raw(c: Column | str) -> Column:
+    """Text split on raw separator runs; may hold a leading and a trailing ''."""
+    return F.split(_col(c), RAW_SPLIT, -1)
 
 
-def tokenize_whitespace(c: Column | str) -> Column:
-    """Split already-normalized text on runs of Unicode whitespace."""
-    return _split_nonempty(_col(c), WHITESPACE_RUN)
+def tokenize_normalized(c: Column | str) -> Column:
+    """ARRAY<STRING> of normalized tokens in input order; null text gives null."""
+    return F.array_remove(split_normalized(c), "")
 
 
 def tokenize_raw(c: Column | str) -> Column:
     """ARRAY<STRING> of raw tokens: case and punctuation kept."""
-    return _split_nonempty(_col(c), RAW_WHITESPACE_RUN)
+    return F.array_remove(split_raw(c), "")
 
 
 def split_lines(c: Column | str) -> Column:

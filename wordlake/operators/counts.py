@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordlake.functions.text import tokenize_normalized, tokenize_raw
+from wordlake.functions.text import split_normalized, split_raw, tokenize_normalized, tokenize_raw
 
 NORMALIZED = "normalized"
 RAW = "raw"
@@ -27,6 +27,15 @@ def tokens(text: Column, mode: str = NORMALIZED) -> Column:
     raise ValueError(f"unknown tokenizer mode {mode!r}")
 
 
+def splits(text: Column, mode: str = NORMALIZED) -> Column:
+    """Split array of ``text`` that may hold empty strings at its ends."""
+    if mode == NORMALIZED:
+        return split_normalized(text)
+    if mode == RAW:
+        return split_raw(text)
+    raise ValueError(f"unknown tokenizer mode {mode!r}")
+
+
 def count_by_key(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Occurrences of each key combination, as BIGINT ``count``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -36,8 +45,13 @@ def explode_tokens(
     df: DataFrame, text: str = "text", by: Sequence[str] = (), mode: str = NORMALIZED,
     word: str = "word",
 ) -> DataFrame:
-    """One row per token: ``*by, word``. Null text contributes nothing."""
-    return df.select(*by, F.explode(tokens(F.col(text), mode)).alias(word))
+    """One row per token: ``*by, word``. Null text contributes nothing.
+
+    Exploding the plain split and filtering the empty strings skips
+    building a second, cleaned array per row.
+    """
+    exploded = df.select(*by, F.explode(splits(F.col(text), mode)).alias(word))
+    return exploded.where(F.col(word) != "")
 
 
 def word_counts(
