@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wordlake.functions.payload import parse_object, payload_columns
+from wordlake.functions.payload import decode_payload, parse_object
 from wordlake.operators.events import quarantine_reason
 
 # Made-up notification payloads for the test.
@@ -27,11 +27,9 @@ PAYLOADS = [
 
 
 def test_decoding_and_quarantine(spark):
-    df = spark.createDataFrame([(d,) for d, _ in PAYLOADS], "data string")
-    parsed = df.withColumn("_payload", parse_object(F.col("data")))
-    rows = parsed.select(
-        *payload_columns(), quarantine_reason(F.col("data"), F.col("_payload")).alias("reason")
-    ).collect()
+    df = spark.createDataFrame([(n, d) for n, (d, _) in enumerate(PAYLOADS)], "n int, data string")
+    reasons = df.select("n", quarantine_reason(F.col("data"), parse_object(F.col("data"))).alias("reason"))
+    rows = decode_payload(df, ["n"]).join(reasons, "n").orderBy("n").collect()
     assert [r.reason or "ok" for r in rows] == [want for _, want in PAYLOADS]
     first, second = rows[0], rows[1]
     assert (first.bucket, first.name, first.generation, first.metageneration, first.size) == ("b", "n", 12, 3, 7)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_SUFFIX = ".gz"
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = bytearray(b"\xef\xbb\xbf")
 
 
 def _gunzip_one(data: bytes | None) -> bytes | None:
@@ -55,12 +55,19 @@ def object_bytes(content: Column, name: Column) -> Column:
     return F.when(compressed, gunzip(F.when(compressed, content))).otherwise(content)
 
 
+def drop_byte_order_mark(data: Column) -> Column:
+    """Bytes without one leading UTF-8 byte-order mark."""
+    has_mark = F.substring(data, 1, 3) == F.lit(BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substring(data, 4, 2147483647)).otherwise(data)
+
+
 def bytes_to_text(data: Column) -> Column:
-    """Decode UTF-8 with replacement and drop one leading byte-order mark."""
-    text = F.make_valid_utf8(data.cast("string"))
-    return F.when(
-        text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2147483647)
-    ).otherwise(text)
+    """Drop a leading byte-order mark, then decode UTF-8 with replacement.
+
+    The mark is removed from the bytes, so the UTF-8 repair runs once per
+    object; for a valid mark this equals dropping U+FEFF after decoding.
+    """
+    return F.make_valid_utf8(drop_byte_order_mark(data).cast("string"))
 
 
 def object_text(content: Column, name: Column) -> Column:

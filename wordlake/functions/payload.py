@@ -22,12 +22,6 @@ from pyspark.sql import functions as F
 
 PAYLOAD = "_payload"
 
-# JSON keys of the object resource carried by a notification.
-PAYLOAD_KEYS = (
-    "kind", "id", "bucket", "name", "generation", "metageneration",
-    "contentType", "size", "timeCreated", "updated",
-)
-
 RFC3339_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)\z"
 DECIMAL_INTEGER = r"^-?[0-9]+\z"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -69,29 +63,12 @@ def json_text(payload: Column, key: str) -> Column:
     )
 
 
-def integer_value(payload: Column, key: str) -> Column:
-    """BIGINT from a JSON integer or a decimal string; null otherwise."""
-    value = _field(payload, key)
-    kind = _type(value)
-    text = F.variant_get(value, "$", "string")
-    return (
-        F.when(kind.isin(*INTEGER_TYPES), F.variant_get(value, "$", "bigint"))
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)\z"), F.try_variant_get(value, "$", "bigint"))
-        .when((kind == "STRING") & text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
-    )
-
-
 def utc_time_text(payload: Column, key: str) -> Column:
     """The key's string when it is an RFC 3339 UTC time, else null."""
     text = string_value(payload, key)
     return F.when(text.rlike(RFC3339_UTC), text)
 
 
-def time_value(payload: Column, key: str) -> Column:
-    """TIMESTAMP from an RFC 3339 UTC string; null for anything else."""
-    return utc_time_text(payload, key).try_cast("timestamp")
-
-
 def print_utc_seconds(rfc3339: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a validated RFC 3339 UTC string.
 
@@ -110,16 +87,53 @@ def with_payload(df: DataFrame, data: str = "data") -> DataFrame:
     return df.withColumn(PAYLOAD, parse_object(F.col(data)))
 
 
-def payload_columns(payload: Column | None = None) -> list[Column]:
-    """Typed object-event columns read from a parsed payload."""
-    p = F.col(PAYLOAD) if payload is None else payload
-    return [
-        string_value(p, "bucket").alias("bucket"),
-        string_value(p, "name").alias("name"),
-        integer_value(p, "generation").alias("generation"),
-        integer_value(p, "metageneration").alias("metageneration"),
-        string_value(p, "contentType").alias("content_type"),
-        integer_value(p, "size").alias("size"),
-        time_value(p, "timeCreated").alias("time_created"),
-        time_value(p, "updated").alias("updated"),
-    ]
+# Typed payload columns: (output name, JSON key, kind).
+PAYLOAD_FIELDS = (
+    ("bucket", "bucket", "string"),
+    ("name", "name", "string"),
+    ("generation", "generation", "integer"),
+    ("metageneration", "metageneration", "integer"),
+    ("content_type", "contentType", "string"),
+    ("size", "size", "integer"),
+    ("time_created", "timeCreated", "time"),
+    ("updated", "updated", "time"),
+)
+
+
+def _typed(value: Column, kind: Column, text: Column, how: str) -> Column:
+    """A variant ``value`` with its type name ``kind`` and string form ``text``, as ``how``."""
+    if how == "string":
+        return F.when(kind == "STRING", text)
+    if how == "integer":
+        return (
+            F.when(kind.isin(*INTEGER_TYPES), F.variant_get(value, "$", "bigint"))
+            .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)\z"), F.try_variant_get(value, "$", "bigint"))
+            .when((kind == "STRING") & text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
+        )
+    if how == "time":
+        return F.when((kind == "STRING") & text.rlike(RFC3339_UTC), text).try_cast("timestamp")
+    raise ValueError(how)
+
+
+def decode_payload(df: DataFrame, keep: list[str], data: str = "data") -> DataFrame:
+    """``keep`` columns plus the typed payload columns of ``data``.
+
+    Each step is its own projection, so the payload is parsed once and each
+    field's value and type are read once per row.
+    """
+    parsed = df.select(*keep, parse_object(F.col(data)).alias(PAYLOAD))
+    fields = [_field(F.col(PAYLOAD), key).alias(f"_v{i}") for i, (_, key, _) in enumerate(PAYLOAD_FIELDS)]
+    values = parsed.select(*keep, *fields)
+    described = values.select(
+        *keep,
+        *[F.col(f"_v{i}") for i in range(len(PAYLOAD_FIELDS))],
+        *[_type(F.col(f"_v{i}")).alias(f"_k{i}") for i in range(len(PAYLOAD_FIELDS))],
+        *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_s{i}") for i in range(len(PAYLOAD_FIELDS))],
+    )
+    return described.select(
+        *keep,
+        *[
+            _typed(F.col(f"_v{i}"), F.col(f"_k{i}"), F.col(f"_s{i}"), how).alias(name)
+            for i, (name, _, how) in enumerate(PAYLOAD_FIELDS)
+        ],
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wordlake.functions.payload import (
     PAYLOAD,
+    decode_payload,
     json_text,
-    payload_columns,
     print_utc_seconds,
     string_value,
     utc_time_text,
@@ -39,8 +39,7 @@ AUDIT_LABELS = (
 
 def decode(notifications: DataFrame) -> DataFrame:
     """Notification columns plus the typed payload columns."""
-    parsed = with_payload(notifications)
-    return parsed.select(*NOTIFICATION_COLUMNS, *payload_columns())
+    return decode_payload(notifications, list(NOTIFICATION_COLUMNS))
 
 
 def quarantine_reason(data: Column, payload: Column) -> Column:
