@@ -125,3 +125,77 @@ def test_batch_state_merge_is_idempotent(spark, sf001, tmp_path):
     once = notifications.object_state_from_events(spark, sf001, state=root).collect()
     twice = notifications.object_state_from_events(spark, sf001, state=root).collect()
     assert normalize(once) == normalize(twice)
+
+
+def _notified_versions(tables: str, bucket: str):
+    import json
+
+    import pandas as pd
+
+    n = pd.read_parquet(f"{tables}/notifications.parquet")
+    keys = set()
+    for t, d in zip(n.event_type, n.data):
+        if t != "object.finalize" or d is None:
+            continue
+        try:
+            j = json.loads(d)
+        except ValueError:
+            continue
+        if not isinstance(j, dict) or j.get("bucket") != bucket or not isinstance(j.get("name"), str):
+            continue
+        g = j.get("generation")
+        if isinstance(g, str) and g.lstrip("-").isdigit():
+            g = int(g)
+        if isinstance(g, int):
+            keys.add((j["name"], g))
+    o = pd.read_parquet(f"{tables}/objects.parquet")
+    o = o[o.bucket == bucket]
+    return o[[(a, b) in keys for a, b in zip(o.name, o.generation)]]
+
+
+def test_event_driven_counts_match_the_notified_versions(spark, sf001):
+    matched = _notified_versions(sf001, BUCKET)
+    texts = {(r.name, r.generation): P.object_text(r.name, bytes(r.content)) for r in matched.itertuples()}
+    newest = matched.loc[matched.groupby("name")["generation"].idxmax()]
+    want = Counter()
+    for r in newest.itertuples():
+        for w in P.normalized_tokens(texts[(r.name, r.generation)]):
+            want[(r.name, w)] += 1
+    got = notification_streams.wordcount_events_per_object(spark, sf001).collect()
+    assert {(r.name, r.word): r["count"] for r in got} == dict(want)
+    top = matched.loc[matched["generation"].idxmax()]
+    want_latest = Counter(P.normalized_tokens(texts[(top["name"], top["generation"])]))
+    got = notification_streams.wordcount_events_latest(spark, sf001).collect()
+    assert {r.word: r["count"] for r in got} == dict(want_latest)
+    archive = _notified_versions(sf001, "lake-archive-4q7x")
+    want_raw = Counter()
+    for r in archive.itertuples():
+        for w in P.raw_tokens(P.object_text(r.name, bytes(r.content))):
+            want_raw[(r.name, r.generation, w)] += 1
+    got = notification_streams.raw_wordcount_events(spark, sf001).collect()
+    assert {(r.name, r.generation, r.word): r["count"] for r in got} == dict(want_raw)
+
+
+def test_arrival_jobs_on_the_store(spark, sf001):
+    import pandas as pd
+
+    o = pd.read_parquet(f"{sf001}/objects.parquet")
+    o = o[o.bucket == BUCKET]
+    top = o.sort_values(["time_created", "generation"]).iloc[-1]
+    want = Counter(P.normalized_tokens(P.object_text(top["name"], bytes(top["content"]))))
+    got = arrivals.wordcount_arrivals_latest(spark, sf001).collect()
+    assert {r.word: r["count"] for r in got} == dict(want)
+    newest = o.loc[o.groupby("name")["generation"].idxmax()]
+    want = Counter()
+    for r in newest.itertuples():
+        for w in P.normalized_tokens(P.object_text(r.name, bytes(r.content))):
+            want[(r.name, w)] += 1
+    got = arrivals.wordcount_arrivals_per_object(spark, sf001).collect()
+    assert {(r.name, r.word): r["count"] for r in got} == dict(want)
+    lines = arrivals.object_arrival_stream(spark, sf001).collect()
+    want_lines = {
+        (f"gs://{BUCKET}/{r.name}", r.generation, n + 1, line)
+        for r in o.itertuples()
+        for n, line in enumerate(P.split_lines(P.object_text(r.name, bytes(r.content))))
+    }
+    assert {(r.file, r.generation, r.line_no, r.line) for r in lines} == want_lines

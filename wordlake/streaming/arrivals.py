@@ -194,9 +194,8 @@ class RawCountWriter:
     an incomplete one is written again.
     """
 
-    def __init__(self, out: str, seen: str | None = None):
+    def __init__(self, out: str):
         self.out = out.rstrip("/")
-        self.seen = BatchLog(seen, VERSIONS_SCHEMA) if seen else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -204,10 +203,6 @@ class RawCountWriter:
         if exists(spark, f"{folder}/_SUCCESS"):
             return
         versions = batch.dropDuplicates(["name", "generation"])
-        if self.seen is not None:
-            earlier = self.seen.read(spark, before=epoch).select("name", "generation")
-            versions = versions.join(earlier, ["name", "generation"], "left_anti")
-            self.seen.write(versions.select("name", "generation"), epoch)
         counts = word_counts(with_text(versions), by=["name", "generation"], mode=RAW)
         lines = (
             counts.repartition("name", "generation")

@@ -23,18 +23,34 @@ EPOCH = "epoch"
 
 
 class BatchLog:
-    """An append-only Parquet table partitioned by micro-batch id."""
+    """An append-only Parquet table partitioned by micro-batch id.
 
-    def __init__(self, root: str, schema: T.StructType):
+    With ``partition_by``, rows are laid out as ``<col>=<v>/epoch=<id>`` and
+    written with dynamic partition overwrite, so a batch rewrites only its
+    own partitions and readers filtering on those columns prune folders.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def folder(self, epoch: int) -> str:
         return f"{self.root}/{EPOCH}={epoch:012d}"
 
     def write(self, df: DataFrame, epoch: int) -> None:
         """Write (or, on replay, rewrite) the rows of one batch."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.folder(epoch))
+        rows = df.select(*self.schema.fieldNames())
+        if not self.partition_by:
+            rows.write.mode("overwrite").parquet(self.folder(epoch))
+            return
+        (
+            rows.withColumn(EPOCH, F.lit(epoch).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by, EPOCH)
+            .parquet(self.root)
+        )
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All logged rows with their ``epoch``; only batches before ``before`` if given."""

@@ -59,19 +59,21 @@ class AuditAppender:
 
     Each delivery is formatted on its own. A delivery already audited in an
     earlier batch (a row stored twice) is skipped by an anti join against
-    the audit log, restricted to the delivery days present in the batch.
+    the audit log; the log is partitioned by delivery day, so only the days
+    present in the batch are read.
     """
 
     def __init__(self, root: str):
-        self.log = BatchLog(root, T.StructType([*AUDIT_SCHEMA.fields, T.StructField("day", T.DateType())]))
+        schema = T.StructType([*AUDIT_SCHEMA.fields, T.StructField("day", T.DateType())])
+        self.log = BatchLog(root, schema, partition_by=("day",))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        deliveries = E.distinct_deliveries(batch)
-        days = deliveries.select(utc_day(F.col("delivered_at")).alias("day")).distinct()
+        deliveries = E.distinct_deliveries(batch).withColumn("day", utc_day(F.col("delivered_at")))
+        days = [r.day for r in deliveries.select("day").distinct().collect()]
         earlier = (
             self.log.read(spark, before=epoch)
-            .join(broadcast_if_small(days), "day", "left_semi")
+            .where(F.col("day").isin(days))
             .select("event_id", "delivered_at")
             .distinct()
         )
@@ -181,15 +183,18 @@ def object_state_stream(spark: SparkSession, tables: str, root: str | None = Non
 
 # --- counting jobs launched by notifications -------------------------------------------------
 
-def _matching_versions(batch: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
-    """Object versions named by the finalize events of ``bucket`` in one batch."""
-    wanted = (
-        E.of_type_and_bucket(E.decode(batch), bucket)
+def notified_versions(notifications: DataFrame, bucket: str) -> DataFrame:
+    """Stream of object versions named by finalize events of ``bucket``, each once.
+
+    ``dropDuplicates`` keeps the handled versions in the state store, so a
+    redelivered or repeated event launches nothing.
+    """
+    return (
+        E.of_type_and_bucket(E.decode(notifications), bucket)
         .where(F.col("name").isNotNull() & F.col("generation").isNotNull())
         .select("bucket", "name", "generation")
-        .distinct()
+        .dropDuplicates(["bucket", "name", "generation"])
     )
-    return objects.join(broadcast_if_small(wanted), ["bucket", "name", "generation"], "left_semi")
 
 
 def _objects(spark: SparkSession, tables: str, bucket: str) -> DataFrame:
@@ -199,15 +204,21 @@ def _objects(spark: SparkSession, tables: str, bucket: str) -> DataFrame:
 
 
 class _EventDriven:
-    """Adapts a per-version handler to batches of notifications."""
+    """Adapts a per-version handler to batches of notified versions.
 
-    def __init__(self, objects: DataFrame, bucket: str, handler):
+    The batch of keys is small and is broadcast (after a size check) into a
+    semi join with the stored versions of the bucket.
+    """
+
+    def __init__(self, objects: DataFrame, handler):
         self.objects = objects
-        self.bucket = bucket
         self.handler = handler
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        self.handler(_matching_versions(batch, self.objects, self.bucket), epoch)
+    def __call__(self, keys: DataFrame, epoch: int) -> None:
+        versions = self.objects.join(
+            broadcast_if_small(keys), ["bucket", "name", "generation"], "left_semi"
+        )
+        self.handler(versions, epoch)
 
 
 def wordcount_events_latest(
@@ -216,8 +227,9 @@ def wordcount_events_latest(
     """Count the version each finalize event names and publish the newest one's counts."""
     root = root or stream_root(spark, "wordcount_events_latest")
     publisher = LatestCountPublisher(f"{root}/result", f"{root}/published", order=("generation",))
-    handler = _EventDriven(_objects(spark, tables, bucket), bucket, publisher)
-    run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
+    handler = _EventDriven(_objects(spark, tables, bucket), publisher)
+    keys = notified_versions(notification_stream(spark, tables), bucket)
+    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
     return read_published_csv(spark, f"{root}/result")
 
 
@@ -227,8 +239,9 @@ def wordcount_events_per_object(
     """Per-object normalized counts driven by finalize events; rewrites are recounted."""
     root = root or stream_root(spark, "wordcount_events_per_object")
     counter = PerObjectCounter(f"{root}/log")
-    handler = _EventDriven(_objects(spark, tables, bucket), bucket, counter)
-    run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
+    handler = _EventDriven(_objects(spark, tables, bucket), counter)
+    keys = notified_versions(notification_stream(spark, tables), bucket)
+    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
     return counter.published(spark)
 
 
@@ -237,9 +250,10 @@ def raw_wordcount_events(
 ) -> DataFrame:
     """Raw word count per notified object version, each version counted once."""
     root = root or stream_root(spark, "raw_wordcount_events")
-    writer = RawCountWriter(f"{root}/out", seen=f"{root}/seen")
-    handler = _EventDriven(_objects(spark, tables, bucket), bucket, writer)
-    run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
+    writer = RawCountWriter(f"{root}/out")
+    handler = _EventDriven(_objects(spark, tables, bucket), writer)
+    keys = notified_versions(notification_stream(spark, tables), bucket)
+    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
     return read_raw_counts(spark, f"{root}/out")
 
 
