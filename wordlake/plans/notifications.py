@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordlake.functions.times import seconds_between, utc_day, utc_hour
 from wordlake.operators import events as E
+from wordlake.session import fresh_dir
 from wordlake.sources.tables import read_table
 
 INBOUND_BUCKET = "lake-inbound-4q7x"
@@ -26,13 +27,15 @@ def notification_quarantine(
 ) -> DataFrame:
     """Notifications whose payload cannot drive a job, with the first reason.
 
-    When ``quarantine`` is given, the failing rows are written there; the
-    passing rows are what downstream jobs read.
+    The failing rows are written to the quarantine table at ``quarantine``
+    (a fresh folder by default) and returned as read from it; the passing
+    rows, unchanged, are what downstream jobs read (see
+    :func:`wordlake.operators.events.split_quarantine`).
     """
     failing, _ = E.split_quarantine(_notifications(spark, tables))
-    if quarantine is not None:
-        failing.write.mode("errorifexists").parquet(quarantine)
-    return failing
+    target = quarantine or fresh_dir(spark, "notification-quarantine")
+    failing.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def finalize_events_for_bucket(

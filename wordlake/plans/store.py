@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordlake.functions.decode import GZIP_SUFFIX, bytes_to_text, object_bytes
 from wordlake.operators.counts import top_k
+from wordlake.session import fresh_dir
 from wordlake.sources.objects import (
     OBJECT_KEY,
     lines,
@@ -138,8 +139,9 @@ def text_object_validation(
 
     ``status`` is the first of ``empty``, ``bad_gzip``, ``invalid_utf8``
     that applies, else ``ok``; ``has_bom`` and ``line_ending`` describe the
-    (decompressed) bytes. When ``quarantine`` is given, the rows that are
-    not ok are written there with their content.
+    (decompressed) bytes. The rows that are not ok are written with their
+    content to the quarantine table at ``quarantine`` (a fresh folder by
+    default).
     """
     objects = spread(read_table(spark, tables, "objects").select("id", "name", "size", "content"))
     data = objects.withColumn("_bytes", object_bytes(F.col("content"), F.col("name")))
@@ -172,8 +174,8 @@ def text_object_validation(
         F.when(readable, line_ending).alias("line_ending"),
         "content",
     )
-    if quarantine is not None:
-        classified.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine)
+    target = quarantine or fresh_dir(spark, "text-quarantine")
+    classified.where(F.col("status") != "ok").write.mode("errorifexists").parquet(target)
     return classified.drop("content")
 
 

@@ -43,3 +43,25 @@ def read_text_partitioned(spark: SparkSession, folder: str, column: str) -> Data
         [T.StructField("value", T.StringType()), T.StructField(column, T.StringType())]
     )
     return spark.read.schema(schema).text(folder)
+
+
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Files under ``root`` whose path below it starts with ``prefix``.
+
+    ``path, name, length, modified``; the ``binaryFile`` source is asked for
+    metadata columns only, so file contents are never read.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(hadoop_root).toString().rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", F.col("modificationTime").alias("modified"))
+    )
+    name = F.substring(F.col("path"), len(base) + 1, 2147483647)
+    return files.where(F.col("path").startswith(base)).select(
+        "path", name.alias("name"), "length", "modified"
+    ).where(F.col("name").startswith(prefix))
