@@ -53,6 +53,9 @@ CASES = {
     ),
     "object_state_from_events": (notifications.object_state_from_events, notifications.OBJECT_STATE_SQL),
     "event_view_audit": (notifications.event_view_audit, notifications.EVENT_VIEW_AUDIT_SQL),
+    "notification_coverage_per_bucket": (
+        notifications.notification_coverage_per_bucket, notifications.NOTIFICATION_COVERAGE_SQL,
+    ),
     "upload_overwrite": (uploads.upload_overwrite, uploads.UPLOAD_OVERWRITE_SQL),
     "upload_if_absent": (uploads.upload_if_absent, uploads.UPLOAD_IF_ABSENT_SQL),
     "storage_event_audit": (

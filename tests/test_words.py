@@ -234,3 +234,19 @@ def test_published_csv_and_tsv(spark, sf001, tmp_path):
     assert keys == sorted(keys, key=lambda s: s.encode("utf-8"))
     with pytest.raises(Exception):
         published.count_bucket_to_tsv(spark, sf001, "lake-archive-4q7x", tsv)
+
+
+def test_word_churn_between_versions(spark, case):
+    tables, o = case
+    want = {}
+    for (b, n), g in o.sort_values("generation").groupby(["bucket", "name"]):
+        before, prev_gen = set(), None
+        for r in g.itertuples():
+            now = set(P.normalized_tokens(r.text))
+            want[(b, n, r.generation)] = (prev_gen, len(now - before), len(before - now))
+            before, prev_gen = now, r.generation
+    got = {
+        (r.bucket, r.name, r.generation): (r.previous_generation, r.words_added, r.words_removed)
+        for r in words.word_churn_between_versions(spark, tables).collect()
+    }
+    assert got == want

@@ -492,3 +492,29 @@ UNION ALL SELECT event_id, 4, 'Metageneration: ' || coalesce(m, 'null') FROM a
 UNION ALL SELECT event_id, 5, 'Created: ' || coalesce(c, 'null') FROM a
 UNION ALL SELECT event_id, 6, 'Updated: ' || coalesce(c, 'null') FROM a
 """
+
+
+def notification_coverage_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
+    """Per bucket and UTC day written: stored versions, and how many a finalize event announced.
+
+    A falling share of announced versions points at lost notifications.
+    """
+    announced = _finalize_keys(spark, tables).select("bucket", "name", "generation").distinct()
+    flagged = read_table(spark, tables, "objects").select(
+        "bucket", "name", "generation", utc_day(F.col("time_created")).alias("day")
+    ).join(announced.withColumn("_announced", F.lit(1)), ["bucket", "name", "generation"], "left")
+    return flagged.groupBy("bucket", "day").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("_announced").alias("announced"),
+        (F.count(F.lit(1)) - F.count("_announced")).alias("unannounced"),
+    )
+
+
+NOTIFICATION_COVERAGE_SQL = f"""
+SELECT o.bucket, CAST(o.time_created AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS versions, count(a.bucket) AS announced, count(*) - count(a.bucket) AS unannounced
+FROM objects o
+LEFT JOIN (SELECT DISTINCT bucket, name, generation FROM ({_FINALIZE_KEYS})) a
+  ON a.bucket = o.bucket AND a.name = o.name AND a.generation = o.generation
+GROUP BY 1, 2
+"""

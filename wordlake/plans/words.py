@@ -8,7 +8,7 @@ counted with partial aggregation before the one shuffle on the word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordlake.functions.text import normalize, split_lines, tokenize_normalized, tokenize_raw
@@ -233,3 +233,47 @@ def object_line_stats(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
     )
 
+
+
+def word_churn_between_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per object version: distinct normalized words gained and lost since the previous version.
+
+    Versions of a name are ordered by generation on metadata alone. Each
+    version's distinct words are tagged once as "current" and once, under
+    the next generation, as "previous"; one aggregation per (version, word)
+    then tells what was added or removed, without pairing rows.
+    """
+    meta = read_table(spark, tables, "objects").select("bucket", "name", "generation")
+    order = Window.partitionBy("bucket", "name").orderBy("generation")
+    sequence = meta.select(
+        "bucket", "name", "generation",
+        F.lag("generation").over(order).alias("previous_generation"),
+        F.lead("generation").over(order).alias("next_generation"),
+    )
+    texts = object_texts(spark, tables, "bucket", "name", "generation")
+    distinct_words = texts.select(
+        "bucket", "name", "generation",
+        F.explode(F.array_distinct(tokenize_normalized(F.col("text")))).alias("word"),
+    )
+    current = distinct_words.select(
+        "bucket", "name", "generation", "word", F.lit(1).alias("cur"), F.lit(0).alias("prev")
+    )
+    previous = (
+        distinct_words.join(sequence.select("bucket", "name", "generation", "next_generation"),
+                            ["bucket", "name", "generation"])
+        .where(F.col("next_generation").isNotNull())
+        .select("bucket", "name", F.col("next_generation").alias("generation"), "word",
+                F.lit(0).alias("cur"), F.lit(1).alias("prev"))
+    )
+    per_word = current.unionByName(previous).groupBy("bucket", "name", "generation", "word").agg(
+        F.max("cur").alias("cur"), F.max("prev").alias("prev")
+    )
+    churn = per_word.groupBy("bucket", "name", "generation").agg(
+        F.sum(F.when((F.col("cur") == 1) & (F.col("prev") == 0), 1).otherwise(0)).alias("words_added"),
+        F.sum(F.when((F.col("cur") == 0) & (F.col("prev") == 1), 1).otherwise(0)).alias("words_removed"),
+    )
+    return sequence.join(churn, ["bucket", "name", "generation"], "left").select(
+        "bucket", "name", "generation", "previous_generation",
+        F.coalesce("words_added", F.lit(0)).cast("bigint").alias("words_added"),
+        F.coalesce("words_removed", F.lit(0)).cast("bigint").alias("words_removed"),
+    )
