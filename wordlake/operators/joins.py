@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A side is broadcast only when its row count is measured at or below this.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is broadcast only when it is measured at or below both bounds.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after counting it; otherwise leave it to a shuffle join.
+def _size_of(field: T.StructField) -> Column:
+    """Approximate in-memory bytes of one column value."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+    return F.lit(8)
 
-    The count scans only the columns ``df`` projects, so callers pass
-    narrow key frames. Beyond the bound the join stays a shuffle join,
-    which adaptive execution may still convert at run time.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast after measuring it; otherwise leave it to a shuffle join.
+
+    The measurement reads at most ``max_rows + 1`` rows of ``df`` and sums
+    their approximate size, so callers pass narrow key frames. Beyond
+    either bound the join stays a shuffle join, which adaptive execution
+    may still convert at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    row_bytes = sum((_size_of(f) for f in df.schema.fields), F.lit(0))
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")
+    ).first()
+    if measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
