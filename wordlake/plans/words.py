@@ -8,7 +8,7 @@ counted with partial aggregation before the one shuffle on the word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlake.functions.text import normalize, split_lines, tokenize_normalized, tokenize_raw
@@ -20,6 +20,7 @@ from wordlake.operators.counts import (
     top_k,
     word_counts,
 )
+from wordlake.operators.sequence import neighbours
 from wordlake.session import ensure_checkpoint_dir
 from wordlake.sources.objects import lines, newest_versions, with_text
 from wordlake.sources.tables import read_table, spread
@@ -238,18 +239,15 @@ def object_line_stats(spark: SparkSession, tables: str) -> DataFrame:
 def word_churn_between_versions(spark: SparkSession, tables: str) -> DataFrame:
     """Per object version: distinct normalized words gained and lost since the previous version.
 
-    Versions of a name are ordered by generation on metadata alone. Each
-    version's distinct words are tagged once as "current" and once, under
-    the next generation, as "previous"; one aggregation per (version, word)
-    then tells what was added or removed, without pairing rows.
+    Versions of a name are ordered by generation on metadata alone, in
+    bounded chunks so that a constantly rewritten object does not land in
+    one task. Each version's distinct words are tagged once as "current"
+    and once, under the next generation, as "previous"; one aggregation per
+    (version, word) then tells what was added or removed, without pairing
+    rows.
     """
     meta = read_table(spark, tables, "objects").select("bucket", "name", "generation")
-    order = Window.partitionBy("bucket", "name").orderBy("generation")
-    sequence = meta.select(
-        "bucket", "name", "generation",
-        F.lag("generation").over(order).alias("previous_generation"),
-        F.lead("generation").over(order).alias("next_generation"),
-    )
+    sequence = neighbours(meta, ["bucket", "name"], "generation")
     texts = object_texts(spark, tables, "bucket", "name", "generation")
     distinct_words = texts.select(
         "bucket", "name", "generation",
