@@ -11,12 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "buckets", "triggers", "objects", "notifications", "uploads",
-    "documents", "events",
-)
-
-
 def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 

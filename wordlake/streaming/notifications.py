@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from wordlake.functions.times import utc_day
 from wordlake.operators import events as E
 from wordlake.operators.joins import broadcast_if_small
+from wordlake.plans.notifications import TRIGGER_DISPATCH_SQL
 from wordlake.sources.tables import read_table, stream_table
 from wordlake.streaming.arrivals import (
     LatestCountPublisher,
@@ -265,10 +266,6 @@ SELECT DISTINCT ON (event_id) event_id, event_type, event_time, data FROM notifi
 """
 
 
-def _routed_once_sql() -> str:
-    from wordlake.plans.notifications import TRIGGER_DISPATCH_SQL
-
-    return f"SELECT event_id, function_name, bucket, name, event_time FROM ({TRIGGER_DISPATCH_SQL})"
-
-
-ROUTED_ONCE_SQL = _routed_once_sql()
+ROUTED_ONCE_SQL = (
+    f"SELECT event_id, function_name, bucket, name, event_time FROM ({TRIGGER_DISPATCH_SQL})"
+)
