@@ -220,14 +220,13 @@ def object_state_from_events(
 ) -> DataFrame:
     """Object state (current generation, existence) merged from all notifications.
 
-    With ``state`` given, the per-generation summaries are merged into the
-    table there and written as a new snapshot beside it; merging the same
-    events again changes nothing.
+    The per-generation summaries are merged into the persistent state table
+    at ``state`` (a fresh folder by default) and written as a new snapshot
+    beside the one read; merging the same events again changes nothing.
     """
     summaries = E.generation_summaries(E.state_events(E.decode(_notifications(spark, tables))))
-    if state is not None:
-        summaries = merge_snapshot(spark, state, summaries, E.merge_summaries)
-    return E.object_state(summaries)
+    root = state or fresh_dir(spark, "object-state")
+    return E.object_state(merge_snapshot(spark, root, summaries, E.merge_summaries))
 
 
 def event_view_audit(spark: SparkSession, tables: str) -> DataFrame:

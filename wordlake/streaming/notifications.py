@@ -185,22 +185,25 @@ def object_state_stream(spark: SparkSession, tables: str, root: str | None = Non
 # --- counting jobs launched by notifications -------------------------------------------------
 
 def notified_versions(notifications: DataFrame, bucket: str) -> DataFrame:
-    """Stream of object versions named by finalize events of ``bucket``, each once.
+    """Stream of object URIs and generations named by finalize events of ``bucket``, each once.
 
-    ``dropDuplicates`` keeps the handled versions in the state store, so a
-    redelivered or repeated event launches nothing.
+    The URI is built from the payload's bucket and name, as the trigger
+    function does before launching a job. ``dropDuplicates`` keeps the
+    handled versions in the state store, so a redelivered or repeated event
+    launches nothing.
     """
     return (
-        E.of_type_and_bucket(E.decode(notifications), bucket)
-        .where(F.col("name").isNotNull() & F.col("generation").isNotNull())
-        .select("bucket", "name", "generation")
-        .dropDuplicates(["bucket", "name", "generation"])
+        E.with_uri(E.of_type_and_bucket(E.decode(notifications), bucket))
+        .where(F.col("uri").isNotNull() & F.col("generation").isNotNull())
+        .select("uri", "generation")
+        .dropDuplicates(["uri", "generation"])
     )
 
 
 def _objects(spark: SparkSession, tables: str, bucket: str) -> DataFrame:
-    return read_table(spark, tables, "objects").where(F.col("bucket") == bucket).select(
-        "id", "bucket", "name", "generation", "time_created", "content"
+    objects = read_table(spark, tables, "objects").where(F.col("bucket") == bucket)
+    return E.with_uri(objects).select(
+        "id", "uri", "bucket", "name", "generation", "time_created", "content"
     )
 
 
@@ -216,9 +219,7 @@ class _EventDriven:
         self.handler = handler
 
     def __call__(self, keys: DataFrame, epoch: int) -> None:
-        versions = self.objects.join(
-            broadcast_if_small(keys), ["bucket", "name", "generation"], "left_semi"
-        )
+        versions = self.objects.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
         self.handler(versions, epoch)
 
 
