@@ -199,3 +199,12 @@ def test_arrival_jobs_on_the_store(spark, sf001):
         for n, line in enumerate(P.split_lines(P.object_text(r.name, bytes(r.content))))
     }
     assert {(r.file, r.generation, r.line_no, r.line) for r in lines} == want_lines
+
+
+def test_if_absent_stream_matches_the_batch_decision(spark, sf001):
+    from wordlake.plans import uploads as upload_jobs
+    from wordlake.streaming import uploads as upload_streams
+
+    streamed = upload_streams.upload_if_absent_stream(spark, sf001).collect()
+    batch = upload_jobs.upload_if_absent(spark, sf001).collect()
+    assert normalize(streamed) == normalize(batch)

@@ -219,8 +219,13 @@ class _EventDriven:
         self.handler = handler
 
     def __call__(self, keys: DataFrame, epoch: int) -> None:
-        versions = self.objects.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
-        self.handler(versions, epoch)
+        # The keys come out of a stateful step and are read more than once.
+        keys.persist()
+        try:
+            versions = self.objects.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
+            self.handler(versions, epoch)
+        finally:
+            keys.unpersist()
 
 
 def wordcount_events_latest(

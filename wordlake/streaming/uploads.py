@@ -1,15 +1,34 @@
-"""Store-only-if-absent uploads decided continuously as requests arrive."""
+"""Store-only-if-absent uploads decided continuously as requests arrive.
+
+Requests are de-duplicated by upload id in the state store (a row logged
+twice is one request), flagged when their name is already stored, and
+grouped by name into keyed state that remembers whether the name has been
+accepted. Within a batch a name's requests are decided in
+(requested_at, upload_id) order; the first free one is accepted.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordlake.operators import ingest
 from wordlake.sources.tables import read_table, stream_table
 from wordlake.streaming.common import BatchLog, run_to_end, start_batches, stream_root
 
+# Ship the state function to Python workers by value; it refers only to
+# this module's own constants.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ACCEPTED = ingest.ACCEPTED
+REJECTED = ingest.REJECTED
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
@@ -19,53 +38,75 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+DECIDED_SCHEMA = T.StructType(
+    [*STATUS_SCHEMA.fields, T.StructField("size", T.LongType()), T.StructField("content", T.BinaryType())]
+)
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def decide_name(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide one name's new requests; the state holds whether it was accepted before."""
+    accepted = bool(state.get[0]) if state.exists else False
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "upload_id"])
+    statuses = []
+    for stored in rows["stored"]:
+        if not accepted and not stored:
+            statuses.append(ACCEPTED)
+            accepted = True
+        else:
+            statuses.append(REJECTED)
+    rows["status"] = statuses
+    if accepted:
+        state.update((True,))
+    yield rows[DECIDED_SCHEMA.fieldNames()]
 
 
-class IfAbsentDecider:
-    """foreachBatch handler deciding each new request against the store and earlier acceptances.
+def decided_requests(uploads: DataFrame, stored_names: DataFrame) -> DataFrame:
+    """Stream of decided requests, with the content of each."""
+    requests = uploads.where(F.col("precondition") == "does_not_exist").dropDuplicates(["upload_id"])
+    taken = stored_names.select("bucket", "name").distinct().withColumn("stored", F.lit(True))
+    flagged = requests.join(taken, ["bucket", "name"], "left").withColumn(
+        "stored", F.coalesce(F.col("stored"), F.lit(False))
+    )
+    return flagged.select(
+        "upload_id", "bucket", "name", "requested_at", "size", "content", "stored"
+    ).groupBy("bucket", "name").applyInPandasWithState(
+        decide_name, DECIDED_SCHEMA, "accepted boolean", "append", GroupStateTimeout.NoTimeout
+    )
 
-    Names accepted in earlier batches count as stored; a request id seen in
-    an earlier batch (a row logged twice) is not decided again. Accepted
-    uploads, with their content, are appended to the store log.
-    """
 
-    def __init__(self, root: str, stored_names: DataFrame):
+class DecisionWriter:
+    """foreachBatch handler logging every decision and appending accepted uploads to the store."""
+
+    def __init__(self, root: str):
         self.statuses = BatchLog(f"{root}/statuses", STATUS_SCHEMA)
-        self.stored = BatchLog(
-            f"{root}/stored",
-            T.StructType(
-                [
-                    T.StructField("bucket", T.StringType()),
-                    T.StructField("name", T.StringType()),
-                    T.StructField("upload_id", T.LongType()),
-                    T.StructField("size", T.LongType()),
-                    T.StructField("content", T.BinaryType()),
-                ]
-            ),
-        )
-        self.stored_names = stored_names
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        earlier = self.statuses.read(spark, before=epoch)
-        requests = ingest.distinct_requests(
-            batch.where(F.col("precondition") == "does_not_exist")
-        ).join(earlier.select("upload_id"), "upload_id", "left_anti")
-        taken = self.stored_names.unionByName(
-            earlier.where(F.col("status") == ingest.ACCEPTED).select("bucket", "name")
-        )
-        decided = ingest.if_absent(taken, requests.select("upload_id", "bucket", "name", "requested_at"))
-        self.statuses.write(decided, epoch)
-        accepted = self.statuses.read(spark).where(
-            (F.col("epoch") == epoch) & (F.col("status") == ingest.ACCEPTED)
-        )
-        self.stored.write(requests.join(accepted.select("upload_id"), "upload_id", "left_semi"), epoch)
-
-
-def upload_if_absent_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+        self.stored = BatchLog(f"{root}/stored", STORED_SCHEMA)
+
+    def __call__(self, decided: DataFrame, epoch: int) -> None:
+        # Two writes read the batch; keep it so the stateful step runs once.
+        decided.persist()
+        try:
+            self.statuses.write(decided, epoch)
+            self.stored.write(decided.where(F.col("status") == ACCEPTED), epoch)
+        finally:
+            decided.unpersist()
+
+
+def upload_if_absent_stream(
+    spark: SparkSession, tables: str, root: str | None = None,
+) -> DataFrame:
     """Accept or reject store-only-if-absent uploads as they arrive; returns every decision."""
     root = root or stream_root(spark, "upload_if_absent_stream")
-    stored = read_table(spark, tables, "objects").select("bucket", "name")
-    handler = IfAbsentDecider(root, stored)
-    run_to_end(start_batches(stream_table(spark, tables, "uploads", 16), handler, f"{root}/checkpoint"))
-    return handler.statuses.read(spark).select(*STATUS_SCHEMA.fieldNames())
+    stored = read_table(spark, tables, "objects")
+    decided = decided_requests(stream_table(spark, tables, "uploads", 16), stored)
+    writer = DecisionWriter(root)
+    run_to_end(start_batches(decided, writer, f"{root}/checkpoint"))
+    return writer.statuses.read(spark).select(*STATUS_SCHEMA.fieldNames())
