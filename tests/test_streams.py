@@ -208,3 +208,19 @@ def test_if_absent_stream_matches_the_batch_decision(spark, sf001):
     streamed = upload_streams.upload_if_absent_stream(spark, sf001).collect()
     batch = upload_jobs.upload_if_absent(spark, sf001).collect()
     assert normalize(streamed) == normalize(batch)
+
+
+def test_keyed_changes_compact_without_changing_the_view(spark, tmp_path):
+    from wordlake.streaming.common import KeyedChanges
+
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    changes = KeyedChanges(str(tmp_path / "log"), schema, ["word"], compact_every=2)
+    want = {}
+    for epoch in range(6):
+        update = {f"w{epoch % 3}": epoch + 1, f"v{epoch}": 1}
+        batch = spark.createDataFrame(list(update.items()), schema)
+        changes(batch, epoch)
+        changes(batch, epoch)
+        want.update(update)
+        assert {r.word: r["count"] for r in changes.table(spark).collect()} == want
+    assert changes.log.snapshots(spark) == [2, 4]

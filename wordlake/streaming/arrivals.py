@@ -19,7 +19,7 @@ from wordlake.sources.tables import stream_table
 from wordlake.streaming.common import (
     EPOCH,
     BatchLog,
-    latest_per_key,
+    KeyedChanges,
     run_to_end,
     start_batches,
     start_parquet_append,
@@ -260,10 +260,8 @@ def running_word_totals(
     is the latest total of each word.
     """
     root = root or stream_root(spark, "running_word_totals")
-    log = BatchLog(f"{root}/totals", TOTALS_SCHEMA)
+    changes = KeyedChanges(f"{root}/totals", TOTALS_SCHEMA, ["word"])
     stream = arrivals(spark, tables, bucket).select("name", "content")
     totals = word_counts(with_text(stream))
-    run_to_end(
-        start_batches(totals, lambda df, epoch: log.write(df, epoch), f"{root}/checkpoint", "update")
-    )
-    return latest_per_key(log.read(spark), ["word"], ["count"])
+    run_to_end(start_batches(totals, changes, f"{root}/checkpoint", "update"))
+    return changes.table(spark)

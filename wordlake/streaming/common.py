@@ -20,6 +20,23 @@ from wordlake.session import fresh_dir
 from wordlake.sinks.tables import exists
 
 EPOCH = "epoch"
+COMPACTED = "_compacted"
+
+
+def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of sub-folders ``<prefix><n>`` holding a ``_SUCCESS`` marker, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
 
 
 class BatchLog:
@@ -52,16 +69,77 @@ class BatchLog:
             .parquet(self.root)
         )
 
+    def _full_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(EPOCH, T.LongType())])
+
+    def snapshot_path(self, upto: int) -> str:
+        return f"{self.root}/{COMPACTED}/upto={upto:012d}"
+
+    def snapshots(self, spark: SparkSession) -> list[int]:
+        """Batch ids covered by completed compaction snapshots, ascending."""
+        return committed_children(spark, f"{self.root}/{COMPACTED}", "upto=")
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """All logged rows with their ``epoch``; only batches before ``before`` if given."""
-        full = T.StructType([*self.schema.fields, T.StructField(EPOCH, T.LongType())])
+        """Logged rows with their ``epoch``; only batches before ``before`` if given.
+
+        The newest usable compaction snapshot stands in for the batches it
+        covers, so reading costs the size of the state plus recent batches.
+        """
+        full = self._full_schema()
+        usable = [c for c in self.snapshots(spark) if before is None or c < before - 1]
         if not exists(spark, self.root):
             return spark.createDataFrame([], full)
         df = spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        if usable:
+            df = df.where(F.col(EPOCH) > usable[-1]).unionByName(
+                spark.read.schema(full).parquet(self.snapshot_path(usable[-1]))
+            )
         if before is not None:
             df = df.where(F.col(EPOCH) < before)
         return df
 
+    def compact(self, spark: SparkSession, keep: Callable[[DataFrame], DataFrame], upto: int) -> None:
+        """Write ``keep(rows up to batch upto)`` as a snapshot covering those batches.
+
+        ``keep`` must return rows of the log's schema with their ``epoch``.
+        Batch folders are left in place; readers simply stop reading them.
+        """
+        rows = keep(self.read(spark, before=upto + 1))
+        rows.select(*self._full_schema().fieldNames()).write.mode("overwrite").parquet(
+            self.snapshot_path(upto)
+        )
+
+
+class KeyedChanges:
+    """foreachBatch handler logging changed rows per key, compacted every few batches.
+
+    Suited to streaming aggregations in update mode: each batch carries the
+    new value of every key it changed, and the published table is the
+    latest value per key.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
+        self.log = BatchLog(root, schema)
+        self.keys = keys
+        self.values = [f for f in schema.fieldNames() if f not in keys]
+        self.compact_every = compact_every
+
+    def _latest_with_epoch(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*self.values, EPOCH), F.col(EPOCH)).alias("_v")
+        )
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in [*self.values, EPOCH]])
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        self.log.write(batch, epoch)
+        if epoch and epoch % self.compact_every == 0:
+            self.log.compact(spark, self._latest_with_epoch, epoch)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The latest value of every key."""
+        return latest_per_key(self.log.read(spark), self.keys, self.values)
+
 
 def stream_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a streaming job: checkpoint and outputs."""

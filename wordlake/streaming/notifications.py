@@ -25,7 +25,7 @@ from wordlake.streaming.arrivals import (
 )
 from wordlake.streaming.common import (
     BatchLog,
-    latest_per_key,
+    KeyedChanges,
     run_to_end,
     start_batches,
     start_parquet_append,
@@ -130,14 +130,12 @@ def events_per_type_stream(spark: SparkSession, tables: str, root: str | None =
     are logged each batch and the published counts roll them up per type.
     """
     root = root or stream_root(spark, "events_per_type_stream")
-    log = BatchLog(f"{root}/per_event", TYPE_EVENT_SCHEMA)
+    changes = KeyedChanges(f"{root}/per_event", TYPE_EVENT_SCHEMA, ["event_type", "event_id"])
     per_event = notification_stream(spark, tables).groupBy("event_type", "event_id").agg(
         F.count(F.lit(1)).alias("deliveries")
     )
-    run_to_end(
-        start_batches(per_event, lambda df, epoch: log.write(df, epoch), f"{root}/checkpoint", "update")
-    )
-    latest = latest_per_key(log.read(spark), ["event_type", "event_id"], ["deliveries"])
+    run_to_end(start_batches(per_event, changes, f"{root}/checkpoint", "update"))
+    latest = changes.table(spark)
     return latest.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("events"), F.sum("deliveries").cast("bigint").alias("deliveries")
     )
@@ -173,13 +171,9 @@ def object_state_stream(spark: SparkSession, tables: str, root: str | None = Non
     root = root or stream_root(spark, "object_state_stream")
     events = E.state_events(E.decode(notification_stream(spark, tables)))
     summaries = E.generation_summaries(events)
-    schema = summaries.schema
-    log = BatchLog(f"{root}/summaries", schema)
-    run_to_end(
-        start_batches(summaries, lambda df, epoch: log.write(df, epoch), f"{root}/checkpoint", "update")
-    )
-    latest = latest_per_key(log.read(spark), ["bucket", "name", "generation"], ["fin", "upd", "rem"])
-    return E.object_state(latest)
+    changes = KeyedChanges(f"{root}/summaries", summaries.schema, ["bucket", "name", "generation"])
+    run_to_end(start_batches(summaries, changes, f"{root}/checkpoint", "update"))
+    return E.object_state(changes.table(spark))
 
 
 # --- counting jobs launched by notifications -------------------------------------------------
