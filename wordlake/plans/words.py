@@ -241,37 +241,36 @@ def word_churn_between_versions(spark: SparkSession, tables: str) -> DataFrame:
 
     Versions of a name are ordered by generation on metadata alone, in
     bounded chunks so that a constantly rewritten object does not land in
-    one task. Each version's distinct words are tagged once as "current"
-    and once, under the next generation, as "previous"; one aggregation per
-    (version, word) then tells what was added or removed, without pairing
-    rows.
+    one task. Each version's set of distinct words is emitted twice, as the
+    current set of its own generation and as the previous set of the next
+    generation; grouping by version pairs the two sets, and set differences
+    give the counts. Words are never exploded into rows.
     """
     meta = read_table(spark, tables, "objects").select("bucket", "name", "generation")
     sequence = neighbours(meta, ["bucket", "name"], "generation")
     texts = object_texts(spark, tables, "bucket", "name", "generation")
-    distinct_words = texts.select(
+    sets = texts.select(
         "bucket", "name", "generation",
-        F.explode(F.array_distinct(tokenize_normalized(F.col("text")))).alias("word"),
-    )
-    current = distinct_words.select(
-        "bucket", "name", "generation", "word", F.lit(1).alias("cur"), F.lit(0).alias("prev")
+        F.array_distinct(F.coalesce(tokenize_normalized(F.col("text")), F.array().cast("array<string>"))).alias("words"),
+    ).join(sequence, ["bucket", "name", "generation"])
+    roles = F.array(
+        F.struct(F.col("generation").alias("g"), F.col("words").alias("cur"),
+                 F.lit(None).cast("array<string>").alias("prev")),
+        F.struct(F.col("next_generation").alias("g"), F.lit(None).cast("array<string>").alias("cur"),
+                 F.col("words").alias("prev")),
     )
-    previous = (
-        distinct_words.join(sequence.select("bucket", "name", "generation", "next_generation"),
-                            ["bucket", "name", "generation"])
-        .where(F.col("next_generation").isNotNull())
-        .select("bucket", "name", F.col("next_generation").alias("generation"), "word",
-                F.lit(0).alias("cur"), F.lit(1).alias("prev"))
+    paired = (
+        sets.select("bucket", "name", F.explode(roles).alias("r"))
+        .where(F.col("r.g").isNotNull())
+        .groupBy("bucket", "name", F.col("r.g").alias("generation"))
+        .agg(F.first("r.cur", ignorenulls=True).alias("cur"), F.first("r.prev", ignorenulls=True).alias("prev"))
     )
-    per_word = current.unionByName(previous).groupBy("bucket", "name", "generation", "word").agg(
-        F.max("cur").alias("cur"), F.max("prev").alias("prev")
-    )
-    churn = per_word.groupBy("bucket", "name", "generation").agg(
-        F.sum(F.when((F.col("cur") == 1) & (F.col("prev") == 0), 1).otherwise(0)).alias("words_added"),
-        F.sum(F.when((F.col("cur") == 0) & (F.col("prev") == 1), 1).otherwise(0)).alias("words_removed"),
+    none = F.array().cast("array<string>")
+    churn = paired.select(
+        "bucket", "name", "generation",
+        F.size(F.array_except("cur", F.coalesce("prev", none))).cast("bigint").alias("words_added"),
+        F.size(F.array_except(F.coalesce("prev", none), "cur")).cast("bigint").alias("words_removed"),
     )
-    return sequence.join(churn, ["bucket", "name", "generation"], "left").select(
-        "bucket", "name", "generation", "previous_generation",
-        F.coalesce("words_added", F.lit(0)).cast("bigint").alias("words_added"),
-        F.coalesce("words_removed", F.lit(0)).cast("bigint").alias("words_removed"),
+    return sequence.join(churn, ["bucket", "name", "generation"]).select(
+        "bucket", "name", "generation", "previous_generation", "words_added", "words_removed"
     )
