@@ -11,9 +11,6 @@ from wordlake.streaming import notifications as notification_streams
 CASES = {
     "wordcount_documents": (documents.wordcount_documents, documents.WORDCOUNT_DOCUMENTS_SQL),
     "raw_wordcount_documents": (documents.raw_wordcount_documents, documents.RAW_WORDCOUNT_DOCUMENTS_SQL),
-    "documents_wordcount_per_source": (
-        documents.documents_wordcount_per_source, documents.WORDCOUNT_PER_SOURCE_SQL,
-    ),
     "object_version_history": (store.object_version_history, store.OBJECT_VERSION_HISTORY_SQL),
     "most_rewritten_objects": (store.most_rewritten_objects, store.MOST_REWRITTEN_OBJECTS_SQL),
     "bucket_usage": (store.bucket_usage, store.BUCKET_USAGE_SQL),
@@ -52,7 +49,6 @@ CASES = {
         notifications.job_arguments_from_events, notifications.JOB_ARGUMENTS_FROM_EVENTS_SQL,
     ),
     "object_state_from_events": (notifications.object_state_from_events, notifications.OBJECT_STATE_SQL),
-    "event_view_audit": (notifications.event_view_audit, notifications.EVENT_VIEW_AUDIT_SQL),
     "notification_coverage_per_bucket": (
         notifications.notification_coverage_per_bucket, notifications.NOTIFICATION_COVERAGE_SQL,
     ),

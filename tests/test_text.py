@@ -81,3 +81,33 @@ def test_gzip_objects_are_decompressed_and_damaged_ones_give_null(spark):
     assert got[0] == "Hello World"
     assert got[1] is None
     assert got[2] == P.object_text("c.txt", good[:4])
+
+
+def test_counts_per_partition_folder(spark, tmp_path):
+    from wordlake.plans.documents import wordcount_per_partition
+
+    # Made-up documents written as text files partitioned by source.
+    rows = [("Rose rose\nROSE.", "web"), ("rose-bud", "news"), ("x", None)]
+    df = spark.createDataFrame(rows, "value string, source string")
+    df.write.partitionBy("source").text(str(tmp_path / "docs"))
+    got = {(r.source, r.word): r["count"] for r in wordcount_per_partition(spark, str(tmp_path / "docs")).collect()}
+    assert got == {("web", "rose"): 3, ("news", "rosebud"): 1, (None, "x"): 1}
+
+
+def test_object_event_audit(spark):
+    import datetime as dt
+
+    from wordlake.operators.events import object_event_audit
+
+    # A made-up object event with two missing fields.
+    ts = dt.datetime(2026, 11, 1, 12, 30, 5)
+    df = spark.createDataFrame(
+        [("7", "object.finalize", None, "src7.txt", None, ts, ts)],
+        "event_id string, event_type string, bucket string, name string, metageneration string, "
+        "time_created timestamp_ntz, updated timestamp_ntz",
+    )
+    got = [r.message for r in object_event_audit(df).orderBy("pos").collect()]
+    assert got == [
+        "Event: 7", "Event Type: object.finalize", "Bucket: null", "File: src7.txt",
+        "Metageneration: null", "Created: 2026-11-01 12:30:05", "Updated: 2026-11-01 12:30:05",
+    ]

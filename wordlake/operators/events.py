@@ -95,6 +95,23 @@ def audit_messages(events: DataFrame, values: Sequence[Column], keep: Sequence[s
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def object_event_audit(events: DataFrame) -> DataFrame:
+    """Seven audit rows per typed object event: ``event_id, pos, message``.
+
+    ``events`` has ``event_id``, ``event_type``, ``bucket``, ``name``,
+    ``metageneration`` (text), ``time_created`` and ``updated``; times print
+    as ``yyyy-MM-dd HH:mm:ss``. Every input row is audited, repeats included.
+    """
+    def printed(c: str) -> Column:
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+
+    values = [
+        F.col("event_id"), F.col("event_type"), F.col("bucket"), F.col("name"),
+        F.col("metageneration"), printed("time_created"), printed("updated"),
+    ]
+    return audit_messages(events, values, ["event_id"])
+
+
 def notification_audit(notifications: DataFrame) -> DataFrame:
     """Audit rows for each delivery: ``event_id, delivered_at, pos, message``."""
     parsed = with_payload(distinct_deliveries(notifications))

@@ -229,29 +229,6 @@ def object_state_from_events(
     return E.object_state(merge_snapshot(spark, root, summaries, E.merge_summaries))
 
 
-def event_view_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Audit stand-in object events built from the shared ``events`` table.
-
-    Each events row becomes an object event: type ``object.delete`` for
-    errors, else ``object.finalize``; bucket ``bucket-<user_id % 3>``; name
-    ``src<event_id % 20>.txt``; metageneration ``1`` unless the id is a
-    multiple of 7; created and updated at ``ts``. Seven messages per row.
-    """
-    ev = read_table(spark, tables, "events")
-    printed_ts = F.date_format(F.col("ts"), "yyyy-MM-dd HH:mm:ss")
-    values = [
-        F.col("event_id").cast("string"),
-        F.when(F.col("event_type") == "error", "object.delete").otherwise("object.finalize"),
-        F.concat(F.lit("bucket-"), (F.col("user_id") % 3).cast("string")),
-        F.concat(F.lit("src"), (F.col("event_id") % 20).cast("string"), F.lit(".txt")),
-        F.when((F.col("event_id") % 7) != 0, F.lit("1")),
-        printed_ts,
-        printed_ts,
-    ]
-    labelled = ev.withColumn("_event", F.col("event_id").cast("string"))
-    return E.audit_messages(labelled, values, ["_event"]).withColumnRenamed("_event", "event_id")
-
-
 # --- reference SQL (DuckDB) over views named after the tables ------------------------------
 
 _RFC3339 = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+]00:00)"
@@ -473,25 +450,6 @@ FROM f LEFT JOIN later u
   ON u.bucket = f.bucket AND u.name = f.name AND u.event_type = 'object.metadataUpdate' AND u.rn = 1
 """
 
-EVENT_VIEW_AUDIT_SQL = """
-WITH a AS (
-  SELECT CAST(event_id AS VARCHAR) AS event_id,
-         CASE WHEN event_type = 'error' THEN 'object.delete' ELSE 'object.finalize' END AS t,
-         'bucket-' || CAST(user_id % 3 AS VARCHAR) AS b,
-         'src' || CAST(event_id % 20 AS VARCHAR) || '.txt' AS n,
-         CASE WHEN event_id % 7 <> 0 THEN '1' END AS m,
-         strftime(ts, '%Y-%m-%d %H:%M:%S') AS c
-  FROM events)
-SELECT event_id, CAST(0 AS INTEGER) AS pos, 'Event: ' || coalesce(event_id, 'null') AS message FROM a
-UNION ALL SELECT event_id, 1, 'Event Type: ' || coalesce(t, 'null') FROM a
-UNION ALL SELECT event_id, 2, 'Bucket: ' || coalesce(b, 'null') FROM a
-UNION ALL SELECT event_id, 3, 'File: ' || coalesce(n, 'null') FROM a
-UNION ALL SELECT event_id, 4, 'Metageneration: ' || coalesce(m, 'null') FROM a
-UNION ALL SELECT event_id, 5, 'Created: ' || coalesce(c, 'null') FROM a
-UNION ALL SELECT event_id, 6, 'Updated: ' || coalesce(c, 'null') FROM a
-"""
-
-
 def notification_coverage_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
     """Per bucket and UTC day written: stored versions, and how many a finalize event announced.
 

@@ -1,4 +1,4 @@
-"""File sinks: one-part CSV results, sorted tab-separated counts and staged text."""
+"""File sinks: one-part CSV results and sorted tab-separated counts."""
 
 from __future__ import annotations
 
@@ -44,7 +44,3 @@ def write_tsv_sorted(
     )
     lines.write.mode("errorifexists").text(folder)
 
-
-def stage_text_by(df: DataFrame, text: str, by: str, folder: str) -> None:
-    """Write one column as text files partitioned by another (no shuffle)."""
-    df.select(F.col(text).alias("value"), by).write.mode("errorifexists").partitionBy(by).text(folder)
