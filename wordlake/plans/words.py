@@ -8,7 +8,7 @@ counted with partial aggregation before the one shuffle on the word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlake.functions.text import normalize, split_lines, tokenize_normalized, tokenize_raw
@@ -26,6 +26,11 @@ from wordlake.sources.objects import lines, newest_versions, with_text
 from wordlake.sources.tables import read_table, spread
 
 
+def _length(array: Column) -> Column:
+    """Elements in an array column, 0 for null whatever the ANSI setting."""
+    return F.size(F.coalesce(array, F.array().cast("array<string>"))).cast("bigint")
+
+
 def object_texts(spark: SparkSession, tables: str, *columns: str, newest: bool = False) -> DataFrame:
     """``*columns, text`` for every object version, or only the newest ones."""
     objects = read_table(spark, tables, "objects")
@@ -78,9 +83,9 @@ def token_totals_per_object(spark: SparkSession, tables: str) -> DataFrame:
     norm = tokenize_normalized(F.col("text"))
     return texts.select(
         "id",
-        F.coalesce(F.size(norm), F.lit(0)).cast("bigint").alias("normalized_tokens"),
-        F.coalesce(F.size(tokenize_raw(F.col("text"))), F.lit(0)).cast("bigint").alias("raw_tokens"),
-        F.coalesce(F.size(F.array_distinct(norm)), F.lit(0)).cast("bigint").alias("distinct_words"),
+        _length(norm).alias("normalized_tokens"),
+        _length(tokenize_raw(F.col("text"))).alias("raw_tokens"),
+        _length(F.array_distinct(norm)).alias("distinct_words"),
     )
 
 
@@ -132,8 +137,8 @@ def daily_token_volume(spark: SparkSession, tables: str) -> DataFrame:
         "bucket",
         utc_day(F.col("time_created")).alias("day"),
         "size",
-        F.coalesce(F.size(tokenize_normalized(F.col("text"))), F.lit(0)).alias("n"),
-        F.coalesce(F.size(tokenize_raw(F.col("text"))), F.lit(0)).alias("r"),
+        _length(tokenize_normalized(F.col("text"))).alias("n"),
+        _length(tokenize_raw(F.col("text"))).alias("r"),
     )
     return per_object.groupBy("bucket", "day").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -228,8 +233,8 @@ def object_line_stats(spark: SparkSession, tables: str) -> DataFrame:
     texts = object_texts(spark, tables, "id").withColumn("_l", split_lines(F.col("text")))
     return texts.select(
         "id",
-        F.coalesce(F.size("_l"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(F.size(F.filter("_l", lambda s: s == "")), F.lit(0)).cast("bigint").alias("empty_lines"),
+        _length(F.col("_l")).alias("lines"),
+        _length(F.filter("_l", lambda s: s == "")).alias("empty_lines"),
         F.coalesce(F.array_max(F.transform("_l", F.length)), F.lit(0)).cast("bigint").alias("max_line_chars"),
         F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
     )
