@@ -58,7 +58,7 @@ def test_csv_sink_replaces_and_writes_a_header_when_empty(spark, tmp_path):
 def test_tsv_sink_refuses_an_existing_folder(spark, tmp_path):
     out = str(tmp_path / "tsv")
     counts = spark.createDataFrame([("b", 1), ("a", 2), ("Z", 3)], "word string, count bigint")
-    write_tsv_sorted(counts, out)
+    write_tsv_sorted(counts, out, parts=2)
     with pytest.raises(Exception):
         write_tsv_sorted(counts, out)
     text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in sorted(os.listdir(out)) if p.startswith("part-"))

@@ -224,3 +224,47 @@ def test_keyed_changes_compact_without_changing_the_view(spark, tmp_path):
         want.update(update)
         assert {r.word: r["count"] for r in changes.table(spark).collect()} == want
     assert changes.log.snapshots(spark) == [2, 4]
+
+
+NOTIFICATION_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("data", T.StringType()),
+    ]
+)
+
+
+def notification(event_id: str, minute: int, delivered: int, name: str = "1.txt"):
+    """A made-up finalize notification of the watched bucket."""
+    ts = dt.datetime(2026, 11, 1, 12, minute, tzinfo=dt.timezone.utc)
+    at = dt.datetime(2026, 11, 1, 13, delivered, tzinfo=dt.timezone.utc)
+    data = f'{{"bucket":"{BUCKET}","name":"{name}","generation":"{minute}"}}'
+    return (event_id, "object.finalize", ts, at, data)
+
+
+def stage_notifications(spark, folder, rows) -> None:
+    spark.createDataFrame(rows, NOTIFICATION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{folder}/notifications.parquet"
+    )
+
+
+def test_notification_streams_skip_handled_events_after_restart(spark, tmp_path):
+    tables = str(tmp_path / "t")
+    stage_notifications(spark, tables, [notification("e1", 1, 1), notification("e2", 2, 2)])
+    dedup_root, audit_root = str(tmp_path / "dedup"), str(tmp_path / "audit")
+    first = notification_streams.notification_dedup_stream(spark, tables, root=dedup_root).collect()
+    assert sorted(r.event_id for r in first) == ["e1", "e2"]
+    audited = notification_streams.storage_event_audit(spark, tables, root=audit_root).count()
+    assert audited == 14
+    # A redelivery of e1 (later delivery time), an exact copy of e2 and a new event.
+    stage_notifications(
+        spark, tables, [notification("e1", 1, 30), notification("e2", 2, 2), notification("e3", 3, 3)]
+    )
+    again = notification_streams.notification_dedup_stream(spark, tables, root=dedup_root).collect()
+    assert sorted(r.event_id for r in again) == ["e1", "e2", "e3"]
+    audit = notification_streams.storage_event_audit(spark, tables, root=audit_root).collect()
+    assert len(audit) == 28
+    assert len({(r.event_id, r.delivered_at, r.pos) for r in audit}) == 28

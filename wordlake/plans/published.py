@@ -75,7 +75,7 @@ def read_tsv_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_bucket_to_tsv(
-    spark: SparkSession, tables: str, bucket: str, output: str, parts: int = 1
+    spark: SparkSession, tables: str, bucket: str, output: str, parts: int | None = None
 ) -> DataFrame:
     """Raw word count over a whole bucket, written as sorted ``word<TAB>count`` text.
 

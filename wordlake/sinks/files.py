@@ -30,13 +30,17 @@ def write_csv_single(df: DataFrame, folder: str) -> None:
 
 
 def write_tsv_sorted(
-    counts: DataFrame, folder: str, parts: int = 1, word: str = "word", count: str = "count"
+    counts: DataFrame, folder: str, parts: int | None = None, word: str = "word", count: str = "count"
 ) -> None:
     """Write ``word<TAB>count`` lines, unquoted, sorted by word within each part.
 
     Fails if ``folder`` exists, leaving it untouched. Words are range
-    partitioned so the parts are also in order one after another.
+    partitioned (into the session's shuffle partitions by default), so each
+    part is sorted by its own task and the parts are in order one after
+    another; no single task sorts the whole vocabulary.
     """
+    if parts is None:
+        parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
         counts.repartitionByRange(parts, word)
         .sortWithinPartitions(word)
