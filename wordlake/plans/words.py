@@ -21,6 +21,7 @@ from wordlake.operators.counts import (
     word_counts,
 )
 from wordlake.operators.sequence import neighbours
+from wordlake.operators.sketches import heavy_hitters
 from wordlake.session import ensure_checkpoint_dir
 from wordlake.sources.objects import lines, newest_versions, with_text
 from wordlake.sources.tables import read_table, spread
@@ -148,20 +149,19 @@ def daily_token_volume(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_top_words(spark: SparkSession, tables: str, share: float = 0.001) -> DataFrame:
+def approx_top_words(
+    spark: SparkSession, tables: str, share: float = 0.001, epsilon: float = 0.0001
+) -> DataFrame:
     """Heavy hitters: words holding at least ``share`` of all normalized tokens.
 
-    The counts are materialized once (a reliable checkpoint in the work
-    folder); the token total is then summed from them, so the text is
-    tokenized a single time. Counts are exact, well within the allowed
-    error.
+    One pass over the text: each partition keeps only the words reaching
+    ``epsilon`` of its own tokens, so the shuffle carries at most
+    ``1/epsilon`` words per partition. Estimates are at most ``epsilon`` of
+    the token total below the true counts.
     """
     ensure_checkpoint_dir(spark)
-    counts = wordcount_corpus(spark, tables).checkpoint()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= F.lit(share * total)).select(
-        "word", F.col("count").alias("est_count")
-    )
+    words = explode_tokens(object_texts(spark, tables))
+    return heavy_hitters(words, share, epsilon)
 
 
 # --- counts over current content (newest version of each name) --------------
