@@ -268,3 +268,19 @@ def test_notification_streams_skip_handled_events_after_restart(spark, tmp_path)
     audit = notification_streams.storage_event_audit(spark, tables, root=audit_root).collect()
     assert len(audit) == 28
     assert len({(r.event_id, r.delivered_at, r.pos) for r in audit}) == 28
+
+
+def test_per_object_log_compaction_keeps_the_published_counts(spark, tmp_path):
+    counter = arrivals.PerObjectCounter(str(tmp_path / "log"), compact_every=2)
+    batches = [
+        [version("1.txt", 10, "a a", 1)],
+        [version("1.txt", 30, "c", 3), version("2.txt", 20, "b", 2)],
+        [version("1.txt", 20, "older", 2)],
+        [version("2.txt", 40, "--- !!!", 4)],
+        [version("3.txt", 5, "x", 5)],
+    ]
+    for epoch, rows in enumerate(batches):
+        counter(spark.createDataFrame(rows, OBJECT_SCHEMA).select("name", "generation", "content"), epoch)
+    got = {(r.name, r.word): r["count"] for r in counter.published(spark).collect()}
+    assert got == {("1.txt", "c"): 1, ("3.txt", "x"): 1}
+    assert counter.versions.snapshots(spark) == [2, 4]

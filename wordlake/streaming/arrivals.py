@@ -29,6 +29,7 @@ from wordlake.streaming.common import (
 INBOUND_BUCKET = "lake-inbound-4q7x"
 ARCHIVE_BUCKET = "lake-archive-4q7x"
 MAX_FILES_PER_TRIGGER = 16
+COMPACT_EVERY = 50
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]
@@ -86,10 +87,14 @@ class LatestCountPublisher:
     arrival read later never replaces a newer result.
     """
 
-    def __init__(self, out: str, markers: str, order: tuple[str, ...] = ("time_created", "generation")):
+    def __init__(
+        self, out: str, markers: str, order: tuple[str, ...] = ("time_created", "generation"),
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.out = out
         self.markers = BatchLog(markers, MARKER_SCHEMA)
         self.order = order
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -110,6 +115,8 @@ class LatestCountPublisher:
         version = batch.where(F.col("id") == newest["id"])
         write_csv_single(word_counts(with_text(version)), self.out)
         self.markers.write(spark.createDataFrame([newest], MARKER_SCHEMA), epoch)
+        if epoch and epoch % self.compact_every == 0:
+            self.markers.compact(spark, lambda rows: rows.orderBy(*rank).limit(1), epoch)
 
 
 def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,10 +154,11 @@ class PerObjectCounter:
     newest version has no tokens shows no rows.
     """
 
-    def __init__(self, root: str, mode: str = "normalized"):
+    def __init__(self, root: str, mode: str = "normalized", compact_every: int = COMPACT_EVERY):
         self.versions = BatchLog(f"{root}/versions", VERSIONS_SCHEMA)
         self.counts = BatchLog(f"{root}/counts", NAMED_COUNTS_SCHEMA)
         self.mode = mode
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         newest = batch.groupBy("name").agg(F.max("generation").alias("generation"))
@@ -160,13 +168,29 @@ class PerObjectCounter:
         self.versions.write(versions.select("name", "generation"), epoch)
         counts = word_counts(with_text(versions), by=["name", "generation"], mode=self.mode)
         self.counts.write(counts, epoch)
+        if epoch and epoch % self.compact_every == 0:
+            self._compact(batch.sparkSession, epoch)
 
-    def published(self, spark: SparkSession) -> DataFrame:
-        """Per name, the counts of its newest logged version (first batch that logged it)."""
-        versions = self.versions.read(spark)
+    @staticmethod
+    def _chosen(versions: DataFrame) -> DataFrame:
+        """Per name: its newest logged generation and the first batch that logged it."""
         newest = versions.groupBy("name").agg(F.max("generation").alias("generation"))
         first_batch = versions.groupBy("name", "generation").agg(F.min(EPOCH).alias(EPOCH))
-        chosen = newest.join(first_batch, ["name", "generation"])
+        return newest.join(first_batch, ["name", "generation"])
+
+    def _compact(self, spark: SparkSession, upto: int) -> None:
+        """Keep only each name's published version and its counts in the snapshots."""
+        chosen = self._chosen(self.versions.read(spark, before=upto + 1))
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows.join(chosen, ["name", "generation", EPOCH], "left_semi")
+
+        self.versions.compact(spark, keep, upto)
+        self.counts.compact(spark, keep, upto)
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        """Per name, the counts of its newest logged version (first batch that logged it)."""
+        chosen = self._chosen(self.versions.read(spark))
         return self.counts.read(spark).join(chosen, ["name", "generation", EPOCH], "left_semi").select(
             "name", "word", "count"
         )
