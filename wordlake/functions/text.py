@@ -36,17 +36,16 @@ WHITESPACE_RUN = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
 )
 
-# The whitespace characters outside U+0009-000D and the space: U+001C-001F,
-# U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and
-# U+3000. Tokenizing maps them to a space in the same pass that deletes
-# punctuation, so the split needs only a two-range class, which Java's
-# regex engine matches far faster than the full 29-character class.
-RARE_WHITESPACE = (
-    "\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+# The 29 whitespace characters, in code-point order: U+0009-000D,
+# U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F,
+# U+205F and U+3000. Tokenizing maps them all to a space in the same
+# translate pass that deletes punctuation, then splits on the single space,
+# which Java splits without a regular expression.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-ASCII_WHITESPACE_RUN = "[\\t-\\r ]++"
 
 # Runs of the separators of a raw word count: space, tab, LF, CR and FF.
 RAW_WHITESPACE_RUN = "[ \\t\\n\\r\\f]+"
@@ -76,17 +75,21 @@ def normalize(c: Column | str) -> Column:
 
 
 def split_normalized(c: Column | str) -> Column:
-    """Normalized text split on whitespace runs; may hold a leading and a trailing ''.
+    """Normalized text split on whitespace; may hold empty strings.
 
     Lowercases, then in one ``translate`` pass deletes punctuation and turns
-    rare whitespace into a space, then splits on ASCII whitespace runs.
+    every whitespace character into a space, then splits on the space.
+    Empty strings come from leading, trailing and repeated whitespace.
     """
-    spaced = F.translate(lowercase(c), RARE_WHITESPACE + PUNCTUATION, " " * len(RARE_WHITESPACE))
-    return F.split(spaced, ASCII_WHITESPACE_RUN, -1)
+    spaced = F.translate(lowercase(c), WHITESPACE + PUNCTUATION, " " * len(WHITESPACE))
+    return F.split(spaced, " ", -1)
 
 
 def split_raw(c: Column | str) -> Column:
-    """Text split on raw separator runs; may hold a leading and a trailing ''."""
+    """Text split on raw separator runs; may hold a leading and a trailing ''.
+
+    Here a possessive regular-expression split beats translating first.
+    """
     return F.split(_col(c), RAW_SPLIT, -1)
 
 
