@@ -204,8 +204,10 @@ def _objects(spark: SparkSession, tables: str, bucket: str) -> DataFrame:
 class _EventDriven:
     """Adapts a per-version handler to batches of notified versions.
 
-    The batch of keys is small and is broadcast (after a size check) into a
-    semi join with the stored versions of the bucket.
+    The stored objects are first narrowed to the batch's generation range,
+    a filter the Parquet scan uses to skip row groups (notifications come
+    roughly in time order, so a batch spans a short range); the exact match
+    is then a semi join with the batch's keys, broadcast after a size check.
     """
 
     def __init__(self, objects: DataFrame, handler):
@@ -216,7 +218,11 @@ class _EventDriven:
         # The keys come out of a stateful step and are read more than once.
         keys.persist()
         try:
-            versions = self.objects.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
+            low, high = keys.agg(F.min("generation"), F.max("generation")).first()
+            if low is None:
+                return
+            candidates = self.objects.where(F.col("generation").between(low, high))
+            versions = candidates.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
             self.handler(versions, epoch)
         finally:
             keys.unpersist()
