@@ -28,9 +28,10 @@ PUNCTUATION_CLASS = (
     "\\x{2014}\\x{2018}\\x{2019}\\x{201C}\\x{201D}]"
 )
 
-# Runs of the 29 characters that Python's str.split() treats as whitespace:
-# U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028,
-# U+2029, U+202F, U+205F and U+3000. Java's \s covers only six of them.
+# Runs of the 29 characters that Python's str.split() treats as whitespace,
+# as one regular expression for SQL engines: U+0009-000D, U+001C-0020,
+# U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and
+# U+3000. Java's \s covers only six of them.
 WHITESPACE_RUN = (
     "[\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
@@ -47,7 +48,8 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Runs of the separators of a raw word count: space, tab, LF, CR and FF.
+# Runs of the separators of a raw word count: space, tab, LF, CR and FF;
+# the second form is the possessive Java pattern the tokenizer uses.
 RAW_WHITESPACE_RUN = "[ \\t\\n\\r\\f]+"
 RAW_SPLIT = "[\\t\\n\\f\\r ]++"
 
