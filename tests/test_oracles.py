@@ -80,3 +80,17 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_distinct_events_per_day_within_bounds(spark, sf001):
+    import duckdb
+
+    got = {r.day: (r.deliveries, r.events) for r in notifications.approx_distinct_events_per_day(spark, sf001).collect()}
+    exact = duckdb.sql(
+        f"SELECT CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*), count(DISTINCT event_id) "
+        f"FROM read_parquet('{sf001}/notifications.parquet') GROUP BY 1"
+    ).fetchall()
+    assert set(got) == {d for d, _, _ in exact}
+    for day, deliveries, events in exact:
+        assert got[day][0] == deliveries
+        assert got[day][1] <= deliveries and abs(got[day][1] - events) <= 0.05 * events

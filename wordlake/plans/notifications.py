@@ -13,6 +13,9 @@ from wordlake.sources.tables import read_table
 
 INBOUND_BUCKET = "lake-inbound-4q7x"
 
+# HyperLogLog sketches use 2^14 registers: about 0.8% relative standard error.
+HLL_LG_K = 14
+
 
 def _notifications(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "notifications")
@@ -117,10 +120,14 @@ def approx_delivery_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame
 
 
 def approx_distinct_events_per_day(spark: SparkSession, tables: str) -> DataFrame:
-    """Deliveries per UTC delivery day, with a HyperLogLog++ estimate of distinct events."""
+    """Deliveries per UTC delivery day, with a HyperLogLog estimate of distinct events.
+
+    Sketches have 2^14 registers (about 0.8% relative standard error); the
+    estimate is capped at the exact delivery count.
+    """
     per_day = _notifications(spark, tables).groupBy(utc_day(F.col("delivered_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("event_id", 0.01).alias("events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", HLL_LG_K)).alias("events"),
     )
     return per_day.select(
         "day", "deliveries", F.least(F.col("events"), F.col("deliveries")).cast("bigint").alias("events")

@@ -26,6 +26,9 @@ from wordlake.session import ensure_checkpoint_dir
 from wordlake.sources.objects import lines, newest_versions, with_text
 from wordlake.sources.tables import read_table, spread
 
+# HyperLogLog sketches use 2^14 registers: about 0.8% relative standard error.
+HLL_LG_K = 14
+
 
 def _length(array: Column) -> Column:
     """Elements in an array column, 0 for null whatever the ANSI setting."""
@@ -206,11 +209,15 @@ def word_object_frequency(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_words_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct normalized words per bucket (1% RSD)."""
+    """Estimate of distinct normalized words per bucket from HyperLogLog sketches.
+
+    Each task builds one mergeable sketch per bucket (2^14 registers, about
+    0.8% relative standard error), so the shuffle carries sketches, not words.
+    """
     texts = object_texts(spark, tables, "bucket", newest=True)
     words = explode_tokens(texts, by=["bucket"])
     return words.groupBy("bucket").agg(
-        F.approx_count_distinct("word", 0.01).cast("bigint").alias("distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_K)).cast("bigint").alias("distinct_words")
     )
 
 
