@@ -21,6 +21,7 @@ from wordlake.sinks.tables import exists
 
 EPOCH = "epoch"
 COMPACTED = "_compacted"
+PROCESSING_INTERVAL = "1 minute"
 
 
 def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -167,7 +168,9 @@ def start_batches(
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=PROCESSING_INTERVAL
+    )
     return writer.start()
 
 
@@ -181,7 +184,9 @@ def start_parquet_append(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=PROCESSING_INTERVAL
+    )
     return writer.start()
 
 
