@@ -250,3 +250,26 @@ def test_word_churn_between_versions(spark, case):
         for r in words.word_churn_between_versions(spark, tables).collect()
     }
     assert got == want
+
+
+def test_validation_marks_and_line_endings(spark, case):
+    import gzip
+    import zlib
+
+    tables, o = case
+    got = {r.id: (r.has_bom, r.line_ending) for r in store.text_object_validation(spark, tables).collect()}
+    for i, n, c, size in zip(o.id, o.name, o.content, o["size"]):
+        data = bytes(c)
+        if n.endswith(".gz"):
+            try:
+                data = gzip.decompress(data)
+            except (OSError, EOFError, zlib.error):
+                data = None
+        if size == 0 or data is None:
+            assert got[i] == (False, None)
+            continue
+        text = P.object_text(n, bytes(c))
+        crlf = text.count("\r\n")
+        kinds = [k for k, v in (("CRLF", crlf), ("CR", text.count("\r") - crlf), ("LF", text.count("\n") - crlf)) if v]
+        ending = "none" if not kinds else kinds[0] if len(kinds) == 1 else "mixed"
+        assert got[i] == (data.startswith(b"\xef\xbb\xbf"), ending), i
