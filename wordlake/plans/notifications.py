@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordlake.functions.payload import decode_payload
 from wordlake.functions.times import seconds_between, utc_day, utc_hour
 from wordlake.operators import events as E
 from wordlake.session import fresh_dir
@@ -183,16 +184,13 @@ def event_audit_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def _routed(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct events with their delivery count, routed to matching triggers."""
-    n = _notifications(spark, tables)
-    per_event = n.groupBy("event_id").agg(
+    per_event = _notifications(spark, tables).groupBy("event_id").agg(
         F.any_value("event_type").alias("event_type"),
         F.any_value("event_time").alias("event_time"),
         F.any_value("data").alias("data"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    decoded = E.decode(per_event.withColumn("delivered_at", F.lit(None).cast("timestamp"))).join(
-        per_event.select("event_id", "deliveries"), "event_id"
-    )
+    decoded = decode_payload(per_event, ["event_id", "event_type", "event_time", "deliveries"])
     return E.route(decoded, read_table(spark, tables, "triggers"))
 
 
