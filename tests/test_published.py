@@ -26,3 +26,17 @@ def test_exactly_two_arguments(spark, sf0001, tmp_path):
     for args in ([], ["gs://b/x"], ["gs://b/x", str(tmp_path), "extra"]):
         with pytest.raises(ValueError):
             count_object_to_csv(spark, sf0001, args)
+
+
+def test_command_line_jobs(spark, sf0001, tmp_path):
+    from wordlake.cli import main
+
+    csv_out, tsv_out = str(tmp_path / "csv"), str(tmp_path / "tsv")
+    assert main(["wordcount", "--tables", sf0001, "gs://lake-inbound-4q7x/incoming/current.txt", csv_out]) == 0
+    assert main(["wordcount-raw", "--tables", sf0001, "lake-archive-4q7x", tsv_out]) == 0
+    assert any(p.name.endswith(".csv") for p in (tmp_path / "csv").iterdir())
+    assert (tmp_path / "tsv" / "_SUCCESS").exists()
+    with pytest.raises(ValueError):
+        main(["wordcount", "--tables", sf0001, "gs://lake-inbound-4q7x/incoming/current.txt"])
+    with pytest.raises(SystemExit):
+        main(["wordcount-raw", "--tables", sf0001, "lake-archive-4q7x"])
