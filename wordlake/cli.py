@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=["wordcount", "wordcount-raw"])
     parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
     parser.add_argument("args", nargs="*")
-    ns = parser.parse_args(argv)
+    ns = parser.parse_intermixed_args(argv)
     spark = SparkSession.builder.appName(f"wordlake-{ns.job}").getOrCreate()
     if ns.job == "wordcount":
         count_object_to_csv(spark, ns.tables, ns.args)
