@@ -130,11 +130,8 @@ def wordcount_arrivals_latest(
 ) -> DataFrame:
     """Count each arrival on its own and publish only the newest arrival's counts as CSV."""
     root = root or stream_root(spark, "wordcount_arrivals_latest")
-    handler = LatestCountPublisher(f"{root}/result", f"{root}/published")
-    stream = arrivals(spark, tables, bucket).select(
-        "id", "name", "generation", "time_created", "content"
-    )
-    run_to_end(start_batches(stream, handler, f"{root}/checkpoint"))
+    stream = arrivals(spark, tables, bucket)
+    run_to_end(start_arrival_counts(stream, f"{root}/result", f"{root}/checkpoint", available_now=True))
     return read_published_csv(spark, f"{root}/result")
 
 
@@ -201,10 +198,11 @@ def wordcount_arrivals_per_object(
 ) -> DataFrame:
     """Keep one normalized word count per object name, replaced when the object is rewritten."""
     root = root or stream_root(spark, "wordcount_arrivals_per_object")
-    handler = PerObjectCounter(f"{root}/log")
-    stream = arrivals(spark, tables, bucket).select("name", "generation", "content")
-    run_to_end(start_batches(stream, handler, f"{root}/checkpoint"))
-    return handler.published(spark)
+    stream = arrivals(spark, tables, bucket)
+    run_to_end(
+        start_arrival_counts(stream, f"{root}/log", f"{root}/checkpoint", "per_object", available_now=True)
+    )
+    return PerObjectCounter(f"{root}/log").published(spark)
 
 
 # --- one raw count per arrival, never overwritten ----------------------------------
@@ -263,9 +261,8 @@ def raw_wordcount_arrivals(
 ) -> DataFrame:
     """Raw word count of each arriving object, one folder per batch and object."""
     root = root or stream_root(spark, "raw_wordcount_arrivals")
-    handler = RawCountWriter(f"{root}/out")
-    stream = arrivals(spark, tables, bucket).select("name", "generation", "content")
-    run_to_end(start_batches(stream, handler, f"{root}/checkpoint"))
+    stream = arrivals(spark, tables, bucket)
+    run_to_end(start_raw_arrival_counts(stream, f"{root}/out", f"{root}/checkpoint", available_now=True))
     return read_raw_counts(spark, f"{root}/out")
 
 
@@ -289,3 +286,38 @@ def running_word_totals(
     totals = word_counts(with_text(stream))
     run_to_end(start_batches(totals, changes, f"{root}/checkpoint", "update"))
     return changes.table(spark)
+
+
+# --- starting the counting streams on any arrivals ------------------------------------
+
+ARRIVAL_COLUMNS = ("id", "name", "generation", "time_created", "content")
+
+
+def start_arrival_counts(
+    arrivals_stream: DataFrame, out: str, checkpoint: str, mode: str = "latest",
+    available_now: bool = False,
+):
+    """Start the normalized count of arriving objects.
+
+    ``arrivals_stream`` has ``id, name, generation, time_created, content``.
+    Mode ``latest`` publishes the newest arrival's counts as one CSV file in
+    ``out``; mode ``per_object`` keeps one result per object name in a log
+    under ``out`` (read it with ``PerObjectCounter(out).published``).
+    Returns the running query.
+    """
+    stream = arrivals_stream.select(*ARRIVAL_COLUMNS)
+    if mode == "latest":
+        handler = LatestCountPublisher(out, f"{checkpoint}-published")
+    elif mode == "per_object":
+        handler = PerObjectCounter(out)
+    else:
+        raise ValueError(f"unknown mode {mode!r}; use 'latest' or 'per_object'")
+    return start_batches(stream, handler, checkpoint, available_now=available_now)
+
+
+def start_raw_arrival_counts(
+    arrivals_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False
+):
+    """Start the raw count of each arriving object, one TSV folder per batch and object."""
+    stream = arrivals_stream.select("name", "generation", "content")
+    return start_batches(stream, RawCountWriter(out), checkpoint, available_now=available_now)

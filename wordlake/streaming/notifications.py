@@ -86,12 +86,19 @@ class AuditAppender:
         return self.log.read(spark).select(*AUDIT_SCHEMA.fieldNames())
 
 
+def start_event_audit(
+    notifications: DataFrame, out: str, checkpoint: str, available_now: bool = False
+):
+    """Start auditing a notification stream into the day-partitioned audit table at ``out``."""
+    return start_batches(notifications, AuditAppender(out), checkpoint, available_now=available_now)
+
+
 def storage_event_audit(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Audit every delivered notification as it arrives: seven labelled messages each."""
     root = root or stream_root(spark, "storage_event_audit")
-    handler = AuditAppender(f"{root}/audit")
-    run_to_end(start_batches(notification_stream(spark, tables), handler, f"{root}/checkpoint"))
-    return handler.table(spark)
+    stream = notification_stream(spark, tables)
+    run_to_end(start_event_audit(stream, f"{root}/audit", f"{root}/checkpoint", available_now=True))
+    return AuditAppender(f"{root}/audit").table(spark)
 
 
 # --- exactly-once event stream -----------------------------------------------------------
