@@ -124,11 +124,12 @@ def decode_payload(df: DataFrame, keep: list[str], data: str = "data") -> DataFr
     parsed = df.select(*keep, parse_object(F.col(data)).alias(PAYLOAD))
     fields = [_field(F.col(PAYLOAD), key).alias(f"_v{i}") for i, (_, key, _) in enumerate(PAYLOAD_FIELDS)]
     values = parsed.select(*keep, *fields)
+    indexes = range(len(PAYLOAD_FIELDS))
     described = values.select(
         *keep,
-        *[F.col(f"_v{i}") for i in range(len(PAYLOAD_FIELDS))],
-        *[_type(F.col(f"_v{i}")).alias(f"_k{i}") for i in range(len(PAYLOAD_FIELDS))],
-        *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_s{i}") for i in range(len(PAYLOAD_FIELDS))],
+        *[F.col(f"_v{i}") for i in indexes],
+        *[_type(F.col(f"_v{i}")).alias(f"_k{i}") for i in indexes],
+        *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_s{i}") for i in indexes],
     )
     return described.select(
         *keep,

@@ -223,7 +223,9 @@ def object_state(summaries: DataFrame) -> DataFrame:
         *OBJECT_KEY,
         (~rem_after).alias("exists"),
         F.col("s.generation").alias("generation"),
-        F.when(upd_after, F.col("s.upd.v")).otherwise(F.col("s.fin.v.metageneration")).alias("metageneration"),
+        F.when(upd_after, F.col("s.upd.v"))
+        .otherwise(F.col("s.fin.v.metageneration"))
+        .alias("metageneration"),
         F.col("s.fin.v.size").alias("size"),
         F.greatest(
             fin_o.event_time,

@@ -30,9 +30,13 @@ from wordlake.sources.tables import read_table, spread
 HLL_LG_K = 14
 
 
+def _no_words() -> Column:
+    return F.array().cast("array<string>")
+
+
 def _length(array: Column) -> Column:
     """Elements in an array column, 0 for null whatever the ANSI setting."""
-    return F.size(F.coalesce(array, F.array().cast("array<string>"))).cast("bigint")
+    return F.size(F.coalesce(array, _no_words())).cast("bigint")
 
 
 def object_texts(spark: SparkSession, tables: str, *columns: str, newest: bool = False) -> DataFrame:
@@ -194,13 +198,15 @@ def word_object_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """
     texts = object_texts(spark, tables, newest=True)
     toks = texts.select(tokenize_normalized(F.col("text")).alias("t"))
+
+    def tagged(words: Column, presence: int) -> Column:
+        return F.transform(
+            words,
+            lambda w: F.struct(w.alias("word"), F.lit(presence).alias("o"), F.lit(1 - presence).alias("n")),
+        )
+
     rows = toks.select(
-        F.explode(
-            F.concat(
-                F.transform("t", lambda w: F.struct(w.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("n"))),
-                F.transform(F.array_distinct("t"), lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("n"))),
-            )
-        ).alias("r")
+        F.explode(F.concat(tagged(F.col("t"), 0), tagged(F.array_distinct("t"), 1))).alias("r")
     )
     return rows.groupBy(F.col("r.word").alias("word")).agg(
         F.sum("r.o").cast("bigint").alias("objects"),
@@ -263,7 +269,7 @@ def word_churn_between_versions(spark: SparkSession, tables: str) -> DataFrame:
     texts = object_texts(spark, tables, "bucket", "name", "generation")
     sets = texts.select(
         "bucket", "name", "generation",
-        F.array_distinct(F.coalesce(tokenize_normalized(F.col("text")), F.array().cast("array<string>"))).alias("words"),
+        F.array_distinct(F.coalesce(tokenize_normalized(F.col("text")), _no_words())).alias("words"),
     ).join(sequence, ["bucket", "name", "generation"])
     roles = F.array(
         F.struct(F.col("generation").alias("g"), F.col("words").alias("cur"),
@@ -275,9 +281,12 @@ def word_churn_between_versions(spark: SparkSession, tables: str) -> DataFrame:
         sets.select("bucket", "name", F.explode(roles).alias("r"))
         .where(F.col("r.g").isNotNull())
         .groupBy("bucket", "name", F.col("r.g").alias("generation"))
-        .agg(F.first("r.cur", ignorenulls=True).alias("cur"), F.first("r.prev", ignorenulls=True).alias("prev"))
+        .agg(
+            F.first("r.cur", ignorenulls=True).alias("cur"),
+            F.first("r.prev", ignorenulls=True).alias("prev"),
+        )
     )
-    none = F.array().cast("array<string>")
+    none = _no_words()
     churn = paired.select(
         "bucket", "name", "generation",
         F.size(F.array_except("cur", F.coalesce("prev", none))).cast("bigint").alias("words_added"),
