@@ -83,8 +83,8 @@ def count_bucket_to_tsv(
     one data set. Fails if ``output`` exists. Returns the counts read back.
     """
     objects = read_table(spark, tables, "objects").select("bucket", "name", "generation", "content")
-    current = newest_versions(visible(objects.where(F.col("bucket") == bucket)))
-    counts = word_counts(with_text(spread(current.select("name", "content"))), mode=RAW)
+    current = newest_versions(spread(visible(objects.where(F.col("bucket") == bucket))))
+    counts = word_counts(with_text(current.select("name", "content")), mode=RAW)
     write_tsv_sorted(counts, output, parts)
     return read_tsv_counts(spark, output)
 

@@ -128,8 +128,8 @@ def bucket_lines(
     objects = read_table(spark, tables, "objects").select(
         "bucket", "name", "generation", "content"
     ).where(F.col("bucket") == bucket)
-    current = newest_versions(visible(objects, recursive))
-    return lines(with_text(spread(current.select("name", "content"))), "name")
+    current = newest_versions(spread(visible(objects, recursive)))
+    return lines(with_text(current.select("name", "content")), "name")
 
 
 def text_object_validation(

@@ -40,14 +40,17 @@ def _length(array: Column) -> Column:
 
 
 def object_texts(spark: SparkSession, tables: str, *columns: str, newest: bool = False) -> DataFrame:
-    """``*columns, text`` for every object version, or only the newest ones."""
-    objects = read_table(spark, tables, "objects")
+    """``*columns, text`` for every object version, or only the newest ones.
+
+    The scan is spread before any join, so counting its partitions never
+    runs a shuffle.
+    """
+    wanted = dict.fromkeys([*columns, "bucket", "name", "generation", "content"] if newest
+                           else [*columns, "name", "content"])
+    objects = spread(read_table(spark, tables, "objects").select(*wanted))
     if newest:
-        wanted = dict.fromkeys([*columns, "bucket", "name", "generation", "content"])
-        objects = newest_versions(objects.select(*wanted))
-    keep = list(dict.fromkeys([*columns, "name", "content"]))
-    texts = with_text(spread(objects.select(*keep)))
-    return texts.select(*columns, "text")
+        objects = newest_versions(objects)
+    return with_text(objects).select(*columns, "text")
 
 
 # --- counts over all versions -------------------------------------------------

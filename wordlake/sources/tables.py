@@ -21,17 +21,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table scan that has fewer partitions than the cluster has cores.
 
     A small table written as one row group is scanned by one task; text
     work on it then runs on one core. A large input already has many
     splits and is returned untouched, so no shuffle is added at scale.
+
+    Pass a plain scan (with projections and filters only): counting the
+    partitions of a plan that shuffles would run its shuffles.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if "Exchange" in scan._jdf.queryExecution().executedPlan().toString():
+        raise ValueError("spread() takes a table scan, not a plan that shuffles")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def table_schema(spark: SparkSession, tables: str, name: str):
