@@ -25,8 +25,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Spread a table scan that has fewer partitions than the cluster has cores.
 
     A small table written as one row group is scanned by one task; text
-    work on it then runs on one core. A large input already has many
-    splits and is returned untouched, so no shuffle is added at scale.
+    work on it then runs on one core. Such a scan is spread over two tasks
+    per core, which balances rows of very different lengths better than one
+    per core. A large input already has many splits and is returned
+    untouched, so no shuffle is added at scale.
 
     Pass a plain scan (with projections and filters only): counting the
     partitions of a plan that shuffles would run its shuffles.
@@ -35,7 +37,7 @@ def spread(scan: DataFrame) -> DataFrame:
         raise ValueError("spread() takes a table scan, not a plan that shuffles")
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
+        return scan.repartition(2 * cores)
     return scan
 
 
