@@ -284,3 +284,20 @@ def test_per_object_log_compaction_keeps_the_published_counts(spark, tmp_path):
     got = {(r.name, r.word): r["count"] for r in counter.published(spark).collect()}
     assert got == {("1.txt", "c"): 1, ("3.txt", "x"): 1}
     assert counter.versions.snapshots(spark) == [2, 4]
+
+
+def test_state_summaries_merge_in_any_order(spark, odd):
+    from pyspark.sql import functions as F
+
+    from wordlake.operators import events as E
+    from wordlake.sources.tables import read_table
+
+    events = E.state_events(E.decode(read_table(spark, odd, "notifications")))
+    cut = events.agg(F.percentile_approx(F.unix_micros("event_time"), 0.5)).first()[0]
+    early = events.where(F.unix_micros("event_time") <= cut)
+    late = events.where(F.unix_micros("event_time") > cut)
+    whole = E.object_state(E.generation_summaries(events)).collect()
+    forward = E.merge_summaries(E.generation_summaries(early), E.generation_summaries(late))
+    backward = E.merge_summaries(E.generation_summaries(late), E.generation_summaries(early))
+    assert normalize(E.object_state(forward).collect()) == normalize(whole)
+    assert normalize(E.object_state(backward).collect()) == normalize(whole)
