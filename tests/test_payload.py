@@ -39,3 +39,34 @@ def test_decoding_and_quarantine(spark):
     assert second.name == "café [1].txt"
     assert (second.generation, second.size, second.time_created, second.updated) == (None, None, None, None)
     assert all(r.bucket is None for r in rows[2:7])
+
+
+def test_minimal_payload_and_its_uri(spark):
+    from wordlake.operators.events import decode, with_uri
+
+    # A made-up notification carrying only the two keys a trigger needs.
+    df = spark.createDataFrame(
+        [("1", "object.finalize", None, None, '{"bucket":"input","name":"rose.txt"}')],
+        "event_id string, event_type string, event_time timestamp, delivered_at timestamp, data string",
+    )
+    row = with_uri(decode(df)).first()
+    assert (row.bucket, row.name, row.uri) == ("input", "rose.txt", "gs://input/rose.txt")
+    assert (row.generation, row.metageneration, row.size, row.time_created, row.updated) == (None,) * 5
+
+
+def test_audit_of_a_sparse_event(spark):
+    import datetime as dt
+
+    from wordlake.operators.events import notification_audit
+
+    # A made-up delivery that sets only the object name and the event type.
+    at = dt.datetime(2026, 11, 1, 12, 0, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [("e1", "google.storage.object.finalize", None, at, '{"name":"foo.txt"}')],
+        "event_id string, event_type string, event_time timestamp, delivered_at timestamp, data string",
+    )
+    messages = [r.message for r in notification_audit(df).orderBy("pos").collect()]
+    assert len(messages) == 7
+    assert messages[3] == "File: foo.txt"
+    assert messages[2] == "Bucket: null"
+    assert messages[1] == "Event Type: google.storage.object.finalize"

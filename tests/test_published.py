@@ -40,3 +40,10 @@ def test_command_line_jobs(spark, sf0001, tmp_path):
         main(["wordcount", "--tables", sf0001, "gs://lake-inbound-4q7x/incoming/current.txt"])
     with pytest.raises(SystemExit):
         main(["wordcount-raw", "--tables", sf0001, "lake-archive-4q7x"])
+
+
+def test_no_matching_result_part_gives_zero_rows(spark, sf0001):
+    from wordlake.plans.store import locate_result_part
+
+    assert locate_result_part(spark, sf0001, prefix="no-such-prefix/").count() == 0
+    assert locate_result_part(spark, sf0001, bucket="no-such-bucket").count() == 0
