@@ -301,3 +301,17 @@ def test_state_summaries_merge_in_any_order(spark, odd):
     backward = E.merge_summaries(E.generation_summaries(late), E.generation_summaries(early))
     assert normalize(E.object_state(forward).collect()) == normalize(whole)
     assert normalize(E.object_state(backward).collect()) == normalize(whole)
+
+
+def test_arrival_batches_are_bounded_by_files(spark, tmp_path):
+    import os
+
+    tables, root = str(tmp_path / "t"), str(tmp_path / "run")
+    for part, rows in enumerate([FIRST, SECOND, [version("4.txt", 50, "d\\ne", 5)]]):
+        stage(spark, tables, part, rows)
+    lines = arrivals.object_arrival_stream(spark, tables, root=root, max_files_per_trigger=1).collect()
+    assert sorted(n for n in os.listdir(f"{root}/checkpoint/commits") if not n.startswith(".")) == ["0", "1", "2"]
+    assert sorted((r.file.rsplit("/", 1)[-1], r.generation, r.line_no, r.line) for r in lines) == [
+        ("1.txt", 10, 1, "a a"), ("1.txt", 30, 1, "c"), ("2.txt", 20, 1, "b"),
+        ("3.txt", 5, 1, "old Old"), ("4.txt", 50, 1, "d"), ("4.txt", 50, 2, "e"),
+    ]

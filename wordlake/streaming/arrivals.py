@@ -58,12 +58,16 @@ def arrival_lines(stream: DataFrame, bucket: str, scheme: str = "gs") -> DataFra
 
 def object_arrival_stream(
     spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Arrivals of a bucket as a stream of tagged text lines, appended exactly once."""
+    """Arrivals of a bucket as a stream of tagged text lines, appended exactly once.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files of
+    the objects table.
+    """
     root = root or stream_root(spark, "object_arrival_stream")
-    query = start_parquet_append(
-        arrival_lines(arrivals(spark, tables, bucket), bucket), f"{root}/lines", f"{root}/checkpoint"
-    )
+    stream = arrivals(spark, tables, bucket, max_files_per_trigger)
+    query = start_parquet_append(arrival_lines(stream, bucket), f"{root}/lines", f"{root}/checkpoint")
     run_to_end(query)
     return spark.read.parquet(f"{root}/lines")
 
