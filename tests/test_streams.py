@@ -307,7 +307,7 @@ def test_arrival_batches_are_bounded_by_files(spark, tmp_path):
     import os
 
     tables, root = str(tmp_path / "t"), str(tmp_path / "run")
-    for part, rows in enumerate([FIRST, SECOND, [version("4.txt", 50, "d\\ne", 5)]]):
+    for part, rows in enumerate([FIRST, SECOND, [version("4.txt", 50, "d\ne", 5)]]):
         stage(spark, tables, part, rows)
     lines = arrivals.object_arrival_stream(spark, tables, root=root, max_files_per_trigger=1).collect()
     assert sorted(n for n in os.listdir(f"{root}/checkpoint/commits") if not n.startswith(".")) == ["0", "1", "2"]
