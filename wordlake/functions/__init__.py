@@ -1,0 +1 @@
+"""Column expressions: text normalization and tokenizing, object decoding, JSON payloads, UTC times."""

@@ -1,0 +1 @@
+"""Batch jobs: each takes a Spark session and a tables folder and returns a DataFrame."""

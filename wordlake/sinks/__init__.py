@@ -1,0 +1 @@
+"""Writers: one-part CSV, sorted tab-separated text, and versioned Parquet snapshots."""

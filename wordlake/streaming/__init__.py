@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving objects, notifications and uploads."""
