@@ -99,6 +99,25 @@ class BatchLog:
             df = df.where(F.col(EPOCH) < before)
         return df
 
+    def read_partitions(
+        self, spark: SparkSession, values: list, before: int | None = None
+    ) -> DataFrame:
+        """Rows whose first partition column has one of ``values``.
+
+        Only those partition folders are listed, so the cost follows the
+        values asked for, not the whole history of the log.
+        """
+        full = self._full_schema()
+        column = self.partition_by[0]
+        paths = [f"{self.root}/{column}={v}" for v in values]
+        paths = [p for p in paths if exists(spark, p)]
+        if not paths:
+            return spark.createDataFrame([], full)
+        df = spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+        if before is not None:
+            df = df.where(F.col(EPOCH) < before)
+        return df
+
     def compact(self, spark: SparkSession, keep: Callable[[DataFrame], DataFrame], upto: int) -> None:
         """Write ``keep(rows up to batch upto)`` as a snapshot covering those batches.
 

@@ -60,8 +60,8 @@ class AuditAppender:
 
     Each delivery is formatted on its own. A delivery already audited in an
     earlier batch (a row stored twice) is skipped by an anti join against
-    the audit log; the log is partitioned by delivery day, so only the days
-    present in the batch are read.
+    the audit log; the log is partitioned by delivery day, so only the
+    folders of the days present in the batch are listed and read.
     """
 
     def __init__(self, root: str):
@@ -73,8 +73,7 @@ class AuditAppender:
         deliveries = E.distinct_deliveries(batch).withColumn("day", utc_day(F.col("delivered_at")))
         days = [r.day for r in deliveries.select("day").distinct().collect()]
         earlier = (
-            self.log.read(spark, before=epoch)
-            .where(F.col("day").isin(days))
+            self.log.read_partitions(spark, [d.isoformat() for d in days if d is not None], before=epoch)
             .select("event_id", "delivered_at")
             .distinct()
         )
