@@ -84,17 +84,25 @@ class BatchLog:
         """Logged rows with their ``epoch``; only batches before ``before`` if given.
 
         The newest usable compaction snapshot stands in for the batches it
-        covers, so reading costs the size of the state plus recent batches.
+        covers, and only the batch folders after it are listed, so reading
+        costs the size of the state plus the recent batches.
         """
         full = self._full_schema()
-        usable = [c for c in self.snapshots(spark) if before is None or c < before - 1]
         if not exists(spark, self.root):
             return spark.createDataFrame([], full)
-        df = spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        if usable:
-            df = df.where(F.col(EPOCH) > usable[-1]).unionByName(
-                spark.read.schema(full).parquet(self.snapshot_path(usable[-1]))
-            )
+        usable = [c for c in self.snapshots(spark) if before is None or c < before - 1]
+        if usable and not self.partition_by:
+            recent = [
+                self.folder(n) for n in committed_children(spark, self.root, f"{EPOCH}=")
+                if n > usable[-1] and (before is None or n < before)
+            ]
+            df = spark.read.schema(full).parquet(self.snapshot_path(usable[-1]))
+            if recent:
+                df = df.unionByName(
+                    spark.read.schema(full).option("basePath", self.root).parquet(*recent)
+                )
+        else:
+            df = spark.read.schema(full).option("basePath", self.root).parquet(self.root)
         if before is not None:
             df = df.where(F.col(EPOCH) < before)
         return df
