@@ -45,22 +45,31 @@ def table_schema(spark: SparkSession, tables: str, name: str):
     return read_table(spark, tables, name).schema
 
 
+# Default bound on the new files one micro-batch takes from a watched table.
+MAX_FILES_PER_TRIGGER = 16
+
+
 def stream_table(
     spark: SparkSession,
     tables: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a table as a stream of newly arriving Parquet files.
 
     A directory dataset is watched directly. A single-file dataset is
     watched through its folder with a file-name filter, because the file
-    source only watches directories.
+    source only watches directories. Each micro-batch takes at most
+    ``max_files_per_trigger`` files (and about ``max_bytes_per_trigger``
+    bytes when given).
     """
     schema = table_schema(spark, tables, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(tables, name)
     if _is_directory(spark, path):
         return reader.parquet(path)

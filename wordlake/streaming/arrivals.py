@@ -15,7 +15,7 @@ from wordlake.operators.counts import RAW, word_counts
 from wordlake.sinks.files import CSV_EXACT, write_csv_single
 from wordlake.sinks.tables import exists
 from wordlake.sources.objects import lines, object_uri, with_text
-from wordlake.sources.tables import stream_table
+from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, stream_table
 from wordlake.streaming.common import (
     EPOCH,
     BatchLog,
@@ -28,7 +28,6 @@ from wordlake.streaming.common import (
 
 INBOUND_BUCKET = "lake-inbound-4q7x"
 ARCHIVE_BUCKET = "lake-archive-4q7x"
-MAX_FILES_PER_TRIGGER = 16
 COMPACT_EVERY = 50
 
 COUNTS_SCHEMA = T.StructType(

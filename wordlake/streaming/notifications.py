@@ -15,7 +15,7 @@ from wordlake.functions.times import utc_day
 from wordlake.operators import events as E
 from wordlake.operators.joins import broadcast_if_small
 from wordlake.plans.notifications import TRIGGER_DISPATCH_SQL
-from wordlake.sources.tables import read_table, stream_table
+from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, read_table, stream_table
 from wordlake.streaming.arrivals import (
     LatestCountPublisher,
     PerObjectCounter,
@@ -34,7 +34,6 @@ from wordlake.streaming.common import (
 
 INBOUND_BUCKET = "lake-inbound-4q7x"
 ARCHIVE_BUCKET = "lake-archive-4q7x"
-MAX_FILES_PER_TRIGGER = 16
 
 
 def notification_stream(

@@ -106,7 +106,7 @@ def upload_if_absent_stream(
     """Accept or reject store-only-if-absent uploads as they arrive; returns every decision."""
     root = root or stream_root(spark, "upload_if_absent_stream")
     stored = read_table(spark, tables, "objects")
-    decided = decided_requests(stream_table(spark, tables, "uploads", 16), stored)
+    decided = decided_requests(stream_table(spark, tables, "uploads"), stored)
     writer = DecisionWriter(root)
     run_to_end(start_batches(decided, writer, f"{root}/checkpoint"))
     return writer.statuses.read(spark).select(*STATUS_SCHEMA.fieldNames())
