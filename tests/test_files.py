@@ -63,3 +63,10 @@ def test_tsv_sink_refuses_an_existing_folder(spark, tmp_path):
         write_tsv_sorted(counts, out)
     text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
     assert text == "Z\t3\na\t2\nb\t1\n"
+
+
+def test_listing_keeps_names_as_they_are(spark, tmp_path):
+    (tmp_path / "out dir").mkdir()
+    (tmp_path / "out dir" / "a b[1],c.txt").write_text("xy")
+    got = [(r.name, r.length) for r in list_files(spark, str(tmp_path), "out dir/").collect()]
+    assert got == [("out dir/a b[1],c.txt", 2)]

@@ -30,7 +30,11 @@ def read_text_file(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, uri: str, recursive: bool = False) -> DataFrame:
-    """Lines of every visible file of a folder: ``file, value``."""
+    """Lines of every visible file of a folder: ``file, value``.
+
+    ``file`` is the file's URI as Spark reports it, with special characters
+    percent-encoded (a space is ``%20``).
+    """
     df = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(uri)
     return df.select(
         F.col("_metadata.file_path").alias("file"), F.make_valid_utf8("value").alias("value")
