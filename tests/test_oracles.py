@@ -54,6 +54,7 @@ CASES = {
     ),
     "upload_overwrite": (uploads.upload_overwrite, uploads.UPLOAD_OVERWRITE_SQL),
     "upload_if_absent": (uploads.upload_if_absent, uploads.UPLOAD_IF_ABSENT_SQL),
+    "uploads_per_client_folder": (uploads.uploads_per_client_folder, uploads.UPLOADS_PER_CLIENT_FOLDER_SQL),
     "storage_event_audit": (
         notification_streams.storage_event_audit, notifications.EVENT_AUDIT_MESSAGES_SQL,
     ),

@@ -92,3 +92,41 @@ SELECT r.upload_id, r.bucket, r.name, r.requested_at,
             THEN 'accepted' ELSE 'rejected' END AS status
 FROM req r LEFT JOIN first f ON f.upload_id = r.upload_id
 """
+
+
+def client_folder(path):
+    """Folder part of a client file path, POSIX (``/``) or Windows (``\\``); '' for a bare name."""
+    cut = F.greatest(F.instr(F.reverse(path), "/"), F.instr(F.reverse(path), "\\"))
+    return F.when(path.isNull(), F.lit(None).cast("string")).when(cut == 0, F.lit("")).otherwise(
+        F.substring(path, F.lit(1), F.length(path) - cut)
+    )
+
+
+def uploads_per_client_folder(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, distinct names and bytes per uploading client folder and precondition.
+
+    The folder is the part of ``source_path`` before its last ``/`` or
+    ``\\``; a bare file name has the empty folder and an unknown path a
+    null one. Rows logged twice count once. It shows which clients replace
+    objects and which only insert them.
+    """
+    requests = read_table(spark, tables, "uploads").select(
+        "upload_id", "bucket", "name", "source_path", "precondition", "size"
+    ).dropDuplicates(["upload_id"])
+    return requests.groupBy(client_folder(F.col("source_path")).alias("folder"), "precondition").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("bucket", "name").alias("names"),
+        F.sum("size").cast("bigint").alias("bytes"),
+    )
+
+
+UPLOADS_PER_CLIENT_FOLDER_SQL = r"""
+WITH req AS (SELECT DISTINCT upload_id, bucket, name, source_path, precondition, size FROM uploads),
+f AS (
+  SELECT *, greatest(strpos(reverse(source_path), '/'), strpos(reverse(source_path), '\')) AS cut FROM req)
+SELECT CASE WHEN source_path IS NULL THEN NULL WHEN cut = 0 THEN ''
+            ELSE substr(source_path, 1, length(source_path) - cut) END AS folder,
+       precondition, count(*) AS requests, count(DISTINCT (bucket, name)) AS names,
+       CAST(sum(size) AS BIGINT) AS bytes
+FROM f GROUP BY 1, 2
+"""
