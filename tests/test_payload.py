@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wordlake.functions.payload import decode_payload, parse_object
@@ -70,3 +72,68 @@ def test_audit_of_a_sparse_event(spark):
     assert messages[3] == "File: foo.txt"
     assert messages[2] == "Bucket: null"
     assert messages[1] == "Event Type: google.storage.object.finalize"
+
+
+_TIMES = [
+    "2026-10-01T07:22:05Z", "2026-10-01T07:22:05.5Z", "2026-10-01T07:22:05.123456+00:00",
+    "2026-10-01 07:22:05Z", "2026-10-01T07:22:05", "2026-13-01T00:00:00Z", "2026-10-01T07:22:05.1234567Z",
+    "2026-10-01T07:22:05+01:00", "yesterday",
+]
+_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=8),
+    st.from_regex(r"-?[0-9]{1,20}", fullmatch=True), st.sampled_from(_TIMES),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+_KEYS = ["bucket", "name", "generation", "metageneration", "contentType", "size", "timeCreated", "updated"]
+
+
+def _expected(obj: dict) -> tuple:
+    import re
+    from datetime import datetime, timezone
+
+    def string(v):
+        return v if isinstance(v, str) else None
+
+    def integer(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, int):
+            return v if -(2**63) <= v < 2**63 else None
+        if isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v) and -(2**63) <= int(v) < 2**63:
+            return int(v)
+        return None
+
+    def time(v):
+        if not isinstance(v, str):
+            return None
+        pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)"
+        if not re.fullmatch(pattern, v):
+            return None
+        try:
+            return datetime.fromisoformat(v.replace("Z", "+00:00")).astimezone(timezone.utc)
+        except ValueError:
+            return None
+
+    g = obj.get
+    return (
+        string(g("bucket")), string(g("name")), integer(g("generation")), integer(g("metageneration")),
+        string(g("contentType")), integer(g("size")), time(g("timeCreated")), time(g("updated")),
+    )
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(_KEYS), _VALUES), min_size=1, max_size=12),
+       st.booleans())
+def test_decoding_follows_the_json_types(spark, objects, ascii_only):
+    import datetime as dt
+    import json
+
+    rows = [(n, json.dumps(o, ensure_ascii=ascii_only)) for n, o in enumerate(objects)]
+    df = spark.createDataFrame(rows, "n int, data string")
+    got = decode_payload(df, ["n"]).orderBy("n").collect()
+    for obj, row in zip(objects, got):
+        want = _expected(obj)
+        have = tuple(row)[1:]
+        have = tuple(v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in have)
+        assert have == want, (obj, have, want)

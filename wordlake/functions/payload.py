@@ -105,9 +105,11 @@ def _typed(value: Column, kind: Column, text: Column, how: str) -> Column:
     if how == "string":
         return F.when(kind == "STRING", text)
     if how == "integer":
+        # JSON integers parse to the integer types; a number written with a
+        # fraction or an exponent (even 5.0) parses to a decimal or double and
+        # is not an integer here, nor is one beyond the BIGINT range.
         return (
             F.when(kind.isin(*INTEGER_TYPES), F.variant_get(value, "$", "bigint"))
-            .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)\z"), F.try_variant_get(value, "$", "bigint"))
             .when((kind == "STRING") & text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
         )
     if how == "time":
