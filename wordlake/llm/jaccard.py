@@ -8,7 +8,8 @@ reach the threshold are computed, in blocks of pairs:
 * The n-grams of each set are put in one order for all documents, frequent ones
   last. Sets that are similar enough share an n-gram among the first few, so
   only these n-grams are exchanged between tasks. How far down the first shared
-  n-gram stands bounds the overlap, and pairs below the bound are dropped.
+  n-gram stands, and how many of the first ones are shared, bound the overlap;
+  pairs below the bounds are dropped.
 * Per n-gram, every set is first compared with one of them. Sets that this puts
   in one component need no comparison with each other, so a large group of near
   copies costs as many comparisons as it has members.
@@ -70,34 +71,7 @@ def ngram_sets(whole: list[str], n: int, hashes: dict[bytes, int] | None = None)
     return out
 
 
-def incidence(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, node, shingles``: a row of the incidence matrix per document.
-
-    ``node`` is a 64-bit hash of the set, null for an empty one. ``shingles``
-    holds the set as little-endian 64-bit integers, once per node and task and
-    null on further copies, so that copies add nothing to later exchanges.
-    """
-
-    def start():
-        hashes, written = _Hashes(), set()
-
-        def step(rows):
-            if len(hashes) > _REMEMBERED:
-                hashes.clear()
-            sets = ngram_sets(texts(rows, "text"), n, hashes)
-            nodes = [int(_mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
-            held = []
-            for node, s in zip(nodes, sets):
-                held.append(None if node is None or node in written else s.astype("<u8").tobytes())
-                written.add(node)
-            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(held, pa.binary())]
-
-        return step
-
-    return add_columns(docs, "n_shingles long, node long, shingles binary", start, ["doc_id"])
-
-
-def frequent_ngrams(rows: DataFrame) -> np.ndarray:
+def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """Frequent n-grams by falling frequency, at most ``FREQUENT``.
 
     Counts all documents, but leaves out n-grams that are rare within every
@@ -105,60 +79,62 @@ def frequent_ngrams(rows: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 8 * SLICE_ROWS):
-                held = b"".join(batch.column(0).slice(at, 8 * SLICE_ROWS).to_pylist())
-                found, n = np.unique(np.frombuffer(held, "<i8"), return_counts=True)
-                often = n >= 4
-                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often])], ["shingle", "n"])
+            for at in range(0, batch.num_rows, 16 * SLICE_ROWS):
+                hashes.clear()
+                sets = ngram_sets(texts(batch.slice(at, 16 * SLICE_ROWS), "text"), n, hashes)
+                found, times = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
+                often = times >= 4
+                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["shingle", "n"])
 
-    counts = rows.select("shingles").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
     return np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
 
 
-def prefixes(rows: DataFrame, percent: int) -> DataFrame:
-    """``shingle, doc_id, node, size, place``: the first n-grams of each set in the common order.
+def incidence(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, node, first``: what other documents' sets are compared by.
 
-    Of a set of ``s``, similar sets share at least ``percent`` of ``s``, hence
-    one of the first ``s - needed + 1``.
+    ``node`` is a 64-bit hash of the set, null for an empty one. ``first`` holds
+    the first n-grams of the set in the common order: of a set of ``s``, similar
+    sets share at least ``percent`` of ``s``, hence one of the first
+    ``s - needed + 1``. A task gives them once per node and null on further
+    copies, so that copies add nothing to later exchanges.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(frequent_ngrams(rows))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, n))
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         by_value = np.argsort(shared.value)
         frequent = shared.value[by_value]
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                sets = [np.frombuffer(s, "<u8") for s in part.column("shingles").to_pylist()]
-                firsts = []
-                for s in sets:
-                    keep = len(s) - -(-percent * len(s) // 100) + 1
-                    if len(frequent):
-                        near = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                        late = np.where(frequent[near] == s, len(frequent) - by_value[near], 0)
-                        s = s[np.argsort(late, kind="stable")]
-                    firsts.append(s[:keep])
-                counts = [len(f) for f in firsts]
-                whole = lambda values: pa.array(np.repeat(np.array(values, np.int64), counts))
-                ids = np.repeat(np.arange(len(sets)), counts)
-                place = np.concatenate([np.arange(c) for c in counts])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(firsts).view(np.int64)),
-                        part.column("doc_id").take(pa.array(ids)),
-                        whole(part.column("node")),
-                        whole([len(s) for s in sets]),
-                        pa.array(place),
-                    ],
-                    ["shingle", "doc_id", "node", "size", "place"],
-                )
-
-    kind = dict(rows.dtypes)["doc_id"]
-    return rows.select("doc_id", "node", "shingles").mapInArrow(
-        emit, f"shingle long, doc_id {kind}, node long, size long, place long"
-    )
+        hashes, written = _Hashes(), set()
+
+        def first(s: np.ndarray) -> np.ndarray:
+            keep = len(s) - -(-percent * len(s) // 100) + 1
+            if len(frequent):
+                near = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+                late = np.where(frequent[near] == s, len(frequent) - by_value[near], 0)
+                s = s[np.argsort(late, kind="stable")]
+            return s[:keep].view(np.int64)
+
+        def step(rows):
+            if len(hashes) > _REMEMBERED:
+                hashes.clear()
+            sets = ngram_sets(texts(rows, "text"), n, hashes)
+            nodes = [int(_mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
+            firsts = []
+            for node, s in zip(nodes, sets):
+                firsts.append(None if node is None or node in written else first(s))
+                written.add(node)
+            return [
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(nodes, pa.int64()),
+                pa.array(firsts, pa.list_(pa.int64())),
+            ]
+
+        return step
+
+    return add_columns(docs, "n_shingles long, node long, first array<bigint>", start, ["doc_id"])
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -167,18 +143,46 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * room >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def plausible(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """Those of the node pairs ``a, b`` whose first n-grams leave room for a link.
+
+    Of the two sets, take the one whose first n-grams end earlier in the common
+    order. The other has all n-grams they share so far among its own first ones,
+    so the overlap is at most their count and what the set has left.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    rows = (
+        matrix.where("first is not null")
+        .join(broadcast_if_small(wanted), "node", "left_semi")
+        .groupBy("node")
+        .agg(F.first("n_shingles").alias("size"), F.first("first").alias("first"))
+    )
+    side = lambda name: rows.select(F.col("node").alias(name), F.struct("size", "first").alias(f"of_{name}"))
+    left = lambda name: F.col(f"of_{name}.size") - F.size(f"of_{name}.first")
+    bound = F.size(F.array_intersect("of_a.first", "of_b.first")) + F.greatest(left("a"), left("b"))
+    enough = (100 + percent) * bound >= percent * (F.col("of_a.size") + F.col("of_b.size"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(enough).select("a", "b")
+
+
+def linked(pairs: DataFrame, matrix: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the node pairs ``a, b`` whose sets reach the threshold.
 
     Each batch is one block of the product: the n-grams of its pairs become
-    columns, and equal entries of both sides are counted per pair.
+    columns, and equal entries of both sides are counted per pair. Sets are made
+    from the texts of the documents that pairs need, one for each node.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = (
-        rows.join(broadcast_if_small(wanted), "node", "left_semi")
+    chosen = (
+        matrix.where("first is not null")
+        .join(broadcast_if_small(wanted), "node", "left_semi")
         .groupBy("node")
-        .agg(F.first("shingles").alias("shingles"))
+        .agg(F.min("doc_id").alias("doc_id"))
     )
+
+    def start():
+        return lambda rows: [pa.array([s.astype("<u8").tobytes() for s in ngram_sets(texts(rows, "text"), n)], pa.binary())]
+
+    sets = add_columns(docs.join(broadcast_if_small(chosen), "doc_id"), "shingles binary", start, ["node"])
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
 
@@ -210,7 +214,7 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
     Two documents are linked if their sets' intersection is at least
     ``percent`` of the union. ``component_id`` is the least ``doc_id`` of all
     documents that links lead to. Null and empty texts have no n-grams and stay
-    alone. Rows that share a ``doc_id`` are judged each by their own text.
+    alone. Ids should be unique: rows that share one are compared by either text.
     Tables between the steps are kept below the new folder ``work``.
     """
     spark = docs.sparkSession
@@ -219,29 +223,29 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    matrix = kept(incidence(docs, n), "incidence")
-    rows = matrix.where("shingles is not null")
+    matrix = kept(incidence(docs, n, percent), "incidence")
     same = Window.partitionBy("shingle")
-    row = F.struct("doc_id", "node", "size", "place")
+    rows = matrix.select("doc_id", "node", F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "shingle"))
     shared = (
-        prefixes(rows, percent)
-        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "first": F.min(row).over(same)})
+        rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
+        .withColumn("pivot", F.min(F.struct("doc_id", "node", "size", "place")).over(same))
         .where("low <> high")
-        .select("shingle", row.alias("row"), "first")
+        .select("shingle", F.struct("node", "size", "place").alias("row"), F.struct("pivot.node", "pivot.size", "pivot.place").alias("pivot"))
+        .where("row.node <> pivot.node")
     )
     shared = kept(shared, "shared")
-    pair = F.least("row.node", "first.node").alias("a"), F.greatest("row.node", "first.node").alias("b")
-    stars = shared.where("row.node <> first.node").where(_possible("row", "first", percent)).select(*pair).distinct()
-    links = kept(linked(kept(stars, "stars"), rows, percent), "links")
+    ordered = lambda a, b: (F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b"))
+    stars = kept(shared.where(_possible("row", "pivot", percent)).select(*ordered("row", "pivot")).distinct(), "stars")
+    near = kept(plausible(stars, matrix, percent), "near_stars")
+    links = kept(linked(near, matrix, docs, n, percent), "links")
     groups = connected_components(links, f"{work}/groups")
 
     # What remains: sets that share an n-gram but are in different components.
-    root = F.coalesce("root", "row.node")
     apart = (
-        shared.join(groups, F.col("row.node") == F.col("node"), "left")
-        .select("shingle", "row", "first", root.alias("root"))
+        shared.join(broadcast_if_small(groups), F.col("row.node") == F.col("node"), "left")
+        .select("shingle", "row", F.coalesce("root", "row.node").alias("root"))
         .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
-        .where("low <> high and row.node <> first.node")
+        .where("low <> high")
         .select("shingle", "row", "root")
     )
     apart = kept(apart, "apart")
@@ -250,10 +254,11 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
         apart.join(others, "shingle")
         .where("row.node < other.node and root <> other_root")
         .where(_possible("row", "other", percent))
-        .select(F.col("row.node").alias("a"), F.col("other.node").alias("b"))
+        .select(*ordered("row", "other"))
         .distinct()
     )
-    more = kept(linked(kept(rest, "rest"), rows, percent), "more_links")
+    near = kept(plausible(kept(rest, "rest"), matrix, percent), "near_rest")
+    more = kept(linked(near, matrix, docs, n, percent), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), f"{work}/all_groups")
 
