@@ -33,7 +33,7 @@ from wordlake.sources.tables import read_table, spread
 
 # The most frequent n-grams that the order puts last. The bound only affects
 # speed: any order gives the same links.
-FREQUENT = 65_536
+FREQUENT = 262_144
 
 # Words whose hashes a task remembers.
 _REMEMBERED = 500_000
@@ -74,8 +74,8 @@ def ngram_sets(whole: list[str], n: int, hashes: dict[bytes, int] | None = None)
 def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """Frequent n-grams by falling frequency, at most ``FREQUENT``.
 
-    Counts all documents, but leaves out n-grams that are rare within every
-    batch of rows.
+    Counts all documents, but leaves out n-grams that repeat within no
+    slice of rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
                 hashes.clear()
                 sets = ngram_sets(texts(batch.slice(at, 16 * SLICE_ROWS), "text"), n, hashes)
                 found, times = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
-                often = times >= 4
+                often = times >= 2
                 yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
