@@ -63,7 +63,7 @@ class BytePairs:
         self.special: dict[str, int] = {}
         for token in spec["added_tokens"]:
             text = token["content"]
-            if token["lstrip"] or token["rstrip"] or token["single_word"] or " " in text:
+            if token["lstrip"] or token["rstrip"] or token["single_word"] or set(text) & set(" \n"):
                 raise ValueError(f"unsupported rule of the added token {text!r}")
             self.special[text] = token["id"]
             self.tokens[token["id"]] = text.encode()
@@ -71,12 +71,6 @@ class BytePairs:
         self._special = longest_first and regex.compile(
             "(" + "|".join(map(regex.escape, longest_first)) + ")"
         )
-        self._words: dict[str, list[int]] = {}
-
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        if len(self._words) > 300_000:
-            self._words.clear()
-        return [self.encode(c) for c in chunks]
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
@@ -86,12 +80,7 @@ class BytePairs:
                 ids.append(self.special[part])
                 continue
             for word in WORDS.findall(part):
-                known = self._words.get(word)
-                if known is None:
-                    known = self.merge([self.byte_ids[b] for b in word.encode()])
-                    if len(word) < 64:
-                        self._words[word] = known
-                ids += known
+                ids += self.merge([self.byte_ids[b] for b in word.encode()])
         return ids
 
     def merge(self, symbols: list[int]) -> list[int]:
@@ -157,7 +146,7 @@ def _load(content: str) -> tuple[BytePairs, ChunkEncoder]:
     key = hashlib.sha256(content.encode()).hexdigest()
     if key not in _LOADED:
         pairs = BytePairs(content)
-        _LOADED[key] = pairs, ChunkEncoder(pairs.encode_chunks)
+        _LOADED[key] = pairs, ChunkEncoder(lambda chunks: [pairs.encode(c) for c in chunks])
     return _LOADED[key]
 
 

@@ -15,8 +15,11 @@ import numpy as np
 # A space that belongs to a longer run of whitespace or ends the text.
 _RUN = re.compile(r" (?:\s|\Z)")
 
-# Characters of chunks a task remembers before it starts afresh.
-REMEMBERED_CHARS = 4_000_000
+# Characters of chunks a worker remembers before it starts afresh, some 250 MB.
+REMEMBERED_CHARS = 8_000_000
+
+# Marks that end many words and always are a token apart from the letters before.
+_MARKS = ".,;:!?*#$%&"
 
 
 def chunk_keys(text: str) -> list[str]:
@@ -42,6 +45,18 @@ def chunk_text(key: str) -> str:
     return key[1:] if key[0] == " " else " " + key
 
 
+def _pieces(key: str) -> list[str]:
+    """Keys of parts that can be encoded alone too, since a word occurs with many marks."""
+    first = key[0] == " "
+    bare = key.rstrip(_MARKS)
+    if len(bare) < len(key) and (bare[1:] if first else bare).isalpha():
+        return [bare, " " + key[len(bare) :]]
+    before, line, after = key.partition("\n")
+    if line and after and not after[0].isspace() and not before[-1:].isspace() and len(before) > first:
+        return [*_pieces(before), " \n", *_pieces(" " + after)]
+    return [key]
+
+
 class ChunkEncoder:
     """Encodes texts with ``encode``, which gives the token ids of some chunks."""
 
@@ -57,9 +72,14 @@ class ChunkEncoder:
             self._known.clear()
             self._chars = 0
         known = self._known
-        new = list(set().union(*keys).difference(known))
-        if new:
-            for key, ids in zip(new, self._encode([chunk_text(k) for k in new])):
+        new = {k: _pieces(k) for k in set().union(*keys).difference(known) if k}
+        words = list(set().union(*new.values()).difference(known))
+        if words:
+            for key, ids in zip(words, self._encode([chunk_text(k) for k in words])):
                 known[key] = np.array(ids, "<i4").tobytes()
                 self._chars += len(key)
+        for key, pieces in new.items():
+            if len(pieces) > 1:
+                known[key] = b"".join(map(known.__getitem__, pieces))
+                self._chars += len(key)
         return [b"".join(map(known.__getitem__, k)) for k in keys]
