@@ -176,7 +176,7 @@ def test_approximate_jobs_within_bounds(spark, case):
     cur = _newest(o)
     exact = {b: len({w for t in g.text for w in P.normalized_tokens(t)}) for b, g in cur.groupby("bucket")}
     got = {r.bucket: r.distinct_words for r in words.approx_distinct_words_per_bucket(spark, tables).collect()}
-    assert {b for b, n in exact.items() if n} == set(got)
+    assert set(exact) == set(got)
     assert all(abs(got[b] - exact[b]) <= 0.05 * exact[b] for b in got)
 
 

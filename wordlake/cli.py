@@ -5,6 +5,9 @@ counts the normalized words of one stored object into one CSV file.
 
 ``python -m wordlake.cli wordcount-raw --tables DIR <bucket> <output folder>``
 writes the raw word count of a whole bucket as sorted tab-separated text.
+
+``python -m wordlake.cli wordcount-text <file or folder> <output folder>`` and
+``wordcount-text-raw`` do the same for text files.
 """
 
 from __future__ import annotations
@@ -14,17 +17,29 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wordlake.plans.published import count_bucket_to_tsv, count_object_to_csv
+from wordlake.plans.published import (
+    count_bucket_to_tsv,
+    count_object_to_csv,
+    count_text_to_csv,
+    count_text_to_tsv,
+)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wordlake")
-    parser.add_argument("job", choices=["wordcount", "wordcount-raw"])
-    parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
+    parser.add_argument("job", choices=["wordcount", "wordcount-raw", "wordcount-text", "wordcount-text-raw"])
+    parser.add_argument("--tables", help="folder holding the Parquet tables; jobs on text files need none")
     parser.add_argument("args", nargs="*")
     ns = parser.parse_intermixed_args(argv)
+    on_text = {"wordcount-text": count_text_to_csv, "wordcount-text-raw": count_text_to_tsv}
+    if ns.job in on_text and len(ns.args) != 2:
+        parser.error(f"{ns.job} takes exactly two arguments: <file or folder> <output folder>")
+    if ns.job not in on_text and not ns.tables:
+        parser.error(f"{ns.job} needs --tables")
     spark = SparkSession.builder.appName(f"wordlake-{ns.job}").getOrCreate()
-    if ns.job == "wordcount":
+    if ns.job in on_text:
+        on_text[ns.job](spark, *ns.args)
+    elif ns.job == "wordcount":
         count_object_to_csv(spark, ns.tables, ns.args)
     else:
         if len(ns.args) != 2:

@@ -30,13 +30,14 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(data: Column) -> Column:
     """VARIANT of the payload when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` ignores text after the first value, so the payload
-    is also wrapped in brackets: a single value makes an array of length 1.
+    ``try_parse_json`` ignores text after the first value. So the payload is
+    parsed as the first element of an array whose second is the payload's hash,
+    which comes second only if the payload is one whole value.
     """
-    variant = F.try_parse_json(data)
-    single_value = F.json_array_length(F.concat(F.lit("["), data, F.lit("]"))) == 1
-    is_object = F.schema_of_variant(variant).startswith("OBJECT<")
-    return F.when(single_value & is_object, variant)
+    pair = F.try_parse_json(F.concat(F.lit("["), data, F.lit(","), F.xxhash64(data).cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(data)
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT<"), value)
 
 
 def _field(payload: Column, key: str) -> Column:

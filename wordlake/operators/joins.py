@@ -24,13 +24,13 @@ def broadcast_if_small(
 ) -> DataFrame:
     """Mark ``df`` for broadcast after measuring it; otherwise leave it to a shuffle join.
 
-    The measurement reads at most ``max_rows + 1`` rows of ``df`` and sums
-    their approximate size, so callers pass narrow key frames. Beyond
-    either bound the join stays a shuffle join, which adaptive execution
-    may still convert at run time.
+    The measurement is one aggregate, combined within each task. ``df`` is
+    computed once to measure and once to join, so pass a written or
+    checkpointed table where that is costly. Beyond either bound the join stays
+    a shuffle join, which adaptive execution may still convert at run time.
     """
     row_bytes = sum((_size_of(f) for f in df.schema.fields), F.lit(0))
-    measured = df.limit(max_rows + 1).agg(
+    measured = df.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")
     ).first()
     if measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes:

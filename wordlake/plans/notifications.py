@@ -28,18 +28,18 @@ def decode_notifications(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def notification_quarantine(
-    spark: SparkSession, tables: str, quarantine: str | None = None
+    spark: SparkSession, tables: str, quarantine: str | None = None, passed: str | None = None
 ) -> DataFrame:
     """Notifications whose payload cannot drive a job, with the first reason.
 
     The failing rows are written to the quarantine table at ``quarantine``
-    (a fresh folder by default) and returned as read from it; the passing
-    rows, unchanged, are what downstream jobs read (see
-    :func:`wordlake.operators.events.split_quarantine`).
+    and returned as read from it; the others are written unchanged to
+    ``passed`` for the jobs that follow. Both are fresh folders by default.
     """
-    failing, _ = E.split_quarantine(_notifications(spark, tables))
+    failing, passing = E.split_quarantine(_notifications(spark, tables))
     target = quarantine or fresh_dir(spark, "notification-quarantine")
     failing.write.mode("errorifexists").parquet(target)
+    passing.write.mode("errorifexists").parquet(passed or fresh_dir(spark, "notification-passed"))
     return spark.read.parquet(target)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wordlake.operators.counts import RAW, word_counts
 from wordlake.session import fresh_dir
-from wordlake.sinks.files import write_csv_single, write_tsv_sorted
+from wordlake.sinks.files import split_counts, write_csv_single, write_tsv_sorted
+from wordlake.sources.files import read_text_file, read_text_folder, read_text_parts
 from wordlake.sources.objects import lines, newest_versions, visible, with_text
-from wordlake.sources.tables import read_table, spread
+from wordlake.sources.tables import is_directory, read_table, spread
 from wordlake.streaming.arrivals import read_published_csv
 
 INBOUND_BUCKET = "lake-inbound-4q7x"
@@ -47,7 +48,7 @@ def count_object_to_csv(spark: SparkSession, tables: str, args: Sequence[str]) -
     counts read back.
     """
     if len(args) != 2:
-        raise ValueError("Please provide 2 inputs: <input object URI> <output folder>")
+        raise ValueError(f"an object URI and an output folder are needed, got {len(args)} arguments")
     input_uri, output = args
     check_output_outside(input_uri, output)
     bucket, name = parse_object_uri(input_uri)
@@ -58,6 +59,27 @@ def count_object_to_csv(spark: SparkSession, tables: str, args: Sequence[str]) -
     return read_published_csv(spark, output)
 
 
+def count_text_to_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Count the normalized words of a text file, or of all files of a folder, into one CSV file."""
+    check_output_outside(source, output)
+    write_csv_single(word_counts(_text_lines(spark, source), text="value"), output)
+    return read_published_csv(spark, output)
+
+
+def count_text_to_tsv(spark: SparkSession, source: str, output: str, parts: int | None = None) -> DataFrame:
+    """Count the raw words of a text file or folder into sorted ``word<TAB>count`` text.
+
+    Fails if ``output`` exists.
+    """
+    check_output_outside(source, output)
+    write_tsv_sorted(word_counts(_text_lines(spark, source), text="value", mode=RAW), output, parts)
+    return read_tsv_counts(spark, output)
+
+
+def _text_lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_text_folder(spark, source) if is_directory(spark, source) else read_text_file(spark, source)
+
+
 def wordcount_file_csv(
     spark: SparkSession, tables: str,
     input_uri: str = f"{SCHEME}{INBOUND_BUCKET}/incoming/current.txt", output: str | None = None,
@@ -67,11 +89,8 @@ def wordcount_file_csv(
 
 
 def read_tsv_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``word<TAB>count`` lines back; the count follows the last tab."""
-    df = spark.read.text(folder)
-    count_text = F.substring_index("value", "\t", -1)
-    word = F.substring("value", F.lit(1), F.length("value") - F.length(count_text) - 1)
-    return df.select(word.alias("word"), count_text.cast("bigint").alias("count"))
+    """Read published ``word<TAB>count`` lines back, every word exactly as written."""
+    return split_counts(read_text_parts(spark, folder))
 
 
 def count_bucket_to_tsv(

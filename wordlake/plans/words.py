@@ -222,9 +222,10 @@ def approx_distinct_words_per_bucket(spark: SparkSession, tables: str) -> DataFr
 
     Each task builds one mergeable sketch per bucket (2^14 registers, about
     0.8% relative standard error), so the shuffle carries sketches, not words.
+    A bucket whose objects hold no words has 0.
     """
     texts = object_texts(spark, tables, "bucket", newest=True)
-    words = explode_tokens(texts, by=["bucket"])
+    words = texts.select("bucket", F.explode_outer(tokenize_normalized(F.col("text"))).alias("word"))
     return words.groupBy("bucket").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_K)).cast("bigint").alias("distinct_words")
     )

@@ -48,3 +48,10 @@ def write_tsv_sorted(
     )
     lines.write.mode("errorifexists").text(folder)
 
+
+def split_counts(lines: DataFrame, *keep: str) -> DataFrame:
+    """``*keep, word, count`` of ``word<TAB>count`` lines; the count follows the last tab."""
+    count_text = F.substring_index("value", "\t", -1)
+    word = F.substring("value", F.lit(1), F.length("value") - F.length(count_text) - 1)
+    return lines.select(*keep, word.alias("word"), count_text.cast("bigint").alias("count"))
+

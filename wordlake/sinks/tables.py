@@ -1,7 +1,7 @@
 """Versioned Parquet tables: each write is a new snapshot folder beside the last.
 
 A snapshot is ``<root>/v=<n>`` and counts once its ``_SUCCESS`` marker is
-written, so a reader never sees a half-written version and a writer never
+written (``MARKED`` asks for it, since a cluster may have markers off), so a reader never sees a half-written version and a writer never
 overwrites the version it reads.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
 
+# Writer options for folders whose success marker is read later.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,7 +57,7 @@ def write_next(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the next snapshot and return a reader of it."""
     versions = committed_versions(spark, root)
     path = snapshot_path(root, (versions[-1] + 1) if versions else 0)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**MARKED).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -35,7 +35,7 @@ def read_text_folder(spark: SparkSession, uri: str, recursive: bool = False) ->
     ``file`` is the file's URI as Spark reports it, with special characters
     percent-encoded (a space is ``%20``).
     """
-    df = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(uri)
+    df = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(escape_glob(uri))
     return df.select(
         F.col("_metadata.file_path").alias("file"), F.make_valid_utf8("value").alias("value")
     )
@@ -46,7 +46,23 @@ def read_text_partitioned(spark: SparkSession, folder: str, column: str) -> Data
     schema = T.StructType(
         [T.StructField("value", T.StringType()), T.StructField(column, T.StringType())]
     )
-    return spark.read.schema(schema).text(folder)
+    return spark.read.schema(schema).text(escape_glob(folder))
+
+
+def read_text_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the part files below ``folder`` as ``path, value``, exactly as written.
+
+    Lines end at LF. Spark's text reader would drop a byte-order mark at the
+    start of a part, which here may belong to a word. Each part is read whole.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "part-*")
+        .load(escape_glob(folder))
+    )
+    lines = F.split(F.col("content").cast("string"), "\n")
+    return files.select("path", F.explode(F.slice(lines, 1, F.size(lines) - 1)).alias("value"))
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -62,7 +78,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(escape_glob(root))
         .select("path", "length", F.col("modificationTime").alias("modified"))
     )
     name = F.substring(F.col("path"), len(base) + 1, 2147483647)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordlake.functions.decode import object_text
 from wordlake.functions.text import split_lines
 from wordlake.operators.joins import broadcast_if_small
+from wordlake.session import ensure_checkpoint_dir
 
 OBJECT_KEY = ("bucket", "name")
 
@@ -26,11 +27,12 @@ def newest_versions(objects: DataFrame) -> DataFrame:
     """The newest version (greatest generation) of each (bucket, name).
 
     The newest generations are found on the key columns alone, with
-    partial aggregation absorbing heavily rewritten names; the full rows
-    (content included) are then kept by a semi join, broadcast when the
-    key set is measured small so the content is never shuffled.
+    partial aggregation absorbing heavily rewritten names, and checkpointed.
+    The full rows (content included) are then kept by a semi join, broadcast
+    when the key set is measured small so the content is never shuffled.
     """
-    newest = objects.groupBy(*OBJECT_KEY).agg(F.max("generation").alias("generation"))
+    ensure_checkpoint_dir(objects.sparkSession)
+    newest = objects.groupBy(*OBJECT_KEY).agg(F.max("generation").alias("generation")).checkpoint()
     return objects.join(
         broadcast_if_small(newest), [*OBJECT_KEY, "generation"], "left_semi"
     )

@@ -21,14 +21,24 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a table scan that has fewer partitions than the cluster has cores.
+# Tables above this many bytes on disk are never spread.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """Bytes of the files that a scan reads from, before any column is dropped."""
+    leaves = scan._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def spread(scan: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread the scan of a small table that has fewer partitions than there are cores.
 
     A small table written as one row group is scanned by one task; text
     work on it then runs on one core. Such a scan is spread over two tasks
     per core, which balances rows of very different lengths better than one
-    per core. A large input already has many splits and is returned
-    untouched, so no shuffle is added at scale.
+    per core. A table above ``max_bytes`` is returned untouched however many
+    cores there are, so its content is never shuffled for this.
 
     Pass a plain scan (with projections and filters only): counting the
     partitions of a plan that shuffles would run its shuffles.
@@ -36,7 +46,7 @@ def spread(scan: DataFrame) -> DataFrame:
     if "Exchange" in scan._jdf.queryExecution().executedPlan().toString():
         raise ValueError("spread() takes a table scan, not a plan that shuffles")
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
+    if scanned_bytes(scan) <= max_bytes and scan.rdd.getNumPartitions() < cores:
         return scan.repartition(2 * cores)
     return scan
 
@@ -61,22 +71,23 @@ def stream_table(
     A directory dataset is watched directly. A single-file dataset is
     watched through its folder with a file-name filter, because the file
     source only watches directories. Each micro-batch takes at most
-    ``max_files_per_trigger`` files (and about ``max_bytes_per_trigger``
-    bytes when given).
+    ``max_files_per_trigger`` files or, when it is given, about
+    ``max_bytes_per_trigger`` bytes; Spark takes one bound only.
     """
     schema = table_schema(spark, tables, name)
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables, name)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, in whatever file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordlake.operators.counts import RAW, word_counts
-from wordlake.sinks.files import CSV_EXACT, write_csv_single
-from wordlake.sinks.tables import exists
+from wordlake.operators.joins import broadcast_if_small
+from wordlake.sinks.files import CSV_EXACT, split_counts, write_csv_single
+from wordlake.sinks.tables import MARKED, exists
+from wordlake.sources.files import read_text_parts
 from wordlake.sources.objects import lines, object_uri, with_text
 from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, stream_table
 from wordlake.streaming.common import (
@@ -102,6 +104,12 @@ class LatestCountPublisher:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         rank = [F.col(c).desc() for c in self.order]
+        self._publish(batch, epoch, rank)
+        if epoch and epoch % self.compact_every == 0:
+            self.markers.compact(spark, lambda rows: rows.orderBy(*rank).limit(1), epoch)
+
+    def _publish(self, batch: DataFrame, epoch: int, rank: list) -> None:
+        spark = batch.sparkSession
         best = batch.select(*MARKER_SCHEMA.fieldNames()).orderBy(*rank).limit(1).collect()
         if not best:
             return
@@ -118,8 +126,6 @@ class LatestCountPublisher:
         version = batch.where(F.col("id") == newest["id"])
         write_csv_single(word_counts(with_text(version)), self.out)
         self.markers.write(spark.createDataFrame([newest], MARKER_SCHEMA), epoch)
-        if epoch and epoch % self.compact_every == 0:
-            self.markers.compact(spark, lambda rows: rows.orderBy(*rank).limit(1), epoch)
 
 
 def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +168,7 @@ class PerObjectCounter:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         newest = batch.groupBy("name").agg(F.max("generation").alias("generation"))
-        versions = batch.join(newest, ["name", "generation"], "left_semi").dropDuplicates(
-            ["name", "generation"]
-        )
+        versions = batch.join(broadcast_if_small(newest), ["name", "generation"], "left_semi")
         self.versions.write(versions.select("name", "generation"), epoch)
         counts = word_counts(with_text(versions), by=["name", "generation"], mode=self.mode)
         self.counts.write(counts, epoch)
@@ -227,8 +231,7 @@ class RawCountWriter:
         folder = f"{self.out}/batch={epoch:012d}"
         if exists(spark, f"{folder}/_SUCCESS"):
             return
-        versions = batch.dropDuplicates(["name", "generation"])
-        counts = word_counts(with_text(versions), by=["name", "generation"], mode=RAW)
+        counts = word_counts(with_text(batch), by=["name", "generation"], mode=RAW)
         lines = (
             counts.repartition("name", "generation")
             .sortWithinPartitions("name", "generation", "word")
@@ -238,25 +241,18 @@ class RawCountWriter:
                 "generation",
             )
         )
-        lines.write.mode("overwrite").partitionBy("name", "generation").text(folder)
+        lines.write.mode("overwrite").options(**MARKED).partitionBy("name", "generation").text(folder)
 
 
 def read_raw_counts(spark: SparkSession, out: str) -> DataFrame:
     """Read back the per-arrival TSV folders as ``name, generation, word, count``."""
-    schema = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField("batch", T.StringType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("generation", T.LongType()),
-        ]
-    )
     if not exists(spark, out):
         return spark.createDataFrame([], "name string, generation bigint, word string, count bigint")
-    df = spark.read.schema(schema).option("basePath", out).text(out)
-    count_text = F.substring_index("value", "\t", -1)
-    word = F.substring("value", F.lit(1), F.length("value") - F.length(count_text) - 1)
-    return df.select("name", "generation", word.alias("word"), count_text.cast("bigint").alias("count"))
+    df = split_counts(read_text_parts(spark, out), "path")
+    # Folder names escape special characters as %XX and leave '+' as it is.
+    escaped = F.regexp_replace(F.regexp_extract("path", "/name=([^/]*)/", 1), "\\+", "%2B")
+    generation = F.regexp_extract("path", "/generation=([0-9]+)/", 1).cast("bigint")
+    return df.select(F.url_decode(escaped).alias("name"), generation.alias("generation"), "word", "count")
 
 
 def raw_wordcount_arrivals(

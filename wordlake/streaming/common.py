@@ -17,15 +17,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordlake.session import fresh_dir
-from wordlake.sinks.tables import exists
+from wordlake.sinks.tables import MARKED, exists
 
 EPOCH = "epoch"
 COMPACTED = "_compacted"
 PROCESSING_INTERVAL = "1 minute"
 
 
-def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of sub-folders ``<prefix><n>`` holding a ``_SUCCESS`` marker, ascending."""
+def committed_children(
+    spark: SparkSession, folder: str, prefix: str, after: int = -1, before: int | None = None
+) -> list[int]:
+    """Numbers ``n`` of sub-folders ``<prefix><n>`` holding a ``_SUCCESS`` marker, ascending.
+
+    Only folders with ``after < n < before`` are looked into.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,8 +40,10 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[in
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[len(prefix):]))
+            n = int(name[len(prefix):])
+            if after < n and (before is None or n < before):
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    found.append(n)
     return sorted(found)
 
 
@@ -60,7 +67,7 @@ class BatchLog:
         """Write (or, on replay, rewrite) the rows of one batch."""
         rows = df.select(*self.schema.fieldNames())
         if not self.partition_by:
-            rows.write.mode("overwrite").parquet(self.folder(epoch))
+            rows.write.mode("overwrite").options(**MARKED).parquet(self.folder(epoch))
             return
         (
             rows.withColumn(EPOCH, F.lit(epoch).cast("long"))
@@ -93,8 +100,8 @@ class BatchLog:
         usable = [c for c in self.snapshots(spark) if before is None or c < before - 1]
         if usable and not self.partition_by:
             recent = [
-                self.folder(n) for n in committed_children(spark, self.root, f"{EPOCH}=")
-                if n > usable[-1] and (before is None or n < before)
+                self.folder(n)
+                for n in committed_children(spark, self.root, f"{EPOCH}=", usable[-1], before)
             ]
             df = spark.read.schema(full).parquet(self.snapshot_path(usable[-1]))
             if recent:
@@ -133,7 +140,7 @@ class BatchLog:
         Batch folders are left in place; readers simply stop reading them.
         """
         rows = keep(self.read(spark, before=upto + 1))
-        rows.select(*self._full_schema().fieldNames()).write.mode("overwrite").parquet(
+        rows.select(*self._full_schema().fieldNames()).write.mode("overwrite").options(**MARKED).parquet(
             self.snapshot_path(upto)
         )
 
