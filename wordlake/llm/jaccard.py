@@ -33,7 +33,7 @@ from wordlake.sources.tables import read_table, spread
 
 # The most frequent n-grams that the order puts last. The bound only affects
 # speed: any order gives the same links.
-FREQUENT = 262_144
+FREQUENT = 1 << 20
 
 # Words whose hashes a task remembers.
 _REMEMBERED = 500_000
@@ -71,7 +71,7 @@ def ngram_sets(whole: list[str], n: int, hashes: dict[bytes, int] | None = None)
     return out
 
 
-def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+def frequent_ngrams(docs: DataFrame, n: int, work: str) -> np.ndarray:
     """Frequent n-grams by falling frequency, at most ``FREQUENT``.
 
     Counts all documents, but leaves out n-grams that repeat within no
@@ -89,11 +89,15 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
-    return np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
+    counts.write.parquet(work)
+    counts = docs.sparkSession.read.parquet(work)
+    # No more than FREQUENT n-grams can each have this share of all repeats.
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    top = sorted((-r["n"], r["shingle"]) for r in counts.where(F.col("n") >= least).where("n > 8").collect())
+    return np.array([shingle for _, shingle in top], np.int64).view(np.uint64)
 
 
-def incidence(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def incidence(docs: DataFrame, n: int, percent: int, work: str) -> DataFrame:
     """``doc_id, n_shingles, node, first``: what other documents' sets are compared by.
 
     ``node`` is a 64-bit hash of the set, null for an empty one. ``first`` holds
@@ -102,7 +106,7 @@ def incidence(docs: DataFrame, n: int, percent: int) -> DataFrame:
     ``s - needed + 1``. A task gives them once per node and null on further
     copies, so that copies add nothing to later exchanges.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, n))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, n, work))
 
     def start():
         by_value = np.argsort(shared.value)
@@ -223,7 +227,7 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    matrix = kept(incidence(docs, n, percent), "incidence")
+    matrix = kept(incidence(docs, n, percent, f"{work}/frequent"), "incidence")
     same = Window.partitionBy("shingle")
     rows = matrix.select("doc_id", "node", F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "shingle"))
     shared = (
