@@ -43,6 +43,16 @@ def test_random_texts_and_ids(library):
         assert pairs.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_every_length(library):
+    pairs, _ = bpe._load(bpe.tokenizer_file())
+    pick = random.Random(2)
+    words = [" " + "".join(pick.choices("etaoinshrdé", k=k)) for k in range(40) for _ in range(50)]
+    expected = [library.encode(w, add_special_tokens=False).ids for w in words]
+    for encode in (pairs.encode_all, lambda chunks: token_files._encode_chunks(library, 4, chunks)):
+        assert [np.frombuffer(x, "<i4").tolist() for x in encode(words)] == expected
+    assert [pairs.encode(w) for w in words] == expected
+
+
 def test_empty_table(no_docs):
     assert bpe.encode(no_docs, bpe.tokenizer_file()).count() == 0
 
@@ -55,9 +65,11 @@ def test_variable_length_coding_round_trip():
     assert len(token_files.pack(np.array([0, 255, 256, 70_000], "<u4"))[1]) == 1 + 1 + 2 + 3
 
 
-def test_token_files_round_trip(docs, no_docs, expected, tmp_path):
-    tokens = token_files.tokenize(docs, bpe.tokenizer_file(), end_id=2)
-    files = token_files.write_token_files(tokens, str(tmp_path / "files"))
+@pytest.mark.parametrize("width", [2, 4])
+def test_token_files_round_trip(docs, no_docs, expected, tmp_path, width):
+    assert token_files.id_width(bpe.tokenizer_file()) == 2
+    tokens = token_files.tokenize(docs, bpe.tokenizer_file(), end_id=2, width=width)
+    files = token_files.write_token_files(tokens, str(tmp_path / "files"), width)
     start = 0
     for row in token_files.read_token_files(files).orderBy("doc_id").collect():
         ids = np.frombuffer(row["tokens"], "<u4").tolist()

@@ -3,7 +3,8 @@
 The pairs of adjacent symbols of a word are the leaves of a segment tree that
 holds their merge ranks. Its root is the leftmost pair of lowest rank; merging
 it changes three leaves, each in logarithmic time. The word is done when no
-pair at the root can merge.
+pair at the root can merge. The trees of short words are equally large, so many
+words are merged at once as rows of numpy arrays.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ WORDS = regex.compile(
 
 _NOTHING = 1 << 62
 
+# Symbols of the words that are merged together; longer ones are merged alone.
+SHORT = 16
+
+# Words merged together, few enough for a processor's cache.
+_TOGETHER = 4096
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a vocabulary file."""
@@ -58,6 +65,12 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[ids[left], ids[right]] = rank
             self.merged.append(ids[left + right])
+        keys = np.array([a << 32 | b for a, b in self.ranks], np.int64)
+        self._by_key = np.argsort(keys)
+        self._keys = np.append(keys[self._by_key], _NOTHING)
+        self._merged = np.array(self.merged, np.int64)
+        self._byte_ids = np.array(self.byte_ids, np.int64)
+        self._byte_ranks = self._rank(self._byte_ids[:, None], self._byte_ids)
         as_byte = {c: b for b, c in enumerate(characters)}
         self.tokens = {i: bytes(as_byte[c] for c in token) for token, i in ids.items()}
         self.special: dict[str, int] = {}
@@ -83,6 +96,82 @@ class BytePairs:
                 ids += self.merge([self.byte_ids[b] for b in word.encode()])
         return ids
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The token ids of many texts, each as little-endian 32-bit integers."""
+        coded = {t: np.array([i], "<i4").tobytes() for t, i in self.special.items()}
+        # A space with letters is one word, and most chunks of a text are that.
+        single = {t for t in texts if t[:1] == " " and t[1:].isalpha()}
+        split = {}
+        for text in set(texts) - single:
+            split[text] = found = []
+            for part in self._special.split(text) if self._special else [text]:
+                found += [part] if part in self.special else WORDS.findall(part)
+        words = list(single.union(*split.values()).difference(coded))
+        raw = [w.encode() for w in words]
+        short = [i for i, b in enumerate(raw) if len(b) <= SHORT]
+        for at in range(0, len(short), _TOGETHER):
+            part = short[at : at + _TOGETHER]
+            coded.update(zip([words[i] for i in part], self._merge_short([raw[i] for i in part])))
+        for word, b in zip(words, raw):
+            if len(b) > SHORT:
+                coded[word] = np.array(self.merge([self.byte_ids[x] for x in b]), "<i4").tobytes()
+        for text, found in split.items():
+            coded[text] = b"".join(map(coded.__getitem__, found))
+        return list(map(coded.__getitem__, texts))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge ranks of pairs of symbols, -1 for pairs that cannot merge."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self._keys, wanted)
+        return np.where(self._keys[at] == wanted, self._by_key[at - (at == len(self._by_key))], -1)
+
+    def _merge_short(self, words: list[bytes]) -> list[bytes]:
+        """``merge`` for words of up to ``SHORT`` bytes, one row of each array per word."""
+        n = len(words)
+        raw = np.frombuffer(b"".join(w.ljust(SHORT, b"\0") for w in words), np.uint8).reshape(n, SHORT)
+        place = np.arange(SHORT)
+        length = np.array([len(w) for w in words], np.int64)[:, None]
+        # The last column stands for "no symbol", which both ends of a word lead to.
+        symbols = np.full((n, SHORT + 1), -1)
+        symbols[:, :-1] = np.where(place < length, self._byte_ids[raw], -1)
+        after = np.tile(np.arange(1, SHORT + 2), (n, 1))
+        before = np.tile(np.arange(-1, SHORT), (n, 1))
+
+        def leaf(rank: np.ndarray, at: np.ndarray) -> np.ndarray:
+            return np.where(rank < 0, _NOTHING, rank * SHORT + at)
+
+        tree = np.full((n, 2 * SHORT), _NOTHING)
+        pairs = leaf(self._byte_ranks[raw[:, :-1], raw[:, 1:]], place[:-1])
+        tree[:, SHORT:-1] = np.where(place[1:] < length, pairs, _NOTHING)
+        level = SHORT
+        while level > 1:
+            tree[:, level // 2 : level] = tree[:, level : 2 * level].reshape(n, level // 2, 2).min(2)
+            level //= 2
+        rows = np.arange(n)
+        while len(rows := rows[tree[rows, 1] != _NOTHING]):
+            rank, i = np.divmod(tree[rows, 1], SHORT)
+            j, h = after[rows, i], before[rows, i]
+            k = after[rows, j]
+            after[rows, i], before[rows, k] = k, i
+            symbol = self._merged[rank]
+            symbols[rows, i], symbols[rows, j] = symbol, -1
+            # The last leaf is never used, so it serves where there is no symbol before.
+            node = SHORT + np.stack([i, j, h % SHORT])
+            tree[rows, node] = np.stack(
+                [
+                    leaf(self._rank(symbol, symbols[rows, k]), i),
+                    np.full(len(rows), _NOTHING),
+                    leaf(self._rank(symbols[rows, h], symbol), h),
+                ]
+            )
+            while node[0, 0] > 1:
+                node = node // 2
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        left = symbols >= 0
+        ids = symbols[left].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(left.sum(1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge adjacent symbols, always the leftmost pair of lowest rank."""
         n = len(symbols)
@@ -146,7 +235,7 @@ def _load(content: str) -> tuple[BytePairs, ChunkEncoder]:
     key = hashlib.sha256(content.encode()).hexdigest()
     if key not in _LOADED:
         pairs = BytePairs(content)
-        _LOADED[key] = pairs, ChunkEncoder(lambda chunks: [pairs.encode(c) for c in chunks])
+        _LOADED[key] = pairs, ChunkEncoder(pairs.encode_all)
     return _LOADED[key]
 
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-import numpy as np
-
 # A space that belongs to a longer run of whitespace or ends the text.
 _RUN = re.compile(r" (?:\s|\Z)")
 
@@ -58,9 +56,9 @@ def _pieces(key: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes texts with ``encode``, which gives the token ids of some chunks."""
+    """Encodes texts with ``encode``, which gives the token ids of some chunks as bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
         self._chars = 0
@@ -75,9 +73,8 @@ class ChunkEncoder:
         new = {k: _pieces(k) for k in set().union(*keys).difference(known) if k}
         words = list(set().union(*new.values()).difference(known))
         if words:
-            for key, ids in zip(words, self._encode([chunk_text(k) for k in words])):
-                known[key] = np.array(ids, "<i4").tobytes()
-                self._chars += len(key)
+            known.update(zip(words, self._encode([chunk_text(k) for k in words])))
+            self._chars += sum(map(len, words))
         for key, pieces in new.items():
             if len(pieces) > 1:
                 known[key] = b"".join(map(known.__getitem__, pieces))

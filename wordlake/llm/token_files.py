@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordlake.llm import storage
-from wordlake.llm.bpe import tokenizer_file
+from wordlake.llm.bpe import byte_characters, tokenizer_file
 from wordlake.llm.chunks import ChunkEncoder
 from wordlake.llm.columns import SLICE_ROWS, add_columns, texts
 from wordlake.session import fresh_dir
@@ -60,41 +62,72 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-_LOADED: dict[str, ChunkEncoder] = {}
+# The characters that byte-level vocabularies write for the bytes 0 to 255.
+_WRITTEN = dict(enumerate(byte_characters()))
 
+_LOADED: dict[tuple[str, int], ChunkEncoder] = {}
 
-def _load(content: str) -> ChunkEncoder:
+
+def _encode_chunks(library: Tokenizer, width: int, chunks: list[str]) -> list[bytes]:
+    """The ids of chunks, each as little-endian integers of ``width`` bytes.
+
+    A space with letters is one word to a byte-level tokenizer. It goes straight
+    to the merges, which spares the search for words and special tokens.
+    """
+    merges = library.model.tokenize
+    ids: list = [None] * len(chunks)
+    others = []
+    for i, chunk in enumerate(chunks):
+        if chunk[0] == " " and chunk[1:].isalpha():
+            written = chunk.encode().decode("latin-1").translate(_WRITTEN)
+            ids[i] = [t.id for t in merges(written)]
+        else:
+            others.append(i)
+    for i, found in zip(others, library.encode_batch_fast([chunks[i] for i in others], add_special_tokens=False)):
+        ids[i] = found.ids
+    kind = {2: "H", 4: "I"}[width]
+    return [array(kind, x).tobytes() for x in ids]
+
+
+def _library(content: str) -> Tokenizer:
+    library = Tokenizer.from_str(content)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+def id_width(tokenizer: str) -> int:
+    """The bytes that hold every id of a tokenizer: 2 or 4."""
+    return 2 if max(_library(tokenizer).get_vocab().values(), default=0) < 1 << 16 else 4
+
+
+def _load(content: str, width: int) -> ChunkEncoder:
     """Read a tokenizer file once per worker process."""
-    if content not in _LOADED:
+    if (content, width) not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = Tokenizer.from_str(content)
-        library.no_truncation()
-        library.no_padding()
-        _LOADED[content] = ChunkEncoder(
-            lambda chunks: [x.ids for x in library.encode_batch_fast(chunks, add_special_tokens=False)]
-        )
-    return _LOADED[content]
+        _LOADED[content, width] = ChunkEncoder(partial(_encode_chunks, _library(content), width))
+    return _LOADED[content, width]
 
 
 def tokenize(
-    df: DataFrame, tokenizer: str, end_id: int | None = None, keep: list[str] | None = None
+    df: DataFrame, tokenizer: str, end_id: int | None = None, keep: list[str] | None = None, width: int = 4
 ) -> DataFrame:
-    """Add ``tokens``, each whole text's ids as little-endian unsigned 32-bit integers.
+    """Add ``tokens``, each whole text's ids as little-endian unsigned integers of ``width`` bytes.
 
     The ``tokenizers`` library encodes each distinct chunk of text once.
     ``end_id`` is appended to every document, also to one without text.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
-    end = b"" if end_id is None else struct.pack("<I", end_id)
+    end = b"" if end_id is None else end_id.to_bytes(width, "little")
 
     def start():
-        encoder = _load(shared.value)
+        encoder = _load(shared.value, width)
         return lambda rows: [pa.array([x + end for x in encoder(texts(rows, "text"))], pa.binary())]
 
     return add_columns(df, "tokens binary", start, keep)
 
 
-def ranked_tokens(tokenized: DataFrame) -> np.ndarray:
+def ranked_tokens(tokenized: DataFrame, width: int = 4) -> np.ndarray:
     """Token ids by falling frequency over all rows; as long as the used vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +135,7 @@ def ranked_tokens(tokenized: DataFrame) -> np.ndarray:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 joined = b"".join(batch.column(0).slice(at, SLICE_ROWS).to_pylist())
-                part = np.bincount(np.frombuffer(joined, "<u4"), minlength=len(total))
+                part = np.bincount(np.frombuffer(joined, f"<u{width}"), minlength=len(total))
                 part[: len(total)] += total
                 total = part
         used = np.flatnonzero(total)
@@ -113,13 +146,15 @@ def ranked_tokens(tokenized: DataFrame) -> np.ndarray:
     return np.array([r["id"] for r in ranked.collect()], "<u4")
 
 
-def write_token_files(tokenized: DataFrame, folder: str) -> DataFrame:
+def write_token_files(tokenized: DataFrame, folder: str, width: int = 4) -> DataFrame:
     """Write ``doc_id, tokens`` as token files; one row per file, in document order.
 
+    ``width`` is that of the ids in ``tokens``, as given to ``tokenize``.
+
     Returns ``part, file, n_tokens``. Rows without an id come first; rows that
     share an id keep together in no fixed order. An empty table gives no files.
     """
-    ranks = ranked_tokens(tokenized)
+    ranks = ranked_tokens(tokenized, width)
     shared = tokenized.sparkSession.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +170,12 @@ def write_token_files(tokenized: DataFrame, folder: str) -> DataFrame:
                 rows = batch.slice(at, SLICE_ROWS)
                 tokens = rows.column("tokens").to_pylist()
                 ids = rows.column("doc_id")
-                values = np.frombuffer(b"".join(tokens), "<u4")
+                values = np.frombuffer(b"".join(tokens), f"<u{width}")
                 control, data = pack(rank_of[values])
                 out.write(struct.pack(_BLOCK, len(tokens), len(values), len(data)))
                 out.write(np.asarray(ids.is_valid().to_numpy(zero_copy_only=False), np.uint8).tobytes())
                 out.write(np.asarray(ids.fill_null(0).to_numpy(), "<i8").tobytes())
-                out.write(np.array([len(t) // 4 for t in tokens], "<u4").tobytes())
+                out.write(np.array([len(t) // width for t in tokens], "<u4").tobytes())
                 out.write(control + data)
                 total += len(values)
         if out is not None:
@@ -196,8 +231,10 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Write every document's tokens to token files and read them back, with checksums."""
     folder = fresh_dir(spark, "token-files")
     docs = spread(read_table(spark, tables, "documents").select("doc_id", "text"))
-    tokenize(docs, tokenizer_file(), END_OF_DOCUMENT, ["doc_id"]).write.parquet(f"{folder}/tokenized")
-    files = write_token_files(spark.read.parquet(f"{folder}/tokenized"), folder)
+    tokenizer = tokenizer_file()
+    width = id_width(tokenizer)
+    tokenize(docs, tokenizer, END_OF_DOCUMENT, ["doc_id"], width).write.parquet(f"{folder}/tokenized")
+    files = write_token_files(spark.read.parquet(f"{folder}/tokenized"), folder, width)
     return read_token_files(files).select(
         "doc_id",
         "start",
