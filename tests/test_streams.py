@@ -315,3 +315,66 @@ def test_arrival_batches_are_bounded_by_files(spark, tmp_path):
         ("1.txt", 10, 1, "a a"), ("1.txt", 30, 1, "c"), ("2.txt", 20, 1, "b"),
         ("3.txt", 5, 1, "old Old"), ("4.txt", 50, 1, "d"), ("4.txt", 50, 2, "e"),
     ]
+
+
+def made_up_upload(upload_id: int, name: str, minute: int, text: str):
+    ts = dt.datetime(2026, 11, 1, 12, minute, tzinfo=dt.timezone.utc)
+    return (upload_id, BUCKET, name, "x.txt", "does_not_exist", ts, len(text), bytearray(text.encode()))
+
+
+def test_a_name_is_accepted_once_over_batches(spark, tmp_path):
+    from wordlake.streaming import uploads as upload_streams
+
+    tables, root = str(tmp_path / "t"), str(tmp_path / "run")
+    schema = (
+        "upload_id long, bucket string, name string, source_path string, precondition string, "
+        "requested_at timestamp, size long, content binary"
+    )
+    stage(spark, tables, 0, FIRST)
+    batches = [
+        [made_up_upload(i, "new.txt", 50 - i, f"text {i}") for i in range(40)] + [made_up_upload(90, "1.txt", 1, "taken")],
+        [made_up_upload(100 + i, "new.txt", 0, "later batch") for i in range(40)] + [made_up_upload(39, "new.txt", 11, "text 39")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tables}/uploads.parquet")
+        decided = upload_streams.upload_if_absent_stream(spark, tables, root=root).collect()
+        assert [r.upload_id for r in decided if r.status == "accepted"] == [39]
+    assert len(decided) == 81
+    stored = spark.read.parquet(f"{root}/stored").collect()
+    assert [(r.name, r.upload_id, bytes(r.content)) for r in stored] == [("new.txt", 39, b"text 39")]
+
+
+def test_notified_counts_follow_new_events(spark, tmp_path, monkeypatch):
+    from wordlake.sources.tables import read_table
+
+    monkeypatch.setattr("wordlake.streaming.common.PROCESSING_INTERVAL", "1 second")
+    tables = str(tmp_path / "t")
+    stage(spark, tables, 0, [version("1.txt", 1, "a a", 1)])
+    stage_notifications(spark, tables, [notification("e1", 1, 1)])
+    queries = {
+        mode: notification_streams.start_notified_counts(
+            notification_streams.notification_stream(spark, tables), lambda: read_table(spark, tables, "objects"),
+            BUCKET, str(tmp_path / mode), str(tmp_path / f"{mode}-checkpoint"), mode,
+        )
+        for mode in ("latest", "per_object", "raw")
+    }
+    read = {
+        "latest": lambda out: arrivals.read_published_csv(spark, out),
+        "per_object": lambda out: arrivals.PerObjectCounter(out).published(spark),
+        "raw": lambda out: arrivals.read_raw_counts(spark, out),
+    }
+    counts = lambda mode: sorted((r["word"], r["count"]) for r in read[mode](str(tmp_path / mode)).collect())
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+        assert {mode: counts(mode) for mode in queries} == dict.fromkeys(queries, [("a", 2)])
+        stage(spark, tables, 1, [version("1.txt", 2, "b", 2)])
+        stage_notifications(spark, tables, [notification("e2", 2, 2)])
+        for query in queries.values():
+            query.processAllAvailable()
+        assert {mode: counts(mode) for mode in queries} == {
+            "latest": [("b", 1)], "per_object": [("b", 1)], "raw": [("a", 2), ("b", 1)]
+        }
+    finally:
+        for query in queries.values():
+            query.stop()

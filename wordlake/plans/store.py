@@ -144,11 +144,22 @@ def text_object_validation(
     default).
     """
     objects = spread(read_table(spark, tables, "objects").select("id", "name", "size", "content"))
-    data = objects.withColumn("_bytes", object_bytes(F.col("content"), F.col("name")))
-    text = bytes_to_text(F.col("_bytes"))
-    crlf = _occurrences(text, "\r\n")
-    cr = _occurrences(text, "\r") - crlf
-    lf = _occurrences(text, "\n") - crlf
+    # One projection per step, so that bytes and text are made once for all that use them.
+    text = F.col("_text")
+    data = (
+        objects.withColumn("_bytes", object_bytes(F.col("content"), F.col("name")))
+        .withColumn("_text", bytes_to_text(F.col("_bytes")))
+        .withColumns(
+            {
+                "_crlf": _occurrences(text, "\r\n"),
+                "_all_cr": _occurrences(text, "\r"),
+                "_all_lf": _occurrences(text, "\n"),
+            }
+        )
+    )
+    crlf = F.col("_crlf")
+    cr = F.col("_all_cr") - crlf
+    lf = F.col("_all_lf") - crlf
     kinds = (crlf > 0).cast("int") + (cr > 0).cast("int") + (lf > 0).cast("int")
     status = (
         F.when(F.col("size") == 0, "empty")
@@ -172,8 +183,12 @@ def text_object_validation(
         status.alias("status"),
         F.when(readable, has_bom).otherwise(F.lit(False)).alias("has_bom"),
         F.when(readable, line_ending).alias("line_ending"),
-        "content",
+        F.when(status != "ok", F.col("content")).alias("content"),
     )
+    # Kept, so that the objects' content is read and checked once.
+    kept = fresh_dir(spark, "text-validation")
+    classified.write.parquet(kept)
+    classified = spark.read.parquet(kept)
     target = quarantine or fresh_dir(spark, "text-quarantine")
     classified.where(F.col("status") != "ok").write.mode("errorifexists").parquet(target)
     return classified.drop("content")

@@ -7,9 +7,12 @@ stateful de-duplication in the state store, or an idempotent log sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from wordlake.functions.times import utc_day
 from wordlake.operators import events as E
@@ -17,6 +20,7 @@ from wordlake.operators.joins import broadcast_if_small
 from wordlake.plans.notifications import TRIGGER_DISPATCH_SQL
 from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, read_table, stream_table
 from wordlake.streaming.arrivals import (
+    ARRIVAL_COLUMNS,
     LatestCountPublisher,
     PerObjectCounter,
     RawCountWriter,
@@ -199,24 +203,19 @@ def notified_versions(notifications: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def _objects(spark: SparkSession, tables: str, bucket: str) -> DataFrame:
-    objects = read_table(spark, tables, "objects").where(F.col("bucket") == bucket)
-    return E.with_uri(objects).select(
-        "id", "uri", "bucket", "name", "generation", "time_created", "content"
-    )
-
-
 class _EventDriven:
     """Adapts a per-version handler to batches of notified versions.
 
-    The stored objects are first narrowed to the batch's generation range,
+    ``objects`` reads the stored objects of the watched bucket anew for each
+    batch, so that versions written since the last one are found. They are first narrowed to the batch's generation range,
     a filter the Parquet scan uses to skip row groups (notifications come
     roughly in time order, so a batch spans a short range); the exact match
     is then a semi join with the batch's keys, broadcast after a size check.
     """
 
-    def __init__(self, objects: DataFrame, handler):
+    def __init__(self, objects: Callable[[], DataFrame], bucket: str, handler):
         self.objects = objects
+        self.bucket = bucket
         self.handler = handler
 
     def __call__(self, keys: DataFrame, epoch: int) -> None:
@@ -226,23 +225,54 @@ class _EventDriven:
             low, high = keys.agg(F.min("generation"), F.max("generation")).first()
             if low is None:
                 return
-            candidates = self.objects.where(F.col("generation").between(low, high))
+            stored = self.objects().where((F.col("bucket") == self.bucket) & F.col("generation").between(low, high))
+            candidates = E.with_uri(stored).select("uri", *ARRIVAL_COLUMNS)
             versions = candidates.join(broadcast_if_small(keys), ["uri", "generation"], "left_semi")
             self.handler(versions, epoch)
         finally:
             keys.unpersist()
 
 
+def start_notified_counts(
+    notifications: DataFrame, objects: Callable[[], DataFrame], bucket: str, out: str, checkpoint: str,
+    mode: str = "latest", available_now: bool = False,
+) -> StreamingQuery:
+    """Start counting the object versions that finalize events of ``bucket`` name.
+
+    ``objects`` returns the table of stored objects, which must hold a version
+    before its event arrives. Modes ``latest`` and ``per_object`` publish as
+    ``start_arrival_counts`` does; mode ``raw`` writes one TSV folder per
+    version, as ``start_raw_arrival_counts``.
+    """
+    if mode == "latest":
+        handler = LatestCountPublisher(out, f"{checkpoint}-published", order=("generation",))
+    elif mode == "per_object":
+        handler = PerObjectCounter(out)
+    elif mode == "raw":
+        handler = RawCountWriter(out)
+    else:
+        raise ValueError(f"unknown mode {mode!r}; use 'latest', 'per_object' or 'raw'")
+    keys = notified_versions(notifications, bucket)
+    return start_batches(keys, _EventDriven(objects, bucket, handler), checkpoint, available_now=available_now)
+
+
+def _count_notified(spark: SparkSession, tables: str, bucket: str, root: str, mode: str) -> str:
+    """Count all versions notified so far; returns the folder of the results."""
+    run_to_end(
+        start_notified_counts(
+            notification_stream(spark, tables), lambda: read_table(spark, tables, "objects"), bucket,
+            f"{root}/out", f"{root}/checkpoint", mode, available_now=True,
+        )
+    )
+    return f"{root}/out"
+
+
 def wordcount_events_latest(
     spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, root: str | None = None,
 ) -> DataFrame:
     """Count the version each finalize event names and publish the newest one's counts."""
     root = root or stream_root(spark, "wordcount_events_latest")
-    publisher = LatestCountPublisher(f"{root}/result", f"{root}/published", order=("generation",))
-    handler = _EventDriven(_objects(spark, tables, bucket), publisher)
-    keys = notified_versions(notification_stream(spark, tables), bucket)
-    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
-    return read_published_csv(spark, f"{root}/result")
+    return read_published_csv(spark, _count_notified(spark, tables, bucket, root, "latest"))
 
 
 def wordcount_events_per_object(
@@ -250,11 +280,7 @@ def wordcount_events_per_object(
 ) -> DataFrame:
     """Per-object normalized counts driven by finalize events; rewrites are recounted."""
     root = root or stream_root(spark, "wordcount_events_per_object")
-    counter = PerObjectCounter(f"{root}/log")
-    handler = _EventDriven(_objects(spark, tables, bucket), counter)
-    keys = notified_versions(notification_stream(spark, tables), bucket)
-    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
-    return counter.published(spark)
+    return PerObjectCounter(_count_notified(spark, tables, bucket, root, "per_object")).published(spark)
 
 
 def raw_wordcount_events(
@@ -262,12 +288,7 @@ def raw_wordcount_events(
 ) -> DataFrame:
     """Raw word count per notified object version, each version counted once."""
     root = root or stream_root(spark, "raw_wordcount_events")
-    writer = RawCountWriter(f"{root}/out")
-    handler = _EventDriven(_objects(spark, tables, bucket), writer)
-    keys = notified_versions(notification_stream(spark, tables), bucket)
-    run_to_end(start_batches(keys, handler, f"{root}/checkpoint"))
-    return read_raw_counts(spark, f"{root}/out")
-
+    return read_raw_counts(spark, _count_notified(spark, tables, bucket, root, "raw"))
 
 
 # Reference SQL (DuckDB): once drained, the streams equal these batch queries.

@@ -1,50 +1,40 @@
 """Store-only-if-absent uploads decided continuously as requests arrive.
 
-Requests are de-duplicated by upload id in the state store (a row logged
-twice is one request), flagged when their name is already stored, and
-grouped by name into keyed state that remembers whether the name has been
-accepted. Within a batch a name's requests are decided in
-(requested_at, upload_id) order; the first free one is accepted.
+Each micro-batch is decided like a batch of uploads: the first request for a
+name is accepted if the name is free, that is neither stored nor accepted in an
+earlier batch. Decisions see the requests' keys only. Content is read afterwards,
+and only for accepted requests.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from wordlake.operators import ingest
+from wordlake.operators.joins import broadcast_if_small
 from wordlake.sources.tables import read_table, stream_table
 from wordlake.streaming.common import BatchLog, run_to_end, start_batches, stream_root
 
-# Ship the state function to Python workers by value; it refers only to
-# this module's own constants.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-ACCEPTED = ingest.ACCEPTED
-REJECTED = ingest.REJECTED
+COMPACT_EVERY = 50
 
+REQUEST_COLUMNS = ("upload_id", "bucket", "name", "requested_at")
+NAMES_SCHEMA = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("name", T.StringType())])
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
-        T.StructField("bucket", T.StringType()),
-        T.StructField("name", T.StringType()),
+        *NAMES_SCHEMA.fields,
         T.StructField("requested_at", T.TimestampType()),
         T.StructField("status", T.StringType()),
     ]
 )
-DECIDED_SCHEMA = T.StructType(
-    [*STATUS_SCHEMA.fields, T.StructField("size", T.LongType()), T.StructField("content", T.BinaryType())]
-)
 STORED_SCHEMA = T.StructType(
     [
-        T.StructField("bucket", T.StringType()),
-        T.StructField("name", T.StringType()),
+        *NAMES_SCHEMA.fields,
         T.StructField("upload_id", T.LongType()),
         T.StructField("size", T.LongType()),
         T.StructField("content", T.BinaryType()),
@@ -52,52 +42,62 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def decide_name(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one name's new requests; the state holds whether it was accepted before."""
-    accepted = bool(state.get[0]) if state.exists else False
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "upload_id"])
-    statuses = []
-    for stored in rows["stored"]:
-        if not accepted and not stored:
-            statuses.append(ACCEPTED)
-            accepted = True
-        else:
-            statuses.append(REJECTED)
-    rows["status"] = statuses
-    if accepted:
-        state.update((True,))
-    yield rows[DECIDED_SCHEMA.fieldNames()]
-
-
-def decided_requests(uploads: DataFrame, stored_names: DataFrame) -> DataFrame:
-    """Stream of decided requests, with the content of each."""
-    requests = uploads.where(F.col("precondition") == "does_not_exist").dropDuplicates(["upload_id"])
-    taken = stored_names.select("bucket", "name").distinct().withColumn("stored", F.lit(True))
-    flagged = requests.join(taken, ["bucket", "name"], "left").withColumn(
-        "stored", F.coalesce(F.col("stored"), F.lit(False))
-    )
-    return flagged.select(
-        "upload_id", "bucket", "name", "requested_at", "size", "content", "stored"
-    ).groupBy("bucket", "name").applyInPandasWithState(
-        decide_name, DECIDED_SCHEMA, "accepted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
+class UploadDecider:
+    """foreachBatch handler logging every decision and storing accepted uploads.
 
-class DecisionWriter:
-    """foreachBatch handler logging every decision and appending accepted uploads to the store."""
+    ``uploads`` and ``objects`` read the tables of requests and of stored
+    objects. They are called for each batch, so that files added meanwhile
+    are seen.
+    """
 
-    def __init__(self, root: str):
+    def __init__(
+        self, root: str, uploads: Callable[[], DataFrame], objects: Callable[[], DataFrame],
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.statuses = BatchLog(f"{root}/statuses", STATUS_SCHEMA)
+        self.names = BatchLog(f"{root}/names", NAMES_SCHEMA)
         self.stored = BatchLog(f"{root}/stored", STORED_SCHEMA)
-
-    def __call__(self, decided: DataFrame, epoch: int) -> None:
-        # Two writes read the batch; keep it so the stateful step runs once.
-        decided.persist()
+        self.uploads = uploads
+        self.objects = objects
+        self.compact_every = compact_every
+
+    def __call__(self, requests: DataFrame, epoch: int) -> None:
+        spark = requests.sparkSession
+        earlier = self.names.read(spark, before=epoch).select("bucket", "name")
+        taken = self.objects().select("bucket", "name").union(earlier)
+        # The keys come out of a stateful step and are read more than once.
+        requests.persist()
         try:
-            self.statuses.write(decided, epoch)
-            self.stored.write(decided.where(F.col("status") == ACCEPTED), epoch)
+            self.statuses.write(ingest.if_absent(taken, requests), epoch)
         finally:
-            decided.unpersist()
+            requests.unpersist()
+        decided = spark.read.schema(STATUS_SCHEMA).parquet(self.statuses.folder(epoch))
+        accepted = decided.where(F.col("status") == ingest.ACCEPTED)
+        self.stored.write(self._with_content(accepted), epoch)
+        self.names.write(accepted, epoch)
+        if epoch and epoch % self.compact_every == 0:
+            self.names.compact(spark, lambda rows: rows, epoch)
+
+    def _with_content(self, accepted: DataFrame) -> DataFrame:
+        """The request rows of accepted uploads; the range of ids lets the scan skip row groups."""
+        low, high = accepted.agg(F.min("upload_id"), F.max("upload_id")).first()
+        rows = self.uploads().where(F.col("upload_id").between(low, high))
+        ids = broadcast_if_small(accepted.select("upload_id"))
+        return ingest.distinct_requests(rows.join(ids, "upload_id", "left_semi"))
+
+
+def start_if_absent_uploads(
+    requests: DataFrame, uploads: Callable[[], DataFrame], objects: Callable[[], DataFrame],
+    out: str, checkpoint: str, available_now: bool = False,
+) -> StreamingQuery:
+    """Start deciding a stream of upload requests; logs go to folders under ``out``.
+
+    A request is decided once, however often it is logged: its id stays in
+    the state store. See ``UploadDecider`` for ``uploads`` and ``objects``.
+    """
+    keys = requests.where(F.col("precondition") == "does_not_exist").select(*REQUEST_COLUMNS)
+    handler = UploadDecider(out, uploads, objects)
+    return start_batches(ingest.distinct_requests(keys), handler, checkpoint, available_now=available_now)
 
 
 def upload_if_absent_stream(
@@ -105,8 +105,11 @@ def upload_if_absent_stream(
 ) -> DataFrame:
     """Accept or reject store-only-if-absent uploads as they arrive; returns every decision."""
     root = root or stream_root(spark, "upload_if_absent_stream")
-    stored = read_table(spark, tables, "objects")
-    decided = decided_requests(stream_table(spark, tables, "uploads"), stored)
-    writer = DecisionWriter(root)
-    run_to_end(start_batches(decided, writer, f"{root}/checkpoint"))
-    return writer.statuses.read(spark).select(*STATUS_SCHEMA.fieldNames())
+    query = start_if_absent_uploads(
+        stream_table(spark, tables, "uploads"),
+        lambda: read_table(spark, tables, "uploads"),
+        lambda: read_table(spark, tables, "objects"),
+        root, f"{root}/checkpoint", available_now=True,
+    )
+    run_to_end(query)
+    return BatchLog(f"{root}/statuses", STATUS_SCHEMA).read(spark).select(*STATUS_SCHEMA.fieldNames())
