@@ -36,8 +36,10 @@ def test_random_texts_and_ids(library):
     pick = random.Random(1)
     parts = [*" \n\t\r'sdé中½²!?.,_\x1c\x85 　", "  ", "'ll", "the", " the", "<|endoftext|>", "x.\nY", "😀"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(3_000)]
-    for text, coded in zip(texts, encoder(texts)):
-        assert np.frombuffer(coded, "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for encode in (encoder, token_files._load(bpe.tokenizer_file(), 4).encode):
+        for text, ids, coded in zip(texts, expected, encode(texts)):
+            assert np.frombuffer(coded, "<i4").tolist() == ids, repr(text)
     for _ in range(1_000):
         ids = pick.choices(range(50_257), k=4)
         assert pairs.decode(ids) == library.decode(ids, skip_special_tokens=False)
@@ -48,7 +50,7 @@ def test_words_of_every_length(library):
     pick = random.Random(2)
     words = [" " + "".join(pick.choices("etaoinshrdé", k=k)) for k in range(40) for _ in range(50)]
     expected = [library.encode(w, add_special_tokens=False).ids for w in words]
-    for encode in (pairs.encode_all, lambda chunks: token_files._encode_chunks(library, 4, chunks)):
+    for encode in (pairs.encode_all, token_files._load(bpe.tokenizer_file(), 4).encode):
         assert [np.frombuffer(x, "<i4").tolist() for x in encode(words)] == expected
     assert [pairs.encode(w) for w in words] == expected
 

@@ -43,7 +43,7 @@ def chunk_text(key: str) -> str:
     return key[1:] if key[0] == " " else " " + key
 
 
-def _pieces(key: str) -> list[str]:
+def chunk_pieces(key: str) -> list[str]:
     """Keys of parts that can be encoded alone too, since a word occurs with many marks."""
     first = key[0] == " "
     bare = key.rstrip(_MARKS)
@@ -51,7 +51,7 @@ def _pieces(key: str) -> list[str]:
         return [bare, " " + key[len(bare) :]]
     before, line, after = key.partition("\n")
     if line and after and not after[0].isspace() and not before[-1:].isspace() and len(before) > first:
-        return [*_pieces(before), " \n", *_pieces(" " + after)]
+        return [*chunk_pieces(before), " \n", *chunk_pieces(" " + after)]
     return [key]
 
 
@@ -70,7 +70,7 @@ class ChunkEncoder:
             self._known.clear()
             self._chars = 0
         known = self._known
-        new = {k: _pieces(k) for k in set().union(*keys).difference(known) if k}
+        new = {k: chunk_pieces(k) for k in set().union(*keys).difference(known) if k}
         words = list(set().union(*new.values()).difference(known))
         if words:
             known.update(zip(words, self._encode([chunk_text(k) for k in words])))

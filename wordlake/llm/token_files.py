@@ -12,11 +12,9 @@ data bytes, the document ids, the tokens of each, control bytes and data.
 
 from __future__ import annotations
 
-import os
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,7 @@ from tokenizers import Tokenizer
 
 from wordlake.llm import storage
 from wordlake.llm.bpe import byte_characters, tokenizer_file
-from wordlake.llm.chunks import ChunkEncoder
+from wordlake.llm.chunks import REMEMBERED_CHARS, chunk_keys, chunk_pieces, chunk_text
 from wordlake.llm.columns import SLICE_ROWS, add_columns, texts
 from wordlake.session import fresh_dir
 from wordlake.sources.tables import read_table, spread
@@ -64,29 +62,48 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 # The characters that byte-level vocabularies write for the bytes 0 to 255.
 _WRITTEN = dict(enumerate(byte_characters()))
+_SPACE = _WRITTEN[0x20]
 
-_LOADED: dict[tuple[str, int], ChunkEncoder] = {}
 
+class ChunkIds(dict):
+    """The ids of chunks by their key, each as little-endian integers of ``width`` bytes.
 
-def _encode_chunks(library: Tokenizer, width: int, chunks: list[str]) -> list[bytes]:
-    """The ids of chunks, each as little-endian integers of ``width`` bytes.
-
-    A space with letters is one word to a byte-level tokenizer. It goes straight
-    to the merges, which spares the search for words and special tokens.
+    A chunk is encoded when it is first looked up. A space with letters is one
+    word to a byte-level tokenizer. It goes straight to the merges, which spares
+    the search for words and special tokens.
     """
-    merges = library.model.tokenize
-    ids: list = [None] * len(chunks)
-    others = []
-    for i, chunk in enumerate(chunks):
-        if chunk[0] == " " and chunk[1:].isalpha():
-            written = chunk.encode().decode("latin-1").translate(_WRITTEN)
-            ids[i] = [t.id for t in merges(written)]
+
+    def __init__(self, library: Tokenizer, width: int):
+        super().__init__()
+        self._library = library
+        # Every word comes once, so the library's own memory of words only costs time.
+        self._model = library.model
+        self._model._resize_cache(0)
+        self._kind = {2: "H", 4: "I"}[width]
+        self._chars = 0
+
+    def __missing__(self, key: str) -> bytes:
+        if key.isalpha():
+            written = key if key.isascii() else key.encode().decode("latin-1").translate(_WRITTEN)
+            ids = array(self._kind, [t.id for t in self._model.tokenize(_SPACE + written)]).tobytes()
+        elif len(pieces := chunk_pieces(key)) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
         else:
-            others.append(i)
-    for i, found in zip(others, library.encode_batch_fast([chunks[i] for i in others], add_special_tokens=False)):
-        ids[i] = found.ids
-    kind = {2: "H", 4: "I"}[width]
-    return [array(kind, x).tobytes() for x in ids]
+            found = self._library.encode(chunk_text(key), add_special_tokens=False)
+            ids = array(self._kind, found.ids).tobytes()
+        self._chars += len(key)
+        self[key] = ids
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids."""
+        if self._chars > REMEMBERED_CHARS:
+            self.clear()
+            self._chars = 0
+        return [b"".join(map(self.__getitem__, chunk_keys(t))) if t else b"" for t in texts]
+
+
+_LOADED: dict[tuple[str, int], ChunkIds] = {}
 
 
 def _library(content: str) -> Tokenizer:
@@ -101,11 +118,10 @@ def id_width(tokenizer: str) -> int:
     return 2 if max(_library(tokenizer).get_vocab().values(), default=0) < 1 << 16 else 4
 
 
-def _load(content: str, width: int) -> ChunkEncoder:
+def _load(content: str, width: int) -> ChunkIds:
     """Read a tokenizer file once per worker process."""
     if (content, width) not in _LOADED:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _LOADED[content, width] = ChunkEncoder(partial(_encode_chunks, _library(content), width))
+        _LOADED[content, width] = ChunkIds(_library(content), width)
     return _LOADED[content, width]
 
 
@@ -121,8 +137,8 @@ def tokenize(
     end = b"" if end_id is None else end_id.to_bytes(width, "little")
 
     def start():
-        encoder = _load(shared.value, width)
-        return lambda rows: [pa.array([x + end for x in encoder(texts(rows, "text"))], pa.binary())]
+        encode = _load(shared.value, width).encode
+        return lambda rows: [pa.array([x + end for x in encode(texts(rows, "text"))], pa.binary())]
 
     return add_columns(df, "tokens binary", start, keep)
 
