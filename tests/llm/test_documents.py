@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordlake.llm import crf, jaccard, mixing, pii, quality, sharding, spotsigs, warc
 
@@ -78,12 +80,8 @@ def test_votes_separate_good_from_bad(spark, no_docs, tmp_path):
     assert quality.judge(quality.with_measures(no_docs)).count() == 0
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (2, 50)])
-def test_similar_groups(docs, no_docs, made_up_texts, tmp_path, n, percent):
-    sets = {}
-    for i, text in enumerate(made_up_texts):
-        words = (text or "").encode().lower().split()
-        sets[3 * i] = {tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
+def least_linked(sets: dict[int, set], percent: int) -> dict[int, int]:
+    """The least id that links lead to, by comparing all sets with each other."""
     least = {i: i for i in sets}
     for _ in sets:  # spread the least id along the links
         for a in sets:
@@ -93,6 +91,16 @@ def test_similar_groups(docs, no_docs, made_up_texts, tmp_path, n, percent):
                     least[a] = least[b] = min(least[a], least[b])
         if all(least[least[i]] == least[i] for i in sets):
             break
+    return least
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (2, 50)])
+def test_similar_groups(docs, no_docs, made_up_texts, tmp_path, n, percent):
+    sets = {}
+    for i, text in enumerate(made_up_texts):
+        words = (text or "").encode().lower().split()
+        sets[3 * i] = {tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
+    least = least_linked(sets, percent)
     found = jaccard.similar_groups(docs, str(tmp_path / "a"), n, percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
         i: (len(sets[i]), least[i]) for i in sets
@@ -100,6 +108,25 @@ def test_similar_groups(docs, no_docs, made_up_texts, tmp_path, n, percent):
     assert jaccard.similar_groups(no_docs, str(tmp_path / "b"), n, percent).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 55])
+def test_similar_fingerprints(spark, tmp_path, percent):
+    pick = random.Random(percent)
+    sets: dict[int, set] = {0: set(), 1: {7}, 2: {7}, 3: {7, 8}, 4: set(range(4)), 5: set(range(5))}
+    for _ in range(25):  # groups of sets that differ in length and in some members
+        whole = pick.sample(range(-400, 400), pick.randint(5, 60))
+        for _ in range(6):
+            kept = pick.sample(whole, pick.randint(len(whole) * 3 // 4, len(whole)))
+            sets[len(sets)] = {*kept, *pick.sample(range(1000, 1010), 2)}
+    rows = [(i, list(s)) for i, s in sets.items()]
+    prints = spark.createDataFrame([*rows, (-1, None)], "doc_id long, fingerprint array<int>")
+    prints = prints.withColumn("fingerprint", F.array_sort("fingerprint"))
+    found = spotsigs.similar_fingerprints(prints, str(tmp_path / "a"), percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == least_linked(sets, percent) | {-1: -1}
+    assert len(found) == len(rows) + 1
+    assert len({r["component_id"] for r in found}) < len(rows)
+    assert spotsigs.similar_fingerprints(prints.limit(0), str(tmp_path / "b"), percent).count() == 0
+
+
 def test_mixture_follows_the_rates(spark, docs):
     many = spark.range(4_000).selectExpr("id as doc_id", "cast(id as string) as text", "if(id % 4 = 0, null, 'b') as source")
     rates = spark.createDataFrame([(None, 40.0), ("b", 0.5)], "source string, rate double")

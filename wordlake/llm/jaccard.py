@@ -22,11 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlake.llm.columns import SLICE_ROWS, add_columns, texts
-from wordlake.llm.components import connected_components
+from wordlake.llm.components import similar_components, with_least_member
 from wordlake.operators.joins import broadcast_if_small
 from wordlake.session import fresh_dir
 from wordlake.sources.tables import read_table, spread
@@ -141,12 +141,6 @@ def incidence(docs: DataFrame, n: int, percent: int, work: str) -> DataFrame:
     return add_columns(docs, "n_shingles long, node long, first array<bigint>", start, ["doc_id"])
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether the sizes and the places of the first shared n-gram allow a link."""
-    room = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-    return (100 + percent) * room >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
-
-
 def plausible(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     """Those of the node pairs ``a, b`` whose first n-grams leave room for a link.
 
@@ -228,50 +222,13 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
         return spark.read.parquet(f"{work}/{name}")
 
     matrix = kept(incidence(docs, n, percent, f"{work}/frequent"), "incidence")
-    same = Window.partitionBy("shingle")
-    rows = matrix.select("doc_id", "node", F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "shingle"))
-    shared = (
-        rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-        .withColumn("pivot", F.min(F.struct("doc_id", "node", "size", "place")).over(same))
-        .where("low <> high")
-        .select("shingle", F.struct("node", "size", "place").alias("row"), F.struct("pivot.node", "pivot.size", "pivot.place").alias("pivot"))
-        .where("row.node <> pivot.node")
-    )
-    shared = kept(shared, "shared")
-    ordered = lambda a, b: (F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b"))
-    stars = kept(shared.where(_possible("row", "pivot", percent)).select(*ordered("row", "pivot")).distinct(), "stars")
-    near = kept(plausible(stars, matrix, percent), "near_stars")
-    links = kept(linked(near, matrix, docs, n, percent), "links")
-    groups = connected_components(links, f"{work}/groups")
-
-    # What remains: sets that share an n-gram but are in different components.
-    apart = (
-        shared.join(broadcast_if_small(groups), F.col("row.node") == F.col("node"), "left")
-        .select("shingle", "row", F.coalesce("root", "row.node").alias("root"))
-        .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
-        .where("low <> high")
-        .select("shingle", "row", "root")
-    )
-    apart = kept(apart, "apart")
-    others = apart.select("shingle", F.col("row").alias("other"), F.col("root").alias("other_root"))
-    rest = (
-        apart.join(others, "shingle")
-        .where("row.node < other.node and root <> other_root")
-        .where(_possible("row", "other", percent))
-        .select(*ordered("row", "other"))
-        .distinct()
-    )
-    near = kept(plausible(kept(rest, "rest"), matrix, percent), "near_rest")
-    more = kept(linked(near, matrix, docs, n, percent), "more_links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), f"{work}/all_groups")
-
-    placed = matrix.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    placed = placed.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
-    )
+    rows = matrix.select("doc_id", "node", F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "entry"))
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        return linked(kept(plausible(pairs, matrix, percent), f"near_{name}"), matrix, docs, n, percent)
+
+    groups = similar_components(rows, percent, compare, work)
+    return with_least_member(matrix.select("doc_id", "n_shingles", "node"), groups)
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,10 +4,14 @@ Every common word of a text is an anchor. It and the next few content words
 after it form a signature, and a document's fingerprint is its set of
 signatures. Running text is full of anchors while menus and lists have few, so
 the fingerprint follows the natural-language part of a document.
+
+Documents with similar fingerprints are found in partitions by set length, which
+are so wide that similar sets lie in the same or in neighbouring ones.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordlake.llm.columns import add_columns, texts
+from wordlake.llm.components import similar_components, with_least_member
 
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -29,6 +34,9 @@ ANCHORS = frozenset(
 # Content words in a signature.
 CHAIN = 3
 
+# Signatures that the common order puts last, by frequency. The bound only affects speed.
+FREQUENT = 1 << 16
+
 _WORD = re.compile(r"\w+")
 
 
@@ -84,3 +92,69 @@ def likeness(a: str, b: str, at_least: float = 0.0) -> Column:
         .when(small < at_least * large, 0.0)
         .otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
     )
+
+
+def _first_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``first``: the signatures of ``own`` of which similar sets share at least one, rare ones first."""
+    counts = sets.select(F.explode("own").alias("signature")).groupBy("signature").count()
+    total = sets.agg(F.sum(F.size("own"))).first()[0] or 0
+    # No more than FREQUENT signatures can each have this share of all.
+    often = counts.where((F.col("count") > 8) & (F.col("count") >= total / FREQUENT)).collect()
+    often = sorted((r["signature"], r["count"]) for r in often)
+    known = np.array([s for s, _ in often], np.int32)
+    times = np.array([n for _, n in often], np.int64)
+
+    def start():
+        def first(own: list[int]) -> np.ndarray:
+            s = np.array(own, np.int32)
+            s.sort()
+            if len(known):
+                near = np.minimum(np.searchsorted(known, s), len(known) - 1)
+                s = s[np.argsort(np.where(known[near] == s, times[near], 0), kind="stable")]
+            return s[: len(s) - -(-percent * len(s) // 100) + 1]
+
+        return lambda rows: [pa.array([first(x) for x in rows.column("own").to_pylist()], pa.list_(pa.int32()))]
+
+    return add_columns(sets, "first array<int>", start)
+
+
+def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> DataFrame:
+    """``doc_id, component_id``: groups of documents linked by similar fingerprints.
+
+    ``prints`` has ``doc_id`` and ``fingerprint``, a column of ``fingerprints``.
+    Two documents are linked if their sets' intersection is at least ``percent``
+    (1 to 99) of the union; ``component_id`` is the least ``doc_id`` that links
+    lead to. Null and empty fingerprints stay alone. Equal fingerprints are
+    compared once for all their documents. Tables between the steps are kept
+    below the new folder ``work``.
+    """
+    spark = prints.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    node = F.when(F.size("fingerprint") > 0, F.xxhash64("fingerprint"))
+    members = prints.select("doc_id", node.alias("node"), "fingerprint")
+    sets = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("own"))
+    sets = kept(_first_signatures(kept(sets, "sets"), percent), "first")
+
+    # Linked sets differ in length by a factor below that of a partition, so the smaller
+    # one lies in the partition of the larger one or in the one before it.
+    width = 1.001 * math.log(100 / percent)
+    part = F.floor(F.log(F.size("own").cast("double")) / width).cast("long")
+    rows = (
+        sets.select("doc_id", "node", "first", F.size("own").alias("size"), F.explode(F.array(part, part + 1)).alias("part"))
+        .select("doc_id", "node", "size", "part", F.posexplode("first").alias("place", "signature"))
+        .select("doc_id", "node", "size", "place", F.struct("part", "signature").alias("entry"))
+    )
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        side = lambda node, own: sets.select(F.col("node").alias(node), F.col("own").alias(own))
+        sizes = F.size("left") + F.size("right")
+        alike = 100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right"))
+        enough = (100 + percent) * F.size(F.array_intersect("left", "right")) >= percent * sizes
+        return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(alike & enough).select("a", "b")
+
+    groups = similar_components(rows, percent, compare, work)
+    return with_least_member(members.select("doc_id", "node"), groups)
