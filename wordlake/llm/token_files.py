@@ -249,7 +249,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = spread(read_table(spark, tables, "documents").select("doc_id", "text"))
     tokenizer = tokenizer_file()
     width = id_width(tokenizer)
-    tokenize(docs, tokenizer, END_OF_DOCUMENT, ["doc_id"], width).write.parquet(f"{folder}/tokenized")
+    tokens = tokenize(docs, tokenizer, END_OF_DOCUMENT, ["doc_id"], width)
+    tokens.write.option("compression", "zstd").parquet(f"{folder}/tokenized")
     files = write_token_files(spark.read.parquet(f"{folder}/tokenized"), folder, width)
     return read_token_files(files).select(
         "doc_id",
