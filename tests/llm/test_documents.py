@@ -161,6 +161,19 @@ def test_fingerprints(docs, made_up_texts):
     assert 0.4 < len(a & b) / len(a | b) < 1 and not a & c
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    likeness = lambda a, b: len(a & b) / len(a | b)
+    prints = lambda words: set(spotsigs.signatures(" ".join(words)).tolist())
+    listed = [f"item{i * i % 97}x{i}" for i in range(300)]  # a made-up list
+    own = prints(listed)
+    assert 0.4 < likeness(own, prints(listed[:200] + [f"new{i}" for i in range(100)])) < 0.6
+    assert likeness(own, prints(listed[:3] + [f"new{i}" for i in range(297)])) < 0.05
+    for some in (listed[:40], [*listed[:9], "the", *listed[9:14], "of", "and", *listed[14:30]]):
+        for i in range(len(some)):  # every word counts, and only around its place
+            changed = prints([*some[:i], "changed", *some[i + 1 :]])
+            assert 0.4 < likeness(prints(some), changed) < 1, i
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(5, "http://a/ü b\r\n", "x"), (1, None, "x"), (2, "u", None), (3, "u", ""), (4, "u", "y" * 3_000_000), (None, "n", "z"), (7, "v", "q\r\n\r\nq")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)

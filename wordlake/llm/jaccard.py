@@ -39,7 +39,7 @@ FREQUENT = 1 << 20
 _REMEMBERED = 500_000
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -66,8 +66,8 @@ def ngram_sets(whole: list[str], n: int, hashes: dict[bytes, int] | None = None)
         size = min(n, len(words))
         total = np.full(len(words) - size + 1 if size else 0, size, np.uint64)
         for i in range(size):
-            total = _mixed(total) + codes[i : i + len(total)]
-        out.append(np.unique(_mixed(total)))
+            total = mixed(total) + codes[i : i + len(total)]
+        out.append(np.unique(mixed(total)))
     return out
 
 
@@ -125,7 +125,7 @@ def incidence(docs: DataFrame, n: int, percent: int, work: str) -> DataFrame:
             if len(hashes) > _REMEMBERED:
                 hashes.clear()
             sets = ngram_sets(texts(rows, "text"), n, hashes)
-            nodes = [int(_mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
+            nodes = [int(mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
             firsts = []
             for node, s in zip(nodes, sets):
                 firsts.append(None if node is None or node in written else first(s))

@@ -2,8 +2,10 @@
 
 Every common word of a text is an anchor. It and the next few content words
 after it form a signature, and a document's fingerprint is its set of
-signatures. Running text is full of anchors while menus and lists have few, so
-the fingerprint follows the natural-language part of a document.
+signatures. Tables, menus, lists and texts of other languages have few common
+words or none. Where they are missing, the content word of least hash among
+neighbours is an anchor, so that every word is in some signature and a change
+only affects the signatures around it.
 
 Documents with similar fingerprints are found in partitions by set length, which
 are so wide that similar sets lie in the same or in neighbouring ones.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wordlake.llm.columns import add_columns, texts
 from wordlake.llm.components import similar_components, with_least_member
+from wordlake.llm.jaccard import mixed
 
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -37,28 +40,50 @@ CHAIN = 3
 # Signatures that the common order puts last, by frequency. The bound only affects speed.
 FREQUENT = 1 << 16
 
+# Words whose hashes a task remembers.
+_REMEMBERED = 500_000
+
 _WORD = re.compile(r"\w+")
 
 
-def signatures(text: str) -> np.ndarray:
+class _Codes(dict):
+    """64-bit hashes of words, odd ones for common words."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word.encode()) & ~1 | (word in ANCHORS)
+        return value
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
+def signatures(text: str, codes: dict[str, int] | None = None) -> np.ndarray:
     """A text's distinct signatures as sorted 32-bit hashes.
 
     The start of the text is an anchor too, so every text with a word has a
-    signature. A text of other characters has one, an empty text none.
+    signature. Of any ``CHAIN + 1`` content words without a common word between
+    them one is an anchor, which leaves no gap between signatures. A text of
+    other characters has one signature, an empty text none.
     """
+    codes = _Codes() if codes is None else codes
     words = _WORD.findall(text.lower())
-    content = [w for w in words if w not in ANCHORS]
-    if not content:
+    hashes = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    common = hashes % 2 == 1
+    content = hashes[~common]
+    if not len(content):
         whole = " ".join(words) or text.strip()
         return np.array([xxhash.xxh32_intdigest(whole.encode())] if whole else [], np.uint32)
-    chains = {("", *content[:CHAIN])}
-    at = 0
-    for word in words:
-        if word in ANCHORS:
-            chains.add((word, *content[at : at + CHAIN]))
-        else:
-            at += 1
-    return np.unique(np.array([xxhash.xxh32_intdigest(" ".join(c).encode()) for c in chains], np.uint32))
+    earlier = np.cumsum(common)[~common]  # common words before each content word
+    alone = np.flatnonzero(earlier[CHAIN:] == earlier[:-CHAIN])
+    near = np.stack([content[alone + i] for i in range(CHAIN + 1)])
+    least = _distinct(alone + near.argmin(axis=0))
+    anchors = np.concatenate([np.zeros(1, np.uint64), hashes[common], content[least]])
+    after = np.concatenate([[0], np.cumsum(~common)[common], least + 1])
+    content = np.append(content, np.zeros(CHAIN, np.uint64))
+    for i in range(CHAIN):
+        anchors = mixed(anchors) + content[after + i]
+    return _distinct(np.sort(mixed(anchors).astype(np.uint32)))
 
 
 def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
@@ -68,10 +93,14 @@ def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None
     """
 
     def start():
+        codes = _Codes()
+
         def step(rows):
+            if len(codes) > _REMEMBERED:
+                codes.clear()
             out = []
             for column in columns:
-                sets = [signatures(t) for t in texts(rows, column)]
+                sets = [signatures(t, codes) for t in texts(rows, column)]
                 ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
                 out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32))))
             return out
