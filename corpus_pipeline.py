@@ -26,10 +26,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id of each group that shares most five-word sequences."""
-    groups = jaccard.similar_groups(docs.select("doc_id", "text"), fresh_dir(spark, "near-copies"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of least id of each group that shares most five-word sequences.
+
+    Ids may be missing or repeated, so every row gets a key of its own. Exactly
+    one row of a group stays, one without an id only if no other has one.
+    """
+    work = fresh_dir(spark, "near-copies")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    groups = jaccard.similar_groups(rows.select(F.col("key").alias("doc_id"), "doc.text"), f"{work}/similar")
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+    groups.join(rows.select("key", "doc.doc_id"), "key").write.parquet(f"{work}/members")
+    members = spark.read.parquet(f"{work}/members")
+    least = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(least.alias("least")).select("least.key")
+    copies = members.join(kept, "key", "left_anti").select("key")
+    return rows.join(broadcast_if_small(copies), "key", "left_anti").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
