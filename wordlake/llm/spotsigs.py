@@ -154,8 +154,8 @@ def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> Dat
     Two documents are linked if their sets' intersection is at least ``percent``
     (1 to 99) of the union; ``component_id`` is the least ``doc_id`` that links
     lead to. Null and empty fingerprints stay alone. Equal fingerprints are
-    compared once for all their documents. Tables between the steps are kept
-    below the new folder ``work``.
+    compared once for all their documents. Further columns of ``prints`` are
+    passed on. Tables between the steps are kept below the new folder ``work``.
     """
     spark = prints.sparkSession
 
@@ -164,7 +164,8 @@ def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> Dat
         return spark.read.parquet(f"{work}/{name}")
 
     node = F.when(F.size("fingerprint") > 0, F.xxhash64("fingerprint"))
-    members = prints.select("doc_id", node.alias("node"), "fingerprint")
+    passed = [c for c in prints.columns if c != "fingerprint"]
+    members = prints.select(*passed, node.alias("node"), "fingerprint")
     sets = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("own"))
     sets = kept(_first_signatures(kept(sets, "sets"), percent), "first")
 
@@ -186,4 +187,4 @@ def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> Dat
         return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(alike & enough).select("a", "b")
 
     groups = similar_components(rows, percent, compare, work)
-    return with_least_member(members.select("doc_id", "node"), groups)
+    return with_least_member(members.select(*passed, "node"), groups)
