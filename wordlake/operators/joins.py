@@ -11,11 +11,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def _size_of(field: T.StructField) -> Column:
+def _size_of(c: Column, kind: T.DataType) -> Column:
     """Approximate in-memory bytes of one column value."""
-    c = F.col(field.name)
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(c, F.lit(0), lambda n, x: n + _size_of(x, kind.elementType))
+        return F.coalesce(total, F.lit(0)) + F.lit(8)
     return F.lit(8)
 
 
@@ -29,7 +31,7 @@ def broadcast_if_small(
     checkpointed table where that is costly. Beyond either bound the join stays
     a shuffle join, which adaptive execution may still convert at run time.
     """
-    row_bytes = sum((_size_of(f) for f in df.schema.fields), F.lit(0))
+    row_bytes = sum((_size_of(F.col(f.name), f.dataType) for f in df.schema.fields), F.lit(0))
     measured = df.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")
     ).first()
