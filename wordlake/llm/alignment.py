@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ PART_DOCUMENTS = 4096
 PART_LINKS = 2_000_000
 
 # Characters of words a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 2_000_000
+REMEMBERED_CHARS = 4_000_000
 
 # Index entries whose bits are unpacked at once.
 _TOGETHER = 1 << 17
@@ -75,7 +76,7 @@ class WordAligner(dict):
     """The alignment of words by their text, each with a space in front.
 
     A value holds the counts of tokens of both kinds, groups and links, the
-    groups as text, and the linked pairs as 64-bit codes: the first
+    groups as text, and the linked pairs as bytes of 64-bit codes: the first
     tokenizer's id in the upper half, the second's in the lower. It is None if
     the tokens of one tokenizer do not spell the word.
     """
@@ -86,17 +87,21 @@ class WordAligner(dict):
         self._a.no_truncation()
         self._a.no_padding()
         self._a.encode_special_tokens = True
-        as_byte = {c: b for b, c in enumerate(byte_characters())}
-        plain = lambda token: bytes(as_byte[c] for c in token) if all(c in as_byte for c in token) else token.encode()
-        self._a_bytes = {i: plain(token) for token, i in self._a.get_vocab().items()}
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self._b_bytes = []
+        as_byte = {c: b for b, c in enumerate(byte_characters())}
+        vocabulary = self._a.get_vocab()
+        first = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            first[i] = bytes(as_byte[c] for c in token) if as_byte.keys() >= set(token) else token.encode()
+        second = []
         for i in range(self._b.get_piece_size()):
             piece = self._b.id_to_piece(i)
             if "▁" in piece.lstrip("▁"):
                 raise ValueError(f"the piece {piece!r} reaches over a space")
-            byte = self._b.is_byte(i)
-            self._b_bytes.append(bytes([int(piece[3:5], 16)]) if byte else piece.replace("▁", " ").encode())
+            second.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode())
+        self._spelled = first, second
+        self._lengths = [np.array(list(map(len, side))) for side in self._spelled]
+        self._names = [str(i) for i in range(max(map(len, self._spelled)))]
         self._chars = 0
 
     def learn(self, words: list[str]) -> None:
@@ -108,27 +113,55 @@ class WordAligner(dict):
         self._chars += sum(map(len, new))
         for at in range(0, len(new), 4096):
             part = new[at : at + 4096]
-            first = self._a.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            for word, a, b in zip(part, first, self._b.encode(part, num_threads=1)):
-                self[word] = self._align(" " + word, a.ids, b)
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        spelled_a, spelled_b = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
-            return None
-        groups, links = [], []
-        i = j = first_i = first_j = end_a = end_b = 0
-        while i < len(a) or j < len(b):
-            if end_a <= end_b:
-                end_a, i = end_a + len(spelled_a[i]), i + 1
-            else:
-                end_b, j = end_b + len(spelled_b[j]), j + 1
-            if end_a == end_b:
-                left, right = a[first_i:i], b[first_j:j]
-                groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-                links += [x << 32 | y for x in left for y in right]
-                first_i, first_j = i, j
-        return (len(a), len(b), len(groups), len(links)), ";".join(groups), np.array(links, np.int64)
+            spaced = [" " + w for w in part]
+            first = [x.ids for x in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
+            second = self._b.encode(part, num_threads=1)
+            wrong = {i for side in (0, 1) for i in self._misspelled(side, (first, second)[side], spaced)}
+            right = [i for i in range(len(part)) if i not in wrong]
+            self.update(dict.fromkeys(part))
+            found = self._align([first[i] for i in right], [second[i] for i in right])
+            self.update(zip([part[i] for i in right], found))
+
+    def _misspelled(self, side: int, ids: list[list[int]], words: list[str]) -> Iterator[int]:
+        spell = self._spelled[side].__getitem__
+        for i, (own, word) in enumerate(zip(ids, words)):
+            if b"".join(map(spell, own)) != word.encode():
+                yield i
+
+    def _align(self, *ids: list[list[int]]) -> Iterator[tuple]:
+        """Align words whose tokens spell them; ``ids`` are those of both tokenizers."""
+        n = len(ids[0])
+        flat, ends, counts = [], [], []
+        for own, lengths in zip(ids, self._lengths):
+            counts.append(np.fromiter(map(len, own), np.int64, n))
+            flat.append(np.fromiter(chain.from_iterable(own), np.int64, counts[-1].sum()))
+            ends.append(np.cumsum(lengths[flat[-1]]))
+        # Both sides spell the same bytes, so ends at the same offset cut the words.
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group_a, group_b = (np.searchsorted(cuts, e) for e in ends)
+        size_a, size_b = (np.bincount(g, minlength=len(cuts)) for g in (group_a, group_b))
+
+        times = size_b[group_a]
+        partner = np.repeat((np.cumsum(size_b) - size_b)[group_a] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        links = (np.repeat(flat[0], times) << 32 | flat[1][partner]).tobytes()
+
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        turn = np.concatenate([2 * group_a, 2 * group_b + 1])[order]
+        mark = np.where(np.append(turn[1:] != turn[:-1], True)[: len(turn)], 1 + turn % 2, 0)
+        listed = [""] * (2 * len(order))
+        listed[::2] = map(self._names.__getitem__, np.concatenate(flat)[order].tolist())
+        listed[1::2] = map(",|;".__getitem__, mark.tolist())
+
+        last = np.cumsum(counts[0]) - 1  # every word has a token of both kinds
+        n_groups = np.diff(group_a[last], prepend=-1)
+        n_links = np.diff(np.cumsum(times)[last], prepend=0)
+        rows = np.stack([*counts, n_groups, n_links], axis=1)
+        text_ends = 2 * np.cumsum(counts[0] + counts[1])
+        link_ends = 8 * np.cumsum(n_links)
+        texts_from, links_from = [0, *text_ends.tolist()], [0, *link_ends.tolist()]
+        for i, row in enumerate(rows.tolist()):
+            groups = "".join(listed[texts_from[i] : texts_from[i + 1] - 1])
+            yield tuple(row), groups, links[links_from[i] : links_from[i + 1]]
 
 
 def _set_bits(words: np.ndarray) -> np.ndarray:
@@ -160,7 +193,7 @@ class _Part:
         split = [words_between_spaces(t) if t else [] for t in whole]
         words = list(set().union(*split))
         aligner.learn(words)
-        found = [aligner[w] or ((0, 0, 0, 0), "", np.zeros(0, np.int64)) for w in words]
+        found = [aligner[w] or ((0, 0, 0, 0), "", b"") for w in words]
         place = {w: i for i, w in enumerate(words)}
         codes = [np.fromiter(map(place.__getitem__, s), np.int64, len(s)) for s in split]
         spelled = np.array([aligner[w] is not None for w in words], bool)
@@ -179,7 +212,7 @@ class _Part:
         n = counts[word, 3]
         starts = np.cumsum(counts[:, 3]) - counts[:, 3]
         of_word = np.repeat(starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        pairs = np.concatenate([f[2] for f in found] or [np.zeros(0, np.int64)])[of_word]
+        pairs = np.frombuffer(b"".join([f[2] for f in found]), np.int64)[of_word]
         self.links.append(np.stack([np.repeat(document + first, n), pairs, np.repeat(times, n)]))
         self.n_links += len(pairs)
 
