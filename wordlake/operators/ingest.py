@@ -21,26 +21,30 @@ def distinct_requests(uploads: DataFrame) -> DataFrame:
     return uploads.dropDuplicates(["upload_id"])
 
 
-def overwrite(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply replacing uploads: per name the latest (requested_at, upload_id) wins.
+def last_uploads(incoming: DataFrame) -> DataFrame:
+    """Per name the upload of the latest (requested_at, upload_id).
 
-    ``current`` has ``bucket, name, size, content`` (one row per name);
-    ``incoming`` is upload rows. Names without an upload keep their stored
-    row with ``source = 'stored'``.
+    ``bucket, name, source, upload_id, size, content`` with the source ``upload``.
     """
     winners = incoming.groupBy(*KEY).agg(
         F.max_by("upload_id", F.struct("requested_at", "upload_id")).alias("upload_id")
     )
-    won = (
-        incoming.join(broadcast_if_small(winners.select("upload_id")), "upload_id", "left_semi")
-        .dropDuplicates(["upload_id"])
-        .select(*KEY, F.lit("upload").alias("source"), "upload_id", "size", "content")
-    )
-    kept = current.join(broadcast_if_small(winners.select(*KEY)), list(KEY), "left_anti").select(
+    won = incoming.join(broadcast_if_small(winners.select("upload_id")), "upload_id", "left_semi")
+    return won.dropDuplicates(["upload_id"]).select(*KEY, F.lit("upload").alias("source"), "upload_id", "size", "content")
+
+
+def overwrite(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Apply replacing uploads to ``current``, which has ``bucket, name, size, content``.
+
+    ``incoming`` is upload rows. Names without an upload keep their stored
+    row with ``source = 'stored'``.
+    """
+    names = broadcast_if_small(incoming.select(*KEY).distinct())
+    kept = current.join(names, list(KEY), "left_anti").select(
         *KEY, F.lit("stored").alias("source"), F.lit(None).cast("bigint").alias("upload_id"),
         "size", "content",
     )
-    return won.unionByName(kept)
+    return last_uploads(incoming).unionByName(kept)
 
 
 def if_absent(stored_names: DataFrame, requests: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlake.operators import ingest
+from wordlake.operators.joins import broadcast_if_small
 from wordlake.session import fresh_dir
+from wordlake.sinks.store import add_objects, read_objects, replace_objects, write_objects
 from wordlake.sinks.tables import exists, write_next
 from wordlake.sources.objects import newest_versions
 from wordlake.sources.tables import read_table
@@ -15,48 +17,51 @@ OVERWRITE = ("none",)
 IF_ABSENT = "does_not_exist"
 
 
-def upload_overwrite(spark: SparkSession, tables: str, snapshot_root: str | None = None) -> DataFrame:
+def upload_overwrite(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Apply replacing uploads (precondition ``none`` or unset) to the current objects.
 
-    The result is written as a new snapshot of the store under
-    ``snapshot_root`` (a fresh folder by default), never over the input.
+    The result is a table of objects laid out by name at ``store`` (a fresh
+    folder by default), never over the input. It is first made from the newest
+    stored versions. Later uploads rewrite only the folders their names fall into.
     """
-    objects = read_table(spark, tables, "objects").select(
-        "bucket", "name", "generation", "size", "content"
-    )
-    current = newest_versions(objects).drop("generation")
     uploads = read_table(spark, tables, "uploads")
     incoming = uploads.where(
         F.col("precondition").isin(*OVERWRITE) | F.col("precondition").isNull()
     )
-    result = ingest.overwrite(current, incoming)
-    root = snapshot_root or fresh_dir(spark, "store-snapshots")
-    return write_next(spark, root, result)
+    store = store or fresh_dir(spark, "store")
+    if exists(spark, store):
+        replace_objects(ingest.last_uploads(incoming), store)
+    else:
+        objects = read_table(spark, tables, "objects").select("bucket", "name", "generation", "size", "content")
+        write_objects(ingest.overwrite(newest_versions(objects).drop("generation"), incoming), store)
+    return read_objects(spark, store)
 
 
 def upload_if_absent(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Accept store-only-if-absent uploads whose name is free; reject the rest and go on.
 
-    Accepted uploads are appended to the store table under ``store_root``
-    (a fresh folder by default); a replay then finds their names taken.
+    Taken names and accepted uploads are tables laid out by name under
+    ``store_root`` (a fresh folder by default). The names are first made from the
+    stored objects. A later batch reads only the folders its requests fall into,
+    and a replay finds its names taken.
     """
     root = store_root or fresh_dir(spark, "store-appends")
-    stored = read_table(spark, tables, "objects").select("bucket", "name")
-    if exists(spark, f"{root}/objects"):
-        stored = stored.unionByName(spark.read.parquet(f"{root}/objects").select("bucket", "name"))
     uploads = read_table(spark, tables, "uploads").where(F.col("precondition") == IF_ABSENT)
     requests = ingest.distinct_requests(
         uploads.select("upload_id", "bucket", "name", "requested_at")
     )
-    statuses = ingest.if_absent(stored, requests).select(
+    if not exists(spark, f"{root}/names"):
+        write_objects(read_table(spark, tables, "objects").select("bucket", "name").distinct(), f"{root}/names")
+    taken = read_objects(spark, f"{root}/names", requests)
+    statuses = ingest.if_absent(requests.limit(0) if taken is None else taken, requests).select(
         "upload_id", "bucket", "name", "requested_at", "status"
     )
     written = write_next(spark, root, statuses)
-    accepted = written.where(F.col("status") == ingest.ACCEPTED).select("upload_id")
-    content = ingest.distinct_requests(uploads.join(accepted, "upload_id", "left_semi"))
-    content.select("bucket", "name", "upload_id", "size", "content").write.mode("append").parquet(
-        f"{root}/objects"
-    )
+    accepted = written.where(F.col("status") == ingest.ACCEPTED)
+    chosen = broadcast_if_small(accepted.select("upload_id"))
+    content = ingest.distinct_requests(uploads.join(chosen, "upload_id", "left_semi"))
+    add_objects(content.select("bucket", "name", "upload_id", "size", "content"), f"{root}/objects")
+    add_objects(accepted.select("bucket", "name"), f"{root}/names")
     return written
 
 

@@ -84,6 +84,11 @@ MARKER_SCHEMA = T.StructType(
 )
 
 
+def _texts(rows: DataFrame) -> DataFrame:
+    """Rows with a column ``text``, decoded from ``content`` where they have none."""
+    return rows if "text" in rows.columns else with_text(rows)
+
+
 class LatestCountPublisher:
     """foreachBatch handler that republishes the counts of the newest version seen.
 
@@ -124,7 +129,7 @@ class LatestCountPublisher:
         if published and tuple(published[0][c] for c in self.order) >= key:
             return
         version = batch.where(F.col("id") == newest["id"])
-        write_csv_single(word_counts(with_text(version)), self.out)
+        write_csv_single(word_counts(_texts(version)), self.out)
         self.markers.write(spark.createDataFrame([newest], MARKER_SCHEMA), epoch)
 
 
@@ -169,8 +174,8 @@ class PerObjectCounter:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         newest = batch.groupBy("name").agg(F.max("generation").alias("generation"))
         versions = batch.join(broadcast_if_small(newest), ["name", "generation"], "left_semi")
-        self.versions.write(versions.select("name", "generation"), epoch)
-        counts = word_counts(with_text(versions), by=["name", "generation"], mode=self.mode)
+        self.versions.write(newest, epoch)
+        counts = word_counts(_texts(versions), by=["name", "generation"], mode=self.mode)
         self.counts.write(counts, epoch)
         if epoch and epoch % self.compact_every == 0:
             self._compact(batch.sparkSession, epoch)
@@ -289,7 +294,7 @@ def running_word_totals(
 
 # --- starting the counting streams on any arrivals ------------------------------------
 
-ARRIVAL_COLUMNS = ("id", "name", "generation", "time_created", "content")
+ARRIVAL_COLUMNS = ("id", "name", "generation", "time_created")
 
 
 def start_arrival_counts(
@@ -298,13 +303,15 @@ def start_arrival_counts(
 ):
     """Start the normalized count of arriving objects.
 
-    ``arrivals_stream`` has ``id, name, generation, time_created, content``.
+    ``arrivals_stream`` has ``id, name, generation, time_created`` and either
+    ``content`` or, with one row per line, ``text``.
     Mode ``latest`` publishes the newest arrival's counts as one CSV file in
     ``out``; mode ``per_object`` keeps one result per object name in a log
     under ``out`` (read it with ``PerObjectCounter(out).published``).
     Returns the running query.
     """
-    stream = arrivals_stream.select(*ARRIVAL_COLUMNS)
+    held = "text" if "text" in arrivals_stream.columns else "content"
+    stream = arrivals_stream.select(*ARRIVAL_COLUMNS, held)
     if mode == "latest":
         handler = LatestCountPublisher(out, f"{checkpoint}-published")
     elif mode == "per_object":
