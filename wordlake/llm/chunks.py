@@ -13,8 +13,8 @@ from collections.abc import Callable
 # A space that belongs to a longer run of whitespace or ends the text.
 _RUN = re.compile(r" (?:\s|\Z)")
 
-# Characters of chunks a worker remembers before it starts afresh, some 250 MB.
-REMEMBERED_CHARS = 8_000_000
+# Characters of chunks a worker remembers before it starts afresh, some 150 MB.
+REMEMBERED_CHARS = 5_000_000
 
 # Marks that end many words and always are a token apart from the letters before.
 _MARKS = ".,;:!?*#$%&"

@@ -38,6 +38,7 @@ def add_columns(
                 arrays = [rows.column(c) for c in kept]
                 arrays += [x if isinstance(x, pa.Array) else pa.array(x) for x in step(rows)]
                 yield pa.RecordBatch.from_arrays(arrays, names)
+        pa.default_memory_pool().release_unused()  # workers live on and serve other jobs
 
     return df.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ import numpy as np
 BUCKETS = 1 << 13
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def features(before: str, shape: str, after: str) -> tuple[int, ...]:
     """Hashed features of a word from its own shape and its neighbours' shapes."""
     digits = sum(c == "9" for c in shape)

@@ -36,7 +36,7 @@ from wordlake.sources.tables import read_table, spread
 FREQUENT = 1 << 20
 
 # Words whose hashes a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
