@@ -10,9 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from wordlake.llm import crf, jaccard, mixing, pii, quality, sharding, spotsigs, warc
+from wordlake.llm import crf, jaccard, mixing, pii, quality, sharding, spotsigs, storage, warc
 
 PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -26,7 +27,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     def right(kind: str, found: str) -> bool:
         digits = re.sub(r"[^0-9]", "", found)
         if kind == "ip":
-            return all(int(p) <= 255 for p in found.split("."))
+            return all(int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
         if kind == "card":
             return 14 <= len(digits) <= 19 and pii.luhn(digits)
         return kind == "email" or 10 <= len(digits) <= 15
@@ -40,7 +41,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def test_fixed_personal_data_matches_the_patterns(made_up_texts):
-    odd = ["a@b.c_d@e.f", "@x.y a@b", "1.2.3.4.5.6.7.8", "+1 2345678901+1 (23) 4567-8901", "4111-1111 1111-1111 1", "a@b.c@d.e"]
+    odd = ["0" * 5_000 + "12.1.2.3", "a@b.c_d@e.f", "@x.y a@b", "1.2.3.4.5.6.7.8", "+1 2345678901+1 (23) 4567-8901", "4111-1111 1111-1111 1", "a@b.c@d.e"]
     for text in [*odd, *(t or "" for t in made_up_texts)]:
         assert pii.fixed_spans(text) == plain_spans(text), text[:80]
     assert pii.luhn("4111111111111111") and not pii.luhn("4111111111111112")
@@ -56,6 +57,9 @@ def test_random_field_on_held_out_rows(spark, docs, no_docs):
     assert any("mail [EMAIL], or [PHONE]; [IP]" in r["text"] for r in found.values())
     # An invented card number with a wrong check digit: only the random field finds it.
     assert pii.find_spans(["pay 4111111111111112 now"], model) == [[(4, 2, 20, False)]]
+    # Invented numbers with separators standing free, and a long decimal.
+    assert pii.find_spans(["pay 4111 - 1111 - 1111 - 1112 now", "call 030 / 1234567"], model) == [[(4, 2, 29, False)], [(5, 3, 18, False)]]
+    assert pii.find_spans(["pi is 3.14159265358979 or so", "from 1999 - 2004 on"], model) == [[], []]
     assert pii.find_personal_data(no_docs, model).count() == 0
 
 
@@ -108,6 +112,13 @@ def test_similar_groups(docs, no_docs, made_up_texts, tmp_path, n, percent):
     assert jaccard.similar_groups(no_docs, str(tmp_path / "b"), n, percent).count() == 0
 
 
+def test_similar_groups_without_ids(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(7, text), (None, text + " more"), (None, text + " more"), (9, text + " other"), (None, None), (None, "alone")]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(str(r["component_id"]) for r in found) == ["7", "7", "7", "7", "None", "None"]
+
+
 @pytest.mark.parametrize("percent", [80, 55])
 def test_similar_fingerprints(spark, tmp_path, percent):
     pick = random.Random(percent)
@@ -188,4 +199,9 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r["payload_bytes"], r["record_type"]) == (len(body), "response" if original == page_id else "revisit")
         assert r["refers_to"] == (None if original == page_id else original)
         assert r["payload"] == (body if original == page_id else None)
+    for r in index.collect():
+        with storage.open_at_random(r["file"]) as f:
+            whole = zstandard.ZstdDecompressor().stream_reader(f.read(), read_across_frames=True).read()
+        heads = re.findall(rb"WARC/1\.1\r\n(.*?)\r\n\r\n", whole, re.S)
+        assert heads and all(b"WARC-Record-ID: <urn:" in h and re.search(rb"WARC-Date: \d{4}-\d\d-\d\dT", h) for h in heads)
     assert warc.read_records(warc.write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0

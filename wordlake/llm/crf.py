@@ -17,7 +17,6 @@ import numpy as np
 BUCKETS = 1 << 13
 
 
-@lru_cache(maxsize=50_000)
 def features(before: str, shape: str, after: str) -> tuple[int, ...]:
     """Hashed features of a word from its own shape and its neighbours' shapes."""
     digits = sum(c == "9" for c in shape)
@@ -28,6 +27,14 @@ def features(before: str, shape: str, after: str) -> tuple[int, ...]:
     return tuple(crc32(x.encode()) % BUCKETS for x in named)
 
 
+_remembered = lru_cache(maxsize=50_000)(features)
+
+
+def word_features(before: str, shape: str, after: str) -> tuple[int, ...]:
+    """``features``, remembered unless a shape is long."""
+    return (_remembered if len(before) + len(shape) + len(after) < 100 else features)(before, shape, after)
+
+
 def _total(scores: np.ndarray, axis: int) -> np.ndarray:
     top = scores.max(axis, keepdims=True)
     return np.log(np.exp(scores - top).sum(axis)) + top.squeeze(axis)

@@ -98,7 +98,9 @@ def frequent_ngrams(docs: DataFrame, n: int, work: str) -> np.ndarray:
 
 
 def incidence(docs: DataFrame, n: int, percent: int, work: str) -> DataFrame:
-    """``doc_id, n_shingles, node, first``: what other documents' sets are compared by.
+    """``doc_id, key, n_shingles, node, first``: what other documents' sets are compared by.
+
+    ``key`` is a 64-bit hash of the text.
 
     ``node`` is a 64-bit hash of the set, null for an empty one. ``first`` holds
     the first n-grams of the set in the common order: of a set of ``s``, similar
@@ -138,7 +140,8 @@ def incidence(docs: DataFrame, n: int, percent: int, work: str) -> DataFrame:
 
         return step
 
-    return add_columns(docs, "n_shingles long, node long, first array<bigint>", start, ["doc_id"])
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    return add_columns(rows, "n_shingles long, node long, first array<bigint>", start, ["doc_id", "key"])
 
 
 def plausible(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
@@ -174,13 +177,16 @@ def linked(pairs: DataFrame, matrix: DataFrame, docs: DataFrame, n: int, percent
         matrix.where("first is not null")
         .join(broadcast_if_small(wanted), "node", "left_semi")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("key").alias("key"))
     )
+    # Copies of a text have one key, and ids may be missing; one text for each node is enough.
+    needed = docs.withColumn("key", F.xxhash64("text")).join(broadcast_if_small(chosen), "key")
+    needed = needed.groupBy("node").agg(F.first("text").alias("text"))
 
     def start():
         return lambda rows: [pa.array([s.astype("<u8").tobytes() for s in ngram_sets(texts(rows, "text"), n)], pa.binary())]
 
-    sets = add_columns(docs.join(broadcast_if_small(chosen), "doc_id"), "shingles binary", start, ["node"])
+    sets = add_columns(needed, "shingles binary", start, ["node"])
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
 
@@ -212,7 +218,7 @@ def similar_groups(docs: DataFrame, work: str, n: int = 5, percent: int = 80) ->
     Two documents are linked if their sets' intersection is at least
     ``percent`` of the union. ``component_id`` is the least ``doc_id`` of all
     documents that links lead to. Null and empty texts have no n-grams and stay
-    alone. Ids should be unique: rows that share one are compared by either text.
+    alone. Ids may repeat or be missing; a component without any has a null id.
     Tables between the steps are kept below the new folder ``work``.
     """
     spark = docs.sparkSession

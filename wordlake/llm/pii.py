@@ -4,9 +4,9 @@ Fixed patterns find the regular forms. A conditional random field over word
 shapes adds what they miss, such as mistyped card numbers and phone numbers
 without a country code. It is trained from a small labelled table.
 
-Only a word with a digit or an ``@`` can be personal data; every other word
-has the label "outside". Such a word splits the chain, so labelling each run
-of words that do have one gives the same labels as labelling the whole text.
+Only words with a digit or an ``@``, and separators between them, can be personal
+data; every other word has the label "outside". Such a word splits the chain, so
+labelling each run of the others gives the same labels as labelling the whole text.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 
 _MARKED = re.compile(r"[0-9@]")
+_SEPARATORS = re.compile(r"[-/.()+]+")
 _WORD = re.compile(r"\S+")
 _OUTER = "\"'.,;:!?#*$%&|<>[]{}=~`"
 
@@ -69,7 +70,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """
     spans = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split(".")):
+        if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m.group().split(".")):
             spans.append((m.start(), 1, m.end()))
     for kind, pattern, low, high in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in pattern.finditer(text):
@@ -82,32 +83,46 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def shape(word: str) -> str:
-    """Letters as one ``a``, each digit as ``9`` up to 20 in a row, other characters kept."""
-    word = re.sub(r"[^\W\d_]+", "a", word.strip(_OUTER))
-    return re.sub(r"\d", "9", re.sub(r"(\d{20})\d+", r"\1", word))[:40]
+    """Letters as one ``a``, each digit as ``9``, other characters kept."""
+    return re.sub(r"\d", "9", re.sub(r"[^\W\d_]+", "a", word.strip(_OUTER)))
 
 
 def _runs(text: str) -> Iterator[tuple[list[re.Match], str, str]]:
-    """Runs of neighbouring words with a digit or ``@``, and the shapes around them."""
+    """Runs of neighbouring words with a digit or ``@``, and the shapes around them.
+
+    Words made of separators only belong to a run if it goes on after them.
+    """
     done = 0
     while mark := _MARKED.search(text, done):
         start = mark.start()
         while start > done and not text[start - 1].isspace():
             start -= 1
-        words, after = [], ""
+        words, between, after = [], [], ""
         for word in _WORD.finditer(text, start):
-            if not _MARKED.search(word.group()):
-                after = "a"
+            if _MARKED.search(word.group()):
+                words += [*between, word]
+                between = []
+            elif _SEPARATORS.fullmatch(word.group()):
+                between.append(word)
+            else:
+                between.append(word)
                 break
-            words.append(word)
+        if between:
+            after = shape(between[0].group())
+        end = start
+        while end and text[end - 1].isspace():
+            end -= 1
+        first = end
+        while first and not text[first - 1].isspace():
+            first -= 1
         done = words[-1].end()
-        yield words, "a" if start else "", after
+        yield words, shape(text[first:end]), after
 
 
 def sequence(words: list[str], before: str = "a", after: str = "a") -> list[tuple[int, ...]]:
     """The features of neighbouring words for the random field."""
     shapes = [before, *map(shape, words), after]
-    return [crf.features(*around) for around in zip(shapes, shapes[1:], shapes[2:])]
+    return [crf.word_features(*around) for around in zip(shapes, shapes[1:], shapes[2:])]
 
 
 def labelled_examples(spark: SparkSession, rows: int = 1_500, seed: int = 7) -> DataFrame:
@@ -120,10 +135,10 @@ def labelled_examples(spark: SparkSession, rows: int = 1_500, seed: int = 7) ->
     digits = lambda pattern: "".join(str(pick.randrange(10)) if c == "9" else c for c in pattern)
     name = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(3, 9)))
     forms = {
-        "card": ["9999999999999999", "999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"],
-        "phone": ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "+99 9 99 99 99 99", "999 9999 9999", "+99 999 9999999"],
+        "card": ["9999999999999999", "999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999", "9999 - 9999 - 9999 - 9999"],
+        "phone": ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "+99 9 99 99 99 99", "999 9999 9999", "+99 999 9999999", "999 / 9999999", "(999) 999 - 9999"],
     }
-    harmless = ["1999", "2024", "2.0", "9.9.9", "99:99", "2024-99-99", "99/99/2024", "9,999.99", "99%", "9", "99", "999", "99-99", "9999-9999", "99999"]
+    harmless = ["1999", "2024", "2.0", "9.9.9", "99:99", "2024-99-99", "99/99/2024", "9,999.99", "99%", "9", "99", "999", "99-99", "9999-9999", "99999", "9.99999999999999", "99.999999", "999.9999", "9 - 9", "9999 - 9999", "99 / 99"]
     table = []
     for _ in range(rows):
         words, tags = [], []
@@ -231,5 +246,6 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         *(count(k).alias(f"n_{k}") for k in KINDS),
         F.sha2(_listed(fixed), 256).alias("base_sha256"),
+        F.size("spans").cast("long").alias("n_spans"),
         _listed(F.col("spans")).alias("spans"),
     )

@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -58,7 +60,7 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
 
 
-def _record(page_id: int | None, url: str | None, first: int | None, payload: bytes) -> bytes:
+def _record(name: str, date: str, url: str | None, first: int | None, payload: bytes) -> bytes:
     kind = "response" if first is None else "revisit"
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = (
@@ -66,9 +68,7 @@ def _record(page_id: int | None, url: str | None, first: int | None, payload: by
         f"Content-Length: {len(payload)}\r\n\r\n"
     ).encode()
     body = http + (payload if first is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {kind}"]
-    if page_id is not None:
-        lines.append(f"WARC-Record-ID: <urn:page:{page_id}>")
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {quote(url, safe=_URI_CHARACTERS)}")
     if first is not None:
@@ -86,7 +86,7 @@ def _parse(record: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     stated = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name][10:-1]) if name in fields else None  # <urn:page:N>
+    number = lambda name: int(fields[name][10:-1]) if fields.get(name, "").startswith("<urn:page:") else None
     whole = fields["WARC-Type"] == "response"
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if whole and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
@@ -139,10 +139,12 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     """Write a record per row of ``page_id, url, html``; returns the index of the records.
 
     A null ``html`` is an empty payload. Payloads under ``min_bytes`` are stored
-    as responses even where they repeat. A page without an id gets a record
-    without one, and a row that repeats a page's id and payload is stored as
-    another response. Each task writes one archive.
+    as responses even where they repeat. A page without an id gets a record with
+    an id of its own, and a row that repeats a page's id and payload is stored as
+    another response. Records are dated when they are written. Each task writes
+    one archive.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     shared = broadcast_if_small(revisits(pages, min_bytes))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = (
@@ -158,7 +160,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             index = []
             for i in range(batch.num_rows):
                 page_id, url, body, first = (c[i].as_py() for c in batch.columns)
-                record = _record(page_id, url, first, body)
+                name = f"urn:page:{page_id}" if page_id is not None else uuid.uuid4().urn
+                record = _record(name, date, url, first, body)
                 frame, offset = bundle.add(record)
                 index.append((page_id, bundle.name, frame, offset, len(record)))
             columns = zip(*index)
@@ -202,6 +205,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 found = []
                 for row in batch.slice(at, 64).to_pylist():
                     if row["file"] != name:
+                        if f:
+                            f.close()
                         name, frame = row["file"], None
                         f = storage.open_at_random(name)
                         starts = _frame_starts(f, name)
@@ -211,6 +216,8 @@ def read_records(index: DataFrame) -> DataFrame:
                         unpacked = zstandard.decompress(f.read(starts[frame + 1] - starts[frame]))
                     found.append(_parse(unpacked[row["offset"] : row["offset"] + row["length"]]))
                 yield pa.RecordBatch.from_pylist(found, schema)
+        if f:
+            f.close()
 
     schema = pa.schema(
         [
