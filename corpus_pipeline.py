@@ -7,6 +7,8 @@ never costs more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,22 @@ from wordlake.session import fresh_dir
 from wordlake.sources.tables import read_table, spread
 
 
+def keeping_columns(docs: DataFrame, used: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` while all columns but the ``used`` ones have names that clash with nothing."""
+    names = [c if c in used else f"kept_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; null texts go too, having no words."""
     work = fresh_dir(spark, "quality")
-    columns = docs.columns
-    quality.with_measures(spread(docs)).write.parquet(work)
-    rated = quality.judge(spark.read.parquet(work))
-    return rated.where(~quality.failed() & (F.col("p_good") >= 0.5)).select(*columns)
+
+    def rate(rows: DataFrame) -> DataFrame:
+        quality.with_measures(spread(rows)).write.parquet(work)
+        rated = quality.judge(spark.read.parquet(work))
+        return rated.where(~quality.failed() & (F.col("p_good") >= 0.5))
+
+    return keeping_columns(docs, {"text"}, rate)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,19 +56,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the kind of personal data in its place."""
+    """Put the kind of personal data in its place; null texts become empty, repeated rows stay."""
     model = pii.train(pii.labelled_examples(spark))
-    found = pii.find_personal_data(docs, model, redacted="text")
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    n_chars = F.char_length("text").cast("long")
+    find = lambda rows: pii.find_personal_data(rows, model, redacted="text").withColumn("n_chars", n_chars)
+    return keeping_columns(docs, {"text", "n_chars"}, find)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that large sources do not dominate, and shuffle them."""
-    return mixing.mix(docs).select(*docs.columns)
+    """Repeat documents so that large sources do not dominate, and shuffle them.
+
+    Documents without a source form one of their own. Equal rows are repeated equally often.
+    """
+    return keeping_columns(docs, {"doc_id", "text", "source"}, mixing.mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """``doc_id, source, ids``: the token ids of each document, none for a null or empty text."""
     return bpe.encode(docs, bpe.tokenizer_file(), keep=["doc_id", "source"])
 
 
