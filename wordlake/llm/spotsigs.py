@@ -40,8 +40,11 @@ CHAIN = 3
 # Signatures that the common order puts last, by frequency. The bound only affects speed.
 FREQUENT = 1 << 16
 
+# The width of a partition by set length, in steps of the greatest ratio of linked lengths.
+PARTITION = 6
+
 # Words whose hashes a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -89,7 +92,8 @@ def signatures(text: str, codes: dict[str, int] | None = None) -> np.ndarray:
 def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """Add the signatures (array of int) of text columns; ``columns`` maps a text to its result.
 
-    Null texts count as empty and have an empty array.
+    Null texts count as empty and have an empty array. A text that repeats among
+    neighbouring rows, in whatever column, is fingerprinted once.
     """
 
     def start():
@@ -98,9 +102,11 @@ def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None
         def step(rows):
             if len(codes) > _REMEMBERED:
                 codes.clear()
-            out = []
+            out, known = [], {}
             for column in columns:
-                sets = [signatures(t, codes) for t in texts(rows, column)]
+                whole = texts(rows, column)
+                known.update((t, signatures(t, codes)) for t in set(whole).difference(known))
+                sets = [known[t] for t in whole]
                 ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
                 out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32))))
             return out
@@ -169,12 +175,13 @@ def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> Dat
     sets = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("own"))
     sets = kept(_first_signatures(kept(sets, "sets"), percent), "first")
 
-    # Linked sets differ in length by a factor below that of a partition, so the smaller
-    # one lies in the partition of the larger one or in the one before it.
-    width = 1.001 * math.log(100 / percent)
-    part = F.floor(F.log(F.size("own").cast("double")) / width).cast("long")
+    # A set is in the partition of its length, and in the next one if a linked set can be
+    # long enough to lie there. Partitions are wide, so that few sets are in two.
+    widest, width = 1.001 * math.log(100 / percent), PARTITION * math.log(100 / percent)
+    length = F.log(F.size("own").cast("double"))
+    parts = F.array_distinct(F.array(F.floor(length / width), F.floor((length + widest) / width)))
     rows = (
-        sets.select("doc_id", "node", "first", F.size("own").alias("size"), F.explode(F.array(part, part + 1)).alias("part"))
+        sets.select("doc_id", "node", "first", F.size("own").alias("size"), F.explode(parts).alias("part"))
         .select("doc_id", "node", "size", "part", F.posexplode("first").alias("place", "signature"))
         .select("doc_id", "node", "size", "place", F.struct("part", "signature").alias("entry"))
     )
