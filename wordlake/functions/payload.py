@@ -124,7 +124,10 @@ def decode_payload(df: DataFrame, keep: list[str], data: str = "data") -> DataFr
     Each step is its own projection, so the payload is parsed once and each
     field's value and type are read once per row.
     """
-    parsed = df.select(*keep, parse_object(F.col(data)).alias(PAYLOAD))
+    # The optimizer would copy the parsing into every filter on a payload column. It
+    # moves no filter past a value that depends on the partition, so this condition, which
+    # is always true, keeps the parsing in one place.
+    parsed = df.select(*keep, F.when(F.spark_partition_id() >= 0, parse_object(F.col(data))).alias(PAYLOAD))
     fields = [_field(F.col(PAYLOAD), key).alias(f"_v{i}") for i, (_, key, _) in enumerate(PAYLOAD_FIELDS)]
     values = parsed.select(*keep, *fields)
     indexes = range(len(PAYLOAD_FIELDS))

@@ -47,7 +47,7 @@ def finalize_events_for_bucket(
     spark: SparkSession, tables: str, bucket: str = INBOUND_BUCKET, event_type: str = E.FINALIZE
 ) -> DataFrame:
     """Notifications of one exact type from one bucket: the ones that start a job."""
-    decoded = decode_notifications(spark, tables)
+    decoded = E.decode(_notifications(spark, tables).where(F.col("event_type") == event_type))
     return E.of_type_and_bucket(decoded, bucket, event_type).select(
         "event_id", "delivered_at", "name", "generation"
     )
