@@ -294,7 +294,7 @@ def running_word_totals(
 
 # --- starting the counting streams on any arrivals ------------------------------------
 
-ARRIVAL_COLUMNS = ("id", "name", "generation", "time_created")
+ARRIVAL_COLUMNS = ("id", "name", "generation", "time_created", "content")
 
 
 def start_arrival_counts(
@@ -310,8 +310,8 @@ def start_arrival_counts(
     under ``out`` (read it with ``PerObjectCounter(out).published``).
     Returns the running query.
     """
-    held = "text" if "text" in arrivals_stream.columns else "content"
-    stream = arrivals_stream.select(*ARRIVAL_COLUMNS, held)
+    of_lines = "text" in arrivals_stream.columns
+    stream = arrivals_stream.select(*("text" if of_lines and c == "content" else c for c in ARRIVAL_COLUMNS))
     if mode == "latest":
         handler = LatestCountPublisher(out, f"{checkpoint}-published")
     elif mode == "per_object":
