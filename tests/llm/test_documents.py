@@ -162,6 +162,17 @@ def test_shards_fit_their_limit(docs, no_docs, tmp_path):
     assert sharding.write_shards(no_docs, str(tmp_path / "b")).count() == 0
 
 
+def test_equal_rows_fit_the_limit_too(spark, tmp_path):
+    rows = [(1, "x" * 1_000)] * 50 + [(2, "y" * 5_000)] * 3 + [(3, "z"), (4, None), (None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    held: dict[str, list[int]] = {}
+    for r in sharding.write_shards(docs, str(tmp_path / "a"), limit=4_000).collect():
+        held.setdefault(r["shard"], []).append(r["n_bytes"])
+    assert sorted(n for sizes in held.values() for n in sizes) == sorted(len(t or "") for _, t in rows)
+    assert all(sum(sizes) <= 4_000 or len(sizes) == 1 for sizes in held.values())
+    assert len(held) < 25
+
+
 def test_fingerprints(docs, made_up_texts):
     df = spotsigs.fingerprints(docs, {"text": "own"})
     sets = {r["doc_id"]: r["own"] for r in df.collect()}

@@ -31,7 +31,7 @@ def directory(sizes: DataFrame, limit: int, work: str) -> list[tuple[int, DataFr
     A table maps ``entry``, the value of so many leading bits, to ``shard``, the
     shortest prefix of them (as text, after an ``s``) under which no more than
     ``limit`` bytes lie. Only entries without such a prefix are in the next,
-    longer table. Rows that agree in all 64 bits stay in one shard.
+    longer table. Rows that agree in all 64 bits have one entry, whatever their size.
     """
     spark = sizes.sparkSession
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
@@ -58,11 +58,26 @@ def directory(sizes: DataFrame, limit: int, work: str) -> list[tuple[int, DataFr
         known, bits = bits + 1, min(64, bits + GROWTH)
 
 
+def split_equal(rows: DataFrame, sizes: DataFrame, limit: int, work: str) -> DataFrame:
+    """Deal equal rows over several shards where together they exceed ``limit``.
+
+    No bit of a hash can part them. They are written to the new folder ``work``,
+    and each run of as many as fit the limit is a shard of its own.
+    """
+    held = sizes.groupBy("hash").agg(F.sum("bytes").alias("held"), F.max("bytes").alias("each"))
+    large = broadcast_if_small(held.where((F.col("held") > limit) & (F.col("held") > F.col("each"))).select("hash", "each"))
+    rows.join(large, "hash").write.parquet(work)
+    written = rows.sparkSession.read.parquet(work).select("*", "_metadata.file_name", "_metadata.row_index")
+    file = F.regexp_replace("file_name", r"^part-(\d+)-.*-c(\d+)\..*$", "$1-$2")
+    run = F.floor(F.col("row_index") / F.greatest(F.lit(1), F.floor(F.lit(limit) / F.col("each"))))
+    dealt = written.withColumn("shard", F.format_string("%s-%s-%012d", "shard", file, run))
+    return rows.join(large, "hash", "left_anti").unionByName(dealt.select(*rows.columns))
+
+
 def assign_shards(docs: DataFrame, work: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Add ``shard`` and ``n_bytes``; the texts of a shard take at most ``limit`` bytes of UTF-8.
 
-    A text over the limit has a shard of its own, and equal rows share one
-    whatever their size. Null texts take no bytes. Columns of ``docs`` with
+    A text over the limit has a shard of its own. Null texts take no bytes. Columns of ``docs`` with
     these names are replaced. The directory is kept in the new folder ``work``.
     """
     columns = [c for c in docs.columns if c.lower() not in ("shard", "n_bytes")]
@@ -70,12 +85,15 @@ def assign_shards(docs: DataFrame, work: str, limit: int = SHARD_BYTES) -> DataF
     rows = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("hash"), n_bytes.alias("n_bytes"))
     rows.select("hash", F.col("n_bytes").alias("bytes")).write.parquet(f"{work}/sizes")
     sizes = docs.sparkSession.read.parquet(f"{work}/sizes")
-    shard = []
-    for bits, table in directory(sizes, limit, f"{work}/directory"):
+    shard, tables = [], directory(sizes, limit, f"{work}/directory")
+    for bits, table in tables:
         found = table.select(F.col("entry").alias(f"entry_{bits}"), F.col("shard").alias(f"shard_{bits}"))
         rows = rows.join(broadcast_if_small(found), _leading(F.col("hash"), bits) == F.col(f"entry_{bits}"), "left")
         shard.append(F.col(f"shard_{bits}"))
-    return rows.select("doc.*", F.coalesce(*shard, F.lit("s")).alias("shard"), "n_bytes")
+    rows = rows.select("doc", "hash", "n_bytes", F.coalesce(*shard, F.lit("s")).alias("shard"))
+    if tables[-1][0] == 64:
+        rows = split_equal(rows, sizes, limit, f"{work}/equal")
+    return rows.select("doc.*", "shard", "n_bytes")
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
