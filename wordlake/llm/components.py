@@ -69,7 +69,7 @@ def similar_components(
     ordered = lambda a, b: (F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b"))
     shared = (
         rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-        .withColumn("pivot", F.min(F.struct("doc_id", "node", "size", "place")).over(same))
+        .withColumn("pivot", F.min(F.struct("place", (-F.col("size")).alias("shorter"), "node", "size")).over(same))
         .where("low <> high")
         .select("entry", F.struct("node", "size", "place").alias("row"), F.struct("pivot.node", "pivot.size", "pivot.place").alias("pivot"))
         .where("row.node <> pivot.node")
