@@ -39,12 +39,19 @@ def _length(array: Column) -> Column:
     return F.size(F.coalesce(array, _no_words())).cast("bigint")
 
 
-def object_texts(spark: SparkSession, tables: str, *columns: str, newest: bool = False) -> DataFrame:
+def object_texts(
+    spark: SparkSession, tables: str, *columns: str, newest: bool = False, current: DataFrame | None = None
+) -> DataFrame:
     """``*columns, text`` for every object version, or only the newest ones.
 
-    The scan is spread before any join, so counting its partitions never
-    runs a shuffle.
+    ``current`` is a table that already holds just the newest versions, as kept
+    by :mod:`wordlake.streaming.current`. They are then read without a search
+    among all versions, and no content is shuffled. The scan is spread before
+    any join, so counting its partitions never runs a shuffle.
     """
+    if current is not None:
+        kept = current.select(*dict.fromkeys([*columns, "name", "content"]))
+        return with_text(spread(kept)).select(*columns, "text")
     wanted = dict.fromkeys([*columns, "bucket", "name", "generation", "content"] if newest
                            else [*columns, "name", "content"])
     objects = spread(read_table(spark, tables, "objects").select(*wanted))
@@ -175,56 +182,101 @@ def approx_top_words(
 
 
 # --- counts over current content (newest version of each name) --------------
+#
+# ``current`` may name a kept table of newest versions; see ``object_texts``.
 
-def wordcount_current_objects(spark: SparkSession, tables: str) -> DataFrame:
+def wordcount_current_objects(spark: SparkSession, tables: str, current: DataFrame | None = None) -> DataFrame:
     """Normalized word count over the newest version of every object."""
-    return word_counts(object_texts(spark, tables, newest=True))
+    return word_counts(object_texts(spark, tables, newest=True, current=current))
 
 
-def wordcount_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
+def wordcount_per_bucket(spark: SparkSession, tables: str, current: DataFrame | None = None) -> DataFrame:
     """Normalized word counts of what each bucket holds now."""
-    return word_counts(object_texts(spark, tables, "bucket", newest=True), by=["bucket"])
+    return word_counts(object_texts(spark, tables, "bucket", newest=True, current=current), by=["bucket"])
 
 
-def top_words_per_bucket(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+def top_words_per_bucket(
+    spark: SparkSession, tables: str, k: int = 20, current: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` most frequent normalized words of each bucket's current content."""
-    counts = wordcount_per_bucket(spark, tables)
+    counts = wordcount_per_bucket(spark, tables, current)
     ranked = top_k(counts, k, [F.col("count").desc(), F.col("word").asc()], by=["bucket"])
     return ranked.select("bucket", "rank", "word", "count")
 
 
-def word_object_frequency(spark: SparkSession, tables: str) -> DataFrame:
-    """Per normalized word: current objects containing it and its occurrences.
+def item_frequency(arrays: DataFrame, items: str, name: str) -> DataFrame:
+    """Per distinct item of an array column: ``name``, the rows that hold it and its occurrences.
 
-    Each object contributes one presence row per distinct word and one
-    occurrence row per token, so a single aggregation on the word does both.
+    Each row contributes one presence row per distinct item and one
+    occurrence row per item, so a single aggregation on the item does both.
     """
-    texts = object_texts(spark, tables, newest=True)
-    toks = texts.select(tokenize_normalized(F.col("text")).alias("t"))
-
-    def tagged(words: Column, presence: int) -> Column:
+    def tagged(values: Column, presence: int) -> Column:
         return F.transform(
-            words,
-            lambda w: F.struct(w.alias("word"), F.lit(presence).alias("o"), F.lit(1 - presence).alias("n")),
+            values,
+            lambda v: F.struct(v.alias("item"), F.lit(presence).alias("o"), F.lit(1 - presence).alias("n")),
         )
 
-    rows = toks.select(
-        F.explode(F.concat(tagged(F.col("t"), 0), tagged(F.array_distinct("t"), 1))).alias("r")
-    )
-    return rows.groupBy(F.col("r.word").alias("word")).agg(
+    both = F.concat(tagged(F.col(items), 0), tagged(F.array_distinct(items), 1))
+    return arrays.select(F.explode(both).alias("r")).groupBy(F.col("r.item").alias(name)).agg(
         F.sum("r.o").cast("bigint").alias("objects"),
-        F.sum("r.n").cast("bigint").alias("tokens"),
+        F.sum("r.n").cast("bigint").alias("occurrences"),
+    )
+
+
+def word_object_frequency(spark: SparkSession, tables: str, current: DataFrame | None = None) -> DataFrame:
+    """Per normalized word: current objects containing it and its occurrences."""
+    texts = object_texts(spark, tables, newest=True, current=current)
+    words = texts.select(tokenize_normalized(F.col("text")).alias("t"))
+    return item_frequency(words, "t", "word").withColumnRenamed("occurrences", "tokens")
+
+
+# Web addresses up to the next blank; only ASCII letters match in either case.
+WEB_ADDRESS = r"(?i:https?)://[^ \t\n\r\f]+"
+
+
+def pattern_matches(
+    spark: SparkSession, tables: str, pattern: str = WEB_ADDRESS, current: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct match of a regular expression in current text: ``match, count, objects``.
+
+    Matches are found from left to right, do not overlap and are returned as written.
+    """
+    texts = object_texts(spark, tables, newest=True, current=current)
+    found = texts.select(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("m"))
+    return item_frequency(found, "m", "match").select("match", F.col("occurrences").alias("count"), "objects")
+
+
+def next_words(spark: SparkSession, tables: str, current: DataFrame | None = None) -> DataFrame:
+    """How often each normalized word follows another within a line of current text.
+
+    ``word, next_word, count, share``; ``share`` is the pair's part of all pairs
+    that start with ``word``. Pairs are counted once and written; the totals per
+    word come from these counts, combined before they are shuffled.
+    """
+    ensure_checkpoint_dir(spark)
+    each_line = lines(object_texts(spark, tables, "name", newest=True, current=current), "name")
+    tokens = each_line.select(tokenize_normalized(F.col("line")).alias("t")).where(F.size("t") > 1)
+    pairs = tokens.select(F.explode(F.transform(
+        F.slice("t", F.lit(2), F.size("t") - 1),
+        lambda following, i: F.struct(F.col("t")[i].alias("word"), following.alias("next_word")),
+    )).alias("p"))
+    counts = pairs.groupBy("p.word", "p.next_word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    return counts.join(totals, "word").select(
+        "word", "next_word", "count", (F.col("count") / F.col("total")).alias("share")
     )
 
 
-def approx_distinct_words_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
+def approx_distinct_words_per_bucket(
+    spark: SparkSession, tables: str, current: DataFrame | None = None
+) -> DataFrame:
     """Estimate of distinct normalized words per bucket from HyperLogLog sketches.
 
     Each task builds one mergeable sketch per bucket (2^14 registers, about
     0.8% relative standard error), so the shuffle carries sketches, not words.
     A bucket whose objects hold no words has 0.
     """
-    texts = object_texts(spark, tables, "bucket", newest=True)
+    texts = object_texts(spark, tables, "bucket", newest=True, current=current)
     words = texts.select("bucket", F.explode_outer(tokenize_normalized(F.col("text"))).alias("word"))
     return words.groupBy("bucket").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_K)).cast("bigint").alias("distinct_words")

@@ -20,7 +20,8 @@ KEY = ["bucket", "name"]
 PARTS = 16
 
 
-def _part(parts: int) -> Column:
+def part_of(parts: int) -> Column:
+    """The folder that a row's name falls into."""
     return F.concat(F.pmod(F.xxhash64(*KEY), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
 
 
@@ -35,7 +36,7 @@ def _parts(spark: SparkSession, root: str) -> int | None:
 
 def write_objects(rows: DataFrame, root: str, parts: int = PARTS) -> None:
     """Make a new table of objects; fails if ``root`` exists."""
-    placed = rows.withColumn(PART, _part(parts))
+    placed = rows.withColumn(PART, part_of(parts))
     placed.repartition(parts, PART).write.partitionBy(PART).parquet(root)
 
 
@@ -52,13 +53,13 @@ def read_objects(spark: SparkSession, root: str, names: DataFrame | None = None)
 
 def touched(names: DataFrame, parts: int) -> list[str]:
     """The folders that ``names`` fall into, at most ``parts``."""
-    return sorted(r[0] for r in names.select(_part(parts)).distinct().collect())
+    return sorted(r[0] for r in names.select(part_of(parts)).distinct().collect())
 
 
 def add_objects(rows: DataFrame, root: str, parts: int = PARTS) -> None:
     """Append rows; nothing that is stored is written again."""
     parts = _parts(rows.sparkSession, root) or parts
-    rows.withColumn(PART, _part(parts)).write.mode("append").partitionBy(PART).parquet(root)
+    rows.withColumn(PART, part_of(parts)).write.mode("append").partitionBy(PART).parquet(root)
 
 
 def replace_objects(rows: DataFrame, root: str, parts: int = PARTS) -> None:
@@ -72,6 +73,6 @@ def replace_objects(rows: DataFrame, root: str, parts: int = PARTS) -> None:
     if stored is None:
         return write_objects(rows, root, parts)
     others = stored.join(broadcast_if_small(rows.select(*KEY)), KEY, "left_anti")
-    merged = others.unionByName(rows).withColumn(PART, _part(_parts(spark, root)))
+    merged = others.unionByName(rows).withColumn(PART, part_of(_parts(spark, root)))
     overwriting = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return overwriting.partitionBy(PART).parquet(root)
