@@ -55,6 +55,7 @@ _INDEX = pa.schema(
         ("pairs", _LONGS), ("n_docs", _LONGS), ("n_links_per_pair", _LONGS), ("bitmaps", pa.binary()),
     ]
 )
+_UNSPELLED = (0, 0, 0, 0), "", b""
 _SPACES = regex.compile(r"\s\s")
 
 
@@ -83,6 +84,7 @@ class WordAligner(dict):
 
     def __init__(self, tokenizer: str, pieces: bytes):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a = Tokenizer.from_str(tokenizer)
         self._a.no_truncation()
         self._a.no_padding()
@@ -193,10 +195,10 @@ class _Part:
         split = [words_between_spaces(t) if t else [] for t in whole]
         words = list(set().union(*split))
         aligner.learn(words)
-        found = [aligner[w] or ((0, 0, 0, 0), "", b"") for w in words]
+        found = [aligner[w] or _UNSPELLED for w in words]
         place = {w: i for i, w in enumerate(words)}
         codes = [np.fromiter(map(place.__getitem__, s), np.int64, len(s)) for s in split]
-        spelled = np.array([aligner[w] is not None for w in words], bool)
+        spelled = np.array([f is not _UNSPELLED for f in found], bool)
         codes = [c if spelled[c].all() else c[:0] for c in codes]
         listed = [f[1] for f in found]
         digest = lambda c: hashlib.sha256(";".join([listed[i] for i in c.tolist()]).encode()).hexdigest()
