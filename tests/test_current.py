@@ -102,3 +102,30 @@ def test_words_that_follow_words(spark, sf001, odd):
         got = {(r.word, r.next_word): (r["count"], r.share) for r in words.next_words(spark, tables).collect()}
         assert {k: n for k, (n, _) in got.items()} == dict(pairs)
         assert all(math.isclose(share, n / starts[word]) for (word, _), (n, share) in got.items())
+
+
+def test_a_batch_of_uploads_reads_only_the_folders_of_its_names(spark, tmp_path, monkeypatch):
+    from wordlake.sinks.current import put
+    from wordlake.streaming import uploads
+
+    root, stored = str(tmp_path / "run"), str(tmp_path / "stored")
+    names = spark.createDataFrame([(BUCKET, f"{i}.txt") for i in range(60)], "bucket string, name string")
+    put(names, stored, parts=8)
+    read = []
+
+    def watched(session, table, wanted):
+        found = read_current(session, table, wanted)
+        read.append(0 if found is None else len({os.path.dirname(f) for f in found.inputFiles()}))
+        return found
+
+    monkeypatch.setattr(uploads, "read_current", watched)
+    schema = "upload_id long, bucket string, name string, requested_at timestamp, size long, content binary"
+    rows = [(1, BUCKET, "5.txt", None, 1, b"a"), (2, BUCKET, "free.txt", None, 1, b"b")]
+    requests = spark.createDataFrame(rows, schema)
+    decide = uploads.UploadDecider(root, lambda: requests, lambda wanted: watched(spark, stored, wanted))
+    keys = requests.select("upload_id", "bucket", "name", "requested_at")
+    for epoch, want in [(0, {1: "rejected", 2: "accepted"})] * 2 + [(1, {1: "rejected", 2: "rejected"})]:
+        decide(keys, epoch)
+        statuses = decide.statuses.read(spark).where(f"epoch = {epoch}").collect()
+        assert {r.upload_id: r.status for r in statuses} == want
+    assert max(read) <= 2

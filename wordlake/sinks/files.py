@@ -29,6 +29,10 @@ def write_csv_single(df: DataFrame, folder: str) -> None:
     )
 
 
+# Lines of one part at most. Parts are read back whole, and a reader takes up to 2 GB.
+PART_LINES = 10_000_000
+
+
 def write_tsv_sorted(
     counts: DataFrame, folder: str, parts: int | None = None, word: str = "word", count: str = "count"
 ) -> None:
@@ -46,7 +50,7 @@ def write_tsv_sorted(
         .sortWithinPartitions(word)
         .select(F.concat_ws("\t", F.col(word), F.col(count).cast("string")).alias("value"))
     )
-    lines.write.mode("errorifexists").text(folder)
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", PART_LINES).text(folder)
 
 
 def split_counts(lines: DataFrame, *keep: str) -> DataFrame:

@@ -64,7 +64,8 @@ class AuditAppender:
     Each delivery is formatted on its own. A delivery already audited in an
     earlier batch (a row stored twice) is skipped by an anti join against
     the audit log; the log is partitioned by delivery day, so only the
-    folders of the days present in the batch are listed and read.
+    folders of the days present in the batch are listed. Of their files only
+    the parts within the batch's range of delivery times are read.
     """
 
     def __init__(self, root: str):
@@ -75,8 +76,11 @@ class AuditAppender:
         spark = batch.sparkSession
         deliveries = E.distinct_deliveries(batch).withColumn("day", utc_day(F.col("delivered_at")))
         days = [r.day for r in deliveries.select("day").distinct().collect()]
+        micros = F.unix_micros("delivered_at")
+        first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
         earlier = (
             self.log.read_partitions(spark, [d.isoformat() for d in days if d is not None], before=epoch)
+            .where(F.col("delivered_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
             .select("event_id", "delivered_at")
             .distinct()
         )
