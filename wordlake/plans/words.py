@@ -20,6 +20,7 @@ from wordlake.operators.counts import (
     top_k,
     word_counts,
 )
+from wordlake.operators.joins import broadcast_if_small
 from wordlake.operators.sequence import neighbours
 from wordlake.operators.sketches import heavy_hitters
 from wordlake.session import ensure_checkpoint_dir
@@ -166,6 +167,35 @@ def daily_token_volume(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def weekly_rising_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The ``k`` words whose use rose most clearly against the week before: ``week, rank, word, count, score``.
+
+    ``week`` is the Monday (UTC) of the versions' creation. The score is the
+    log-likelihood ratio of a word's share in both weeks. A week whose
+    predecessor has no words is left out.
+    """
+    ensure_checkpoint_dir(spark)
+    monday = F.date_sub(F.next_day(utc_day(F.col("time_created")), "Monday"), 7)
+    texts = object_texts(spark, tables, "time_created").select(monday.alias("week"), "text")
+    counts = word_counts(texts, by=["week"]).checkpoint()
+    totals = counts.groupBy("week").agg(F.sum("count").alias("total"))
+
+    def week_before(df: DataFrame, column: str) -> DataFrame:
+        return df.withColumn("week", F.date_add("week", 7)).withColumnRenamed(column, f"{column}_before")
+
+    # One row per week; words absent from the week before count 0 there.
+    weeks = broadcast_if_small(totals.join(week_before(totals, "total"), "week"))
+    both = counts.join(week_before(counts, "count"), ["week", "word"], "left").fillna(0, ["count_before"])
+    a, b, s, r = (F.col(c).cast("double") for c in ["count", "count_before", "total", "total_before"])
+    share = (a + b) / (s + r)
+    earlier = F.when(b > 0, b * F.log(b / (r * share))).otherwise(0.0)
+    rising = both.join(weeks, "week").where(a * r > b * s).withColumn(
+        "score", F.round(2 * (a * F.log(a / (s * share)) + earlier), 6)
+    )
+    ranked = top_k(rising, k, [F.col("score").desc(), F.col("word")], by=["week"])
+    return ranked.select("week", "rank", "word", "count", "score")
+
+
 def approx_top_words(
     spark: SparkSession, tables: str, share: float = 0.001, epsilon: float = 0.0001
 ) -> DataFrame:
