@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
@@ -55,6 +56,18 @@ def test_running_watch_sees_later_files(spark, tmp_path):
     assert counted(spark, tmp_path / "out") == {"a.txt": {"first": 1}, "b.txt": {"second": 1}}
 
 
+def test_running_watch_does_not_wait_between_full_batches(spark, tmp_path):
+    put(tmp_path / "in", a=b"first", b=b"second", c=b"third", d=b"fourth")
+    began = time.monotonic()
+    query = watch_and_count(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert time.monotonic() - began < 60
+    assert len(counted(spark, tmp_path / "out")) == 4
+
+
 def parts(store) -> dict[str, list[str]]:
     return {p: sorted(os.listdir(store / p)) for p in os.listdir(store) if p.startswith("part=")}
 

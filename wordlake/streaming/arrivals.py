@@ -172,9 +172,10 @@ class PerObjectCounter:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        newest = batch.groupBy("name").agg(F.max("generation").alias("generation"))
+        self.versions.write(batch.groupBy("name").agg(F.max("generation").alias("generation")), epoch)
+        # Read back, so that the batch's files are not opened again for it.
+        newest = batch.sparkSession.read.schema(VERSIONS_SCHEMA).parquet(self.versions.folder(epoch))
         versions = batch.join(broadcast_if_small(newest), ["name", "generation"], "left_semi")
-        self.versions.write(newest, epoch)
         counts = word_counts(_texts(versions), by=["name", "generation"], mode=self.mode)
         self.counts.write(counts, epoch)
         if epoch and epoch % self.compact_every == 0:

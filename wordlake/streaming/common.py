@@ -21,7 +21,9 @@ from wordlake.sinks.tables import MARKED, exists
 
 EPOCH = "epoch"
 COMPACTED = "_compacted"
-PROCESSING_INTERVAL = "1 minute"
+# How often a running stream looks for input. A batch that takes longer is followed by
+# the next at once, so a backlog of many batches is not held up by waiting.
+PROCESSING_INTERVAL = "1 second"
 
 
 def committed_children(
