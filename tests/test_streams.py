@@ -108,6 +108,25 @@ def test_replayed_raw_batch_is_not_written_twice(spark, tmp_path):
     assert sorted((r.name, r.word, r["count"]) for r in got) == [("1.txt", "a", 2), ("2.txt", "b", 1)]
 
 
+def test_raw_results_have_a_sorted_file_each_and_only_complete_batches_are_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    texts = {("a/x=1 +é.txt", 7): b"d b c a b", ("a/x=1 +é.txt", 8): b"a e", ("b", 8): b"f", ("empty", 1): b""}
+    batch = spark.createDataFrame([(*key, text) for key, text in texts.items()], "name string, generation long, content binary")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")  # an object's lines come in several pieces
+    try:
+        arrivals.RawCountWriter(out)(batch, 0)
+        (tmp_path / "out/batch=000000000001/name=b/generation=9").mkdir(parents=True)
+        (tmp_path / "out/batch=000000000001/name=b/generation=9/part-00000.txt").write_text("half\t1\n")
+        got = {(r.name, r.generation, r.word): r["count"] for r in arrivals.read_raw_counts(spark, out).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {(*key, w.decode()): n for key, text in texts.items() for w, n in Counter(text.split()).items()}
+    written = tmp_path / "out/batch=000000000000/name=a%2Fx%3D1 +é.txt/generation=7"
+    assert [p.read_text() for p in written.iterdir() if p.suffix == ".txt"] == ["a\t1\nb\t2\nc\t1\nd\t1\n"]
+
+
 def test_streams_equal_batch_jobs(spark, sf001):
     totals = arrivals.running_word_totals(spark, sf001)
     batch = words.word_counts(

@@ -7,21 +7,30 @@ checkpoint reads only files it has not seen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordlake.operators.counts import RAW, word_counts
 from wordlake.operators.joins import broadcast_if_small
-from wordlake.sinks.files import CSV_EXACT, split_counts, write_csv_single
-from wordlake.sinks.tables import MARKED, exists
-from wordlake.sources.files import read_text_parts
+from wordlake.sinks.files import (
+    CSV_EXACT,
+    LISTING,
+    read_text_folders,
+    split_counts,
+    write_csv_single,
+    write_text_folders,
+)
+from wordlake.sinks.tables import exists
 from wordlake.sources.objects import lines, object_uri, with_text
 from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, stream_table
 from wordlake.streaming.common import (
     EPOCH,
     BatchLog,
     KeyedChanges,
+    committed_children,
     run_to_end,
     start_batches,
     start_parquet_append,
@@ -225,7 +234,7 @@ class RawCountWriter:
 
     Batch ``n`` goes to ``<out>/batch=<n>/name=<name>/generation=<g>/``,
     one folder per object version, ``word<TAB>count`` sorted by word. A
-    replayed batch whose folder is complete (has ``_SUCCESS``) is skipped;
+    replayed batch whose folder is complete (lists its files) is skipped;
     an incomplete one is written again.
     """
 
@@ -235,30 +244,26 @@ class RawCountWriter:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         folder = f"{self.out}/batch={epoch:012d}"
-        if exists(spark, f"{folder}/_SUCCESS"):
+        if exists(spark, f"{folder}/{LISTING}/_SUCCESS"):
             return
         counts = word_counts(with_text(batch), by=["name", "generation"], mode=RAW)
         lines = (
-            counts.repartition("name", "generation")
+            counts.withColumn("name", F.nullif("name", F.lit("")))
+            .repartition("name", "generation")
             .sortWithinPartitions("name", "generation", "word")
-            .select(
-                F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"),
-                "name",
-                "generation",
-            )
+            .select("name", "generation", F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
         )
-        lines.write.mode("overwrite").options(**MARKED).partitionBy("name", "generation").text(folder)
+        write_text_folders(lines, folder)
 
 
 def read_raw_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Read back the per-arrival TSV folders as ``name, generation, word, count``."""
-    if not exists(spark, out):
+    """Read back the per-arrival TSV folders of complete batches as ``name, generation, word, count``."""
+    out = out.rstrip("/")
+    batches = committed_children(spark, out, "batch=", marker=f"{LISTING}/_SUCCESS")
+    if not batches:
         return spark.createDataFrame([], "name string, generation bigint, word string, count bigint")
-    df = split_counts(read_text_parts(spark, out), "path")
-    # Folder names escape special characters as %XX and leave '+' as it is.
-    escaped = F.regexp_replace(F.regexp_extract("path", "/name=([^/]*)/", 1), "\\+", "%2B")
-    generation = F.regexp_extract("path", "/generation=([0-9]+)/", 1).cast("bigint")
-    return df.select(F.url_decode(escaped).alias("name"), generation.alias("generation"), "word", "count")
+    lines = [read_text_folders(spark, f"{out}/batch={n:012d}") for n in batches]
+    return split_counts(reduce(DataFrame.unionAll, lines), "name", "generation")
 
 
 def raw_wordcount_arrivals(

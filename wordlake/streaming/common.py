@@ -27,9 +27,10 @@ PROCESSING_INTERVAL = "1 second"
 
 
 def committed_children(
-    spark: SparkSession, folder: str, prefix: str, after: int = -1, before: int | None = None
+    spark: SparkSession, folder: str, prefix: str, after: int = -1, before: int | None = None,
+    marker: str = "_SUCCESS",
 ) -> list[int]:
-    """Numbers ``n`` of sub-folders ``<prefix><n>`` holding a ``_SUCCESS`` marker, ascending.
+    """Numbers ``n`` of sub-folders ``<prefix><n>`` holding the file ``marker``, ascending.
 
     Only folders with ``after < n < before`` are looked into.
     """
@@ -44,7 +45,7 @@ def committed_children(
         if status.isDirectory() and name.startswith(prefix):
             n = int(name[len(prefix):])
             if after < n and (before is None or n < before):
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                if fs.exists(status.getPath().suffix(f"/{marker}")):
                     found.append(n)
     return sorted(found)
 
