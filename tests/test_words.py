@@ -6,6 +6,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_text as P
 from wordlake.plans import published, store, words
@@ -273,3 +274,13 @@ def test_validation_marks_and_line_endings(spark, case):
         kinds = [k for k, v in (("CRLF", crlf), ("CR", text.count("\r") - crlf), ("LF", text.count("\n") - crlf)) if v]
         ending = "none" if not kinds else kinds[0] if len(kinds) == 1 else "mixed"
         assert got[i] == (data.startswith(b"\xef\xbb\xbf"), ending), i
+
+
+def test_first_version_of_a_word_is_found_without_sorting_its_occurrences(spark, tmp_path):
+    rows = [("b", 2, "old new"), ("a", 2, "new"), ("c", 1, "old"), ("a", 3, "old new late"), ("c", 1, "old")]
+    objects = spark.createDataFrame([(i, i, t, x.encode()) for i, t, x in rows], "id string, name string, t long, content binary")
+    objects = objects.select("id", "name", F.timestamp_seconds("t").alias("time_created"), "content")
+    objects.write.parquet(f"{tmp_path}/objects.parquet")
+    found = words.word_first_seen(spark, str(tmp_path))
+    assert {(r.word, r.first_seen.second, r.first_id) for r in found.collect()} == {("old", 1, "c"), ("new", 2, "a"), ("late", 3, "a")}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -20,7 +20,7 @@ from wordlake.operators.counts import (
     top_k,
     word_counts,
 )
-from wordlake.operators.joins import broadcast_if_small
+from wordlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from wordlake.operators.sequence import neighbours
 from wordlake.operators.sketches import heavy_hitters
 from wordlake.session import ensure_checkpoint_dir
@@ -137,15 +137,26 @@ def vanishing_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def word_first_seen(spark: SparkSession, tables: str) -> DataFrame:
-    """When each normalized word first appeared, and in which version (least id on ties)."""
-    texts = object_texts(spark, tables, "id", "time_created")
-    words = texts.select(
-        "id", "time_created",
-        F.explode(F.array_distinct(tokenize_normalized(F.col("text")))).alias("word"),
+    """When each normalized word first appeared, and in which version (least id on ties).
+
+    Versions are numbered by time and id first. The least number of each word is
+    then kept in a hash table as large as a task's vocabulary; times and ids
+    themselves would have to be sorted with every occurrence of every word.
+    """
+    ensure_checkpoint_dir(spark)
+    # A row's key follows from the files' splits, which are the same in every scan.
+    objects = read_table(spark, tables, "objects").select("id", "time_created", "name", "content").withColumn(
+        "row", F.monotonically_increasing_id()
     )
-    first = words.groupBy("word").agg(F.min(F.struct("time_created", "id")).alias("f"))
-    return first.select(
-        "word", F.col("f.time_created").alias("first_seen"), F.col("f.id").alias("first_id")
+    versions = objects.select("row", "id", "time_created").orderBy("time_created", "id").withColumn(
+        "place", F.monotonically_increasing_id()
+    ).checkpoint()
+    places = broadcast_if_small(versions.select("row", "place"), max_rows=4 * BROADCAST_MAX_ROWS)
+    texts = with_text(spread(objects.select("row", "name", "content"))).join(places, "row")
+    words = texts.select("place", F.explode(F.array_distinct(tokenize_normalized(F.col("text")))).alias("word"))
+    first = words.groupBy("word").agg(F.min("place").alias("place"))
+    return first.join(versions, "place").select(
+        "word", F.col("time_created").alias("first_seen"), F.col("id").alias("first_id")
     )
 
 
