@@ -127,6 +127,13 @@ def test_raw_results_have_a_sorted_file_each_and_only_complete_batches_are_read(
     assert [p.read_text() for p in written.iterdir() if p.suffix == ".txt"] == ["a\t1\nb\t2\nc\t1\nd\t1\n"]
 
 
+def test_notified_versions_have_a_listed_file_each(spark, sf0001, tmp_path):
+    got = notification_streams.raw_wordcount_events(spark, sf0001, root=str(tmp_path)).select("name", "generation").distinct()
+    listed = spark.read.parquet(f"{tmp_path}/out/batch=000000000000/_files")
+    assert sorted(map(tuple, listed.select("name", "generation").collect())) == sorted(map(tuple, got.collect())) != []
+    assert all((tmp_path / "out/batch=000000000000" / r.file).exists() for r in listed.collect())
+
+
 def test_streams_equal_batch_jobs(spark, sf001):
     totals = arrivals.running_word_totals(spark, sf001)
     batch = words.word_counts(
