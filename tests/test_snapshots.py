@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
+from wordlake.sinks import tables
 from wordlake.sinks.tables import committed_versions, merge_snapshot, read_latest, write_next
 
 
@@ -23,3 +26,16 @@ def test_versions_follow_each_other_and_merges_read_the_latest(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 5), ("c", 3)]
     assert committed_versions(spark, root) == [0, 1, 2]
     assert sorted(tuple(r) for r in read_latest(spark, root).collect()) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark, tmp_path):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {n for n in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in n}
+    setting = spark.conf.get(tables.FREE_SHUFFLES)
+    before = held()
+    step = tables.write_step(spark.range(1_000).repartition(3), str(tmp_path / "step"))
+    until = time.monotonic() + 20
+    while held() - before and time.monotonic() < until:
+        time.sleep(0.1)  # files are deleted in the background
+    assert not held() - before
+    assert step.count() == 1_000 and spark.conf.get(tables.FREE_SHUFFLES) == setting

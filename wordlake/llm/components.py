@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordlake.operators.joins import broadcast_if_small
+from wordlake.sinks.tables import write_step
 
 
 def connected_components(links: DataFrame, work: str) -> DataFrame:
@@ -19,7 +20,6 @@ def connected_components(links: DataFrame, work: str) -> DataFrame:
     round is written below the new folder ``work``, so a lost executor costs
     one round at most.
     """
-    spark = links.sparkSession
     least = F.least("u", F.min("v").over(Window.partitionBy("u")))
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     before, step = None, 0
@@ -28,9 +28,7 @@ def connected_components(links: DataFrame, work: str) -> DataFrame:
         larger = both.select("u", "v", least.alias("m")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         seen = larger.where("u <> v").distinct().select("u", "v", least.alias("m"))
         smaller = seen.select(F.col("v").alias("u"), F.col("m").alias("v")).union(seen.select("u", "m"))
-        path = f"{work}/{step}"
-        smaller.where("u <> v").distinct().write.parquet(path)
-        edges = spark.read.parquet(path)
+        edges = write_step(smaller.where("u <> v").distinct(), f"{work}/{step}")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before or now[0] == 0:
             break
@@ -50,20 +48,16 @@ def similar_components(
 ) -> DataFrame:
     """``node, root`` of the sets that links lead to, as from ``connected_components``.
 
-    ``rows`` holds ``doc_id, node, size, place, entry``: for a document with the
-    set ``node`` of ``size`` members the first ones in an order common to all
-    sets, such that linked sets share one of them. ``compare`` takes node pairs
+    ``rows`` holds ``node, size, place, entry``: for a set ``node`` of ``size``
+    members the first ones in an order common to all sets, such that linked
+    sets share one of them. ``compare`` takes node pairs
     ``a, b`` and a name for its own tables and returns the linked pairs.
 
     Per entry, every set is first compared with one of them. Only those that are
     then still in different components are compared with each other. Tables
     between the steps are kept below the folder ``work``.
     """
-    spark = rows.sparkSession
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+    kept = lambda df, name: write_step(df, f"{work}/{name}")
 
     same = Window.partitionBy("entry")
     ordered = lambda a, b: (F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b"))

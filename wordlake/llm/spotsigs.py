@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from wordlake.llm.columns import add_columns, texts
 from wordlake.llm.components import similar_components, with_least_member
-from wordlake.llm.jaccard import mixed
+from wordlake.llm.jaccard import mixed, plausible
+from wordlake.operators.joins import broadcast_if_small
+from wordlake.sinks.tables import write_step
 
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -38,7 +41,7 @@ ANCHORS = frozenset(
 CHAIN = 3
 
 # Signatures that the common order puts last, by frequency. The bound only affects speed.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
 
 # The width of a partition by set length, in steps of the greatest ratio of linked lengths.
 PARTITION = 6
@@ -89,6 +92,24 @@ def signatures(text: str, codes: dict[str, int] | None = None) -> np.ndarray:
     return _distinct(np.sort(mixed(anchors).astype(np.uint32)))
 
 
+def printer() -> Callable[[list[list[str]]], list[pa.Array]]:
+    """A function that gives the signatures of columns of texts; a text that repeats among them is read once."""
+    codes = _Codes()
+
+    def prints(columns: list[list[str]]) -> list[pa.Array]:
+        if len(codes) > _REMEMBERED:
+            codes.clear()
+        out, known = [], {}
+        for whole in columns:
+            known.update((t, signatures(t, codes)) for t in set(whole).difference(known))
+            sets = [known[t] for t in whole]
+            ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
+            out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32))))
+        return out
+
+    return prints
+
+
 def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """Add the signatures (array of int) of text columns; ``columns`` maps a text to its result.
 
@@ -97,21 +118,8 @@ def fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None
     """
 
     def start():
-        codes = _Codes()
-
-        def step(rows):
-            if len(codes) > _REMEMBERED:
-                codes.clear()
-            out, known = [], {}
-            for column in columns:
-                whole = texts(rows, column)
-                known.update((t, signatures(t, codes)) for t in set(whole).difference(known))
-                sets = [known[t] for t in whole]
-                ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
-                out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32))))
-            return out
-
-        return step
+        prints = printer()
+        return lambda rows: prints([texts(rows, c) for c in columns])
 
     return add_columns(df, ", ".join(f"`{c}` array<int>" for c in columns.values()), start, keep)
 
@@ -129,15 +137,30 @@ def likeness(a: str, b: str, at_least: float = 0.0) -> Column:
     )
 
 
-def _first_signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``first``: the signatures of ``own`` of which similar sets share at least one, rare ones first."""
-    counts = sets.select(F.explode("own").alias("signature")).groupBy("signature").count()
-    total = sets.agg(F.sum(F.size("own"))).first()[0] or 0
+def _frequent(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures with a share of at least ``1 / FREQUENT``, and about how often they occur.
+
+    Each batch of sets passes on only those with that share of its own, so the
+    rare ones, nearly all, need no shuffle.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, times = np.unique(batch.column("fingerprint").flatten().to_numpy(zero_copy_only=False), return_counts=True)
+            often = times >= max(2, times.sum() / FREQUENT)
+            yield pa.RecordBatch.from_arrays([pa.array(found[often], pa.int32()), pa.array(times[often])], ["signature", "times"])
+
+    total = members.agg(F.sum(F.size("fingerprint"))).first()[0] or 0
+    counts = members.select("fingerprint").mapInArrow(count, "signature int, times long")
+    counts = counts.groupBy("signature").agg(F.sum("times").alias("times"))
     # No more than FREQUENT signatures can each have this share of all.
-    often = counts.where((F.col("count") > 8) & (F.col("count") >= total / FREQUENT)).collect()
-    often = sorted((r["signature"], r["count"]) for r in often)
-    known = np.array([s for s, _ in often], np.int32)
-    times = np.array([n for _, n in often], np.int64)
+    often = counts.where((F.col("times") > 8) & (F.col("times") >= total / FREQUENT)).toArrow().sort_by("signature")
+    return often["signature"].to_numpy(), often["times"].to_numpy()
+
+
+def _first_signatures(members: DataFrame, percent: int) -> DataFrame:
+    """``node, size, first``: the signatures of which similar sets share at least one, rare ones first."""
+    known, times = _frequent(members)
 
     def start():
         def first(own: list[int]) -> np.ndarray:
@@ -148,9 +171,11 @@ def _first_signatures(sets: DataFrame, percent: int) -> DataFrame:
                 s = s[np.argsort(np.where(known[near] == s, times[near], 0), kind="stable")]
             return s[: len(s) - -(-percent * len(s) // 100) + 1]
 
-        return lambda rows: [pa.array([first(x) for x in rows.column("own").to_pylist()], pa.list_(pa.int32()))]
+        return lambda rows: [pa.array([first(x) for x in rows.column("fingerprint").to_pylist()], pa.list_(pa.int32()))]
 
-    return add_columns(sets, "first array<int>", start)
+    sizes = members.select("node", F.size("fingerprint").alias("size"), "fingerprint")
+    sets = add_columns(sizes, "first array<int>", start, ["node", "size"])
+    return sets.groupBy("node").agg(F.first("size").alias("size"), F.first("first").alias("first"))
 
 
 def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> DataFrame:
@@ -161,33 +186,34 @@ def similar_fingerprints(prints: DataFrame, work: str, percent: int = 80) -> Dat
     (1 to 99) of the union; ``component_id`` is the least ``doc_id`` that links
     lead to. Null and empty fingerprints stay alone. Equal fingerprints are
     compared once for all their documents. Further columns of ``prints`` are
-    passed on. Tables between the steps are kept below the new folder ``work``.
+    passed on. ``prints`` is read several times, so it should be a written table.
+    Tables between the steps are kept below the new folder ``work``.
     """
-    spark = prints.sparkSession
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+    kept = lambda df, name: write_step(df, f"{work}/{name}")
 
     node = F.when(F.size("fingerprint") > 0, F.xxhash64("fingerprint"))
     passed = [c for c in prints.columns if c != "fingerprint"]
-    members = prints.select(*passed, node.alias("node"), "fingerprint")
-    sets = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("own"))
-    sets = kept(_first_signatures(kept(sets, "sets"), percent), "first")
+    members = prints.select(*passed, node.alias("node"))
+    filled = prints.select(node.alias("node"), "fingerprint").where("node is not null")
+    sets = kept(_first_signatures(filled, percent), "first")
 
     # A set is in the partition of its length, and in the next one if a linked set can be
     # long enough to lie there. Partitions are wide, so that few sets are in two.
     widest, width = 1.001 * math.log(100 / percent), PARTITION * math.log(100 / percent)
-    length = F.log(F.size("own").cast("double"))
+    length = F.log(F.col("size").cast("double"))
     parts = F.array_distinct(F.array(F.floor(length / width), F.floor((length + widest) / width)))
     rows = (
-        sets.select("doc_id", "node", "first", F.size("own").alias("size"), F.explode(parts).alias("part"))
-        .select("doc_id", "node", "size", "part", F.posexplode("first").alias("place", "signature"))
-        .select("doc_id", "node", "size", "place", F.struct("part", "signature").alias("entry"))
+        sets.select("node", "first", "size", F.explode(parts).alias("part"))
+        .select("node", "size", "part", F.posexplode("first").alias("place", "signature"))
+        .select("node", "size", "place", F.struct("part", "signature").alias("entry"))
     )
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda node, own: sets.select(F.col("node").alias(node), F.col("own").alias(own))
+        # Most pairs are told apart by their first signatures, so few need the whole sets.
+        pairs = kept(plausible(pairs, sets.withColumnRenamed("size", "n_shingles"), percent), f"near_{name}")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        held = filled.join(broadcast_if_small(wanted), "node", "left_semi").groupBy("node").agg(F.first("fingerprint").alias("own"))
+        side = lambda node, own: held.select(F.col("node").alias(node), F.col("own").alias(own))
         sizes = F.size("left") + F.size("right")
         alike = 100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right"))
         enough = (100 + percent) * F.size(F.array_intersect("left", "right")) >= percent * sizes
