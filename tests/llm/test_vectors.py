@@ -99,3 +99,20 @@ def test_similar_vectors_of_odd_tables(spark, tmp_path):
     found = lattice.similar_vectors(df, str(tmp_path / "a")).collect()
     assert sorted(map(str, map(tuple, found))) == ["(4, 2, 4)", "(4, 2, 4)", "(None, 2, 4)"]
     assert lattice.similar_vectors(df.limit(0), str(tmp_path / "b")).count() == 0
+
+
+@pytest.mark.parametrize("side, tables", [g[1:] for g in lattice.GRIDS])
+def test_near_vectors_share_a_cell(side, tables):
+    pick = np.random.default_rng(3)
+    unit = [(v := pick.normal(size=64)) / np.linalg.norm(v) for _ in range(1_000)]
+    cells = lattice.Cells(64, side, 0, tables)
+    shared = cells(np.array(unit)) == cells(np.array([near(pick, v, 0.9) for v in unit]))
+    assert shared.any(axis=1).mean() >= 0.98
+
+
+def test_tables_between_steps_are_small(spark, tmp_path):
+    vectors = np.random.default_rng(4).normal(size=(4_000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    assert lattice.similar_vectors(df, str(tmp_path / "a")).where("n_links = 0").count() == len(vectors)
+    written = sum(f.stat().st_size for f in (tmp_path / "a").rglob("*.parquet"))
+    assert written < 3 * 4 * vectors.size
