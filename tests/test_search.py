@@ -60,3 +60,25 @@ def test_a_search_reads_only_its_words(spark, indexed):
     _, index, _, _ = indexed
     plan = search.search(spark, index, ["Straße"])._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan and "EqualTo(word,straße)" in plan
+
+
+def test_words_are_counted_row_by_row(spark):
+    texts = spark.createDataFrame(
+        [("b", "n", "To be, or not to be"), ("b", "m", "one"), ("b", "e", " . "), (None, None, "x x"), ("b", "z", None)],
+        "bucket string, name string, text string",
+    )
+    counted = search.words_of_rows(texts)
+    assert {tuple(r) for r in counted.collect()} == {
+        ("b", "n", 6, "to", 2), ("b", "n", 6, "be", 2), ("b", "n", 6, "or", 1), ("b", "n", 6, "not", 1),
+        ("b", "m", 1, "one", 1), (None, None, 2, "x", 2),
+    }
+    # A table of all rows' words would take as much memory as a task has text.
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_rows_of_one_object_are_indexed_together(spark, tmp_path):
+    texts = spark.createDataFrame([("b", "n", "a b a")] * 2 + [("b", "m", "a")], "bucket string, name string, text string")
+    index = search.write_index(texts, str(tmp_path / "index"))
+    postings = {tuple(r) for r in spark.read.parquet(f"{index}/postings").select("name", "length", "word", "count").collect()}
+    assert postings == {("n", 3, "a", 4), ("n", 3, "b", 2), ("m", 1, "a", 1)}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordlake.functions.text import tokenize_normalized
@@ -18,6 +18,8 @@ from wordlake.operators.counts import top_k
 from wordlake.operators.joins import broadcast_if_small
 from wordlake.plans.words import object_texts
 from wordlake.session import fresh_dir
+from wordlake.sinks.tables import write_step
+from wordlake.sources.tables import scanned_bytes
 
 SEARCHES = ("well-known e-mail", "Straße", "ROCK'N'ROLL re-run")
 
@@ -26,16 +28,42 @@ SEARCHES = ("well-known e-mail", "Straße", "ROCK'N'ROLL re-run")
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# Bytes of counted words, as written, that one task puts in order.
+PART_BYTES = 16 * 1024 * 1024
+
+
+def words_of_rows(texts: DataFrame) -> DataFrame:
+    """``bucket, name, length, word, count``: how often each row's text has each of its words.
+
+    A row's words are sorted, so that equal ones follow one another, and no row needs another one.
+    """
+    words = texts.select("bucket", "name", F.sort_array(tokenize_normalized(F.col("text"))).alias("t"))
+    # The last of equal words, with the number of words up to it.
+    last = F.transform("t", lambda word, i: F.when(
+        ~word.eqNullSafe(F.get("t", i + 1)), F.struct(word.alias("word"), (i + 1).alias("end"))
+    ))
+    ends = words.select("bucket", "name", F.size("t").cast("bigint").alias("length"), F.filter(last, F.isnotnull).alias("ends"))
+    before = lambda i: F.coalesce(F.get("ends", i - 1)["end"], F.lit(0))
+    each = F.transform("ends", lambda x, i: F.struct(x["word"].alias("word"), (x["end"] - before(i)).cast("bigint").alias("count")))
+    return ends.select("bucket", "name", "length", F.inline(each))
+
 
 def write_index(texts: DataFrame, index: str) -> str:
     """Index ``bucket, name, text``, one row per object, in the new folder ``index``; returns it."""
     spark = texts.sparkSession
-    tokens = texts.select("bucket", "name", tokenize_normalized(F.col("text")).alias("t"))
-    each = tokens.select("bucket", "name", F.size("t").cast("bigint").alias("length"), F.explode("t").alias("word"))
-    postings = each.groupBy("bucket", "name", "length", "word").agg(F.count(F.lit(1)).alias("count"))
+    counted = write_step(words_of_rows(texts), fresh_dir(spark, "counted-words"))
     # A frequent word spreads over many files, since names are part of the order.
     order = ["word", "bucket", "name"]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{index}/postings")
+    parts = scanned_bytes(counted) // PART_BYTES
+    many = [parts] if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    # Rows of one object are added up as they follow one another in this order. A
+    # hash table of all objects' words would be as large as a task's whole input.
+    same = Window.partitionBy(*order, "length").orderBy("count")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    postings = counted.repartitionByRange(*many, *order).select(
+        "bucket", "name", "length", "word", F.sum("count").over(whole).alias("count"), F.row_number().over(same).alias("row")
+    )
+    postings.where("row = 1").drop("row").sortWithinPartitions(*order).write.parquet(f"{index}/postings")
     written = spark.read.parquet(f"{index}/postings")
     written.groupBy("word").agg(F.count(F.lit(1)).alias("objects")).write.parquet(f"{index}/words")
     lengths = written.select("bucket", "name", "length").distinct()
