@@ -404,3 +404,16 @@ def test_notified_counts_follow_new_events(spark, tmp_path, monkeypatch):
     finally:
         for query in queries.values():
             query.stop()
+
+
+def test_many_small_files_of_notifications_are_counted_at_once(spark, tmp_path):
+    tables, root = str(tmp_path / "t"), tmp_path / "run"
+    stage(spark, tables, 0, [version("1.txt", n, f"a a {n}", n) for n in range(1, 41)])
+    told = spark.createDataFrame([notification(f"e{n}", n, n) for n in range(1, 41)], NOTIFICATION_SCHEMA)
+    told.coalesce(1).repartition(40).write.parquet(f"{tables}/notifications.parquet")
+    got = notification_streams.raw_wordcount_events(spark, tables, BUCKET, str(root)).collect()
+    assert sorted((r.generation, r.word, r["count"]) for r in got) == sorted(
+        x for n in range(1, 41) for x in [(n, "a", 2), (n, str(n), 1)]
+    )
+    # Each batch searches all stored objects.
+    assert [p.name for p in (root / "out").iterdir()] == ["batch=000000000000"]

@@ -39,6 +39,10 @@ from wordlake.streaming.common import (
 INBOUND_BUCKET = "lake-inbound-4q7x"
 ARCHIVE_BUCKET = "lake-archive-4q7x"
 
+# Bytes of notifications in one batch of counts. Every batch searches the stored objects,
+# so a backlog of many small files is taken up in few batches.
+COUNTED_BYTES = 128 * 1024 * 1024
+
 
 def notification_stream(
     spark: SparkSession, tables: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
@@ -262,9 +266,10 @@ def start_notified_counts(
 
 def _count_notified(spark: SparkSession, tables: str, bucket: str, root: str, mode: str) -> str:
     """Count all versions notified so far; returns the folder of the results."""
+    notifications = stream_table(spark, tables, "notifications", max_bytes_per_trigger=COUNTED_BYTES)
     run_to_end(
         start_notified_counts(
-            notification_stream(spark, tables), lambda: read_table(spark, tables, "objects"), bucket,
+            notifications, lambda: read_table(spark, tables, "objects"), bucket,
             f"{root}/out", f"{root}/checkpoint", mode, available_now=True,
         )
     )
