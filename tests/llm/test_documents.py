@@ -183,6 +183,22 @@ def test_fingerprints(docs, made_up_texts):
     assert 0.4 < len(a & b) / len(a | b) < 1 and not a & c
 
 
+def test_texts_have_the_same_signatures_together_as_alone(monkeypatch):
+    stored = {  # of earlier runs, whose fingerprints stay comparable
+        "The cat sat on the mat, and a dog lay down.": [1741116446, 2057364056, 2240658209, 2288699584, 2872412046, 3672841932],
+        "one two three four five six seven": [617108850, 1514413290, 3692791913],
+        "of the": [3694431759], " ?! ": [1198839303], "": [], "word": [4049588055],
+    }
+    pick = random.Random(1)
+    words = ["the", "of", "in", "a", "cat", "dog", "sun", "door", "ΑΣ", "?", "\n"]
+    mixed = [*stored, *(" ".join(pick.choices(words, k=pick.randrange(30))) for _ in range(300))]
+    alone = [spotsigs.signatures(t).tolist() for t in mixed]
+    assert alone[: len(stored)] == [*stored.values()]
+    for together in (1, 50, 1 << 14):
+        monkeypatch.setattr(spotsigs, "_TOGETHER", together)
+        assert [s.tolist() for s in spotsigs.signature_sets(mixed)] == alone
+
+
 def test_fingerprints_cover_texts_without_common_words():
     likeness = lambda a, b: len(a & b) / len(a | b)
     prints = lambda words: set(spotsigs.signatures(" ".join(words)).tolist())

op8_fingerprints: fingerprint many texts with one pass over their words

Symptom: Fingerprints took 0.5 ms of Python for a text of 400 words, half of it in numpy calls on arrays too short to pay for the call.
Evidence: A measured run showed 1017 CPU seconds per GB on 0.51 GB, of which 747 were Python; the slowest stage, which fingerprints texts, took 257 task seconds.
Fix: Signatures are computed for some 16,000 words at a time, and the rare signatures of 256 sets with one sort; all results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1456 -> 1141 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 10011 -> 7201 s, shuffle 19.88 -> 19.88 GB, spill 0.00 -> 0.00 GB, read 44.30 -> 44.30 GB, longest task 78 -> 53 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 803 -> 671 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -16,9 +16,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +51,9 @@ PARTITION = 6
 # Words whose hashes a task remembers.
 _REMEMBERED = 200_000
 
+# Words of short texts whose signatures are computed at once.
+_TOGETHER = 1 << 14
+
 _WORD = re.compile(r"\w+")
 
 
@@ -72,24 +77,53 @@ def signatures(text: str, codes: dict[str, int] | None = None) -> np.ndarray:
     them one is an anchor, which leaves no gap between signatures. A text of
     other characters has one signature, an empty text none.
     """
+    return signature_sets([text], codes)[0]
+
+
+def signature_sets(whole: list[str], codes: dict[str, int] | None = None) -> list[np.ndarray]:
+    """The ``signatures`` of each text, computed for some thousand words at a time."""
     codes = _Codes() if codes is None else codes
-    words = _WORD.findall(text.lower())
-    hashes = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    common = hashes % 2 == 1
+    sets: dict[int, np.ndarray] = {}
+    waiting: dict[int, np.ndarray] = {}
+    n_words = 0
+    for i, text in enumerate(whole):
+        words = _WORD.findall(text.lower())
+        if ANCHORS.issuperset(words):
+            plain = " ".join(words) or text.strip()
+            sets[i] = np.array([xxhash.xxh32_intdigest(plain.encode())] if plain else [], np.uint32)
+            continue
+        waiting[i] = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+        n_words += len(words)
+        del words  # those of a long text take more memory than all that follows
+        if n_words >= _TOGETHER:
+            sets.update(zip(waiting, _chained([*waiting.values()])))
+            waiting, n_words = {}, 0
+    if waiting:
+        sets.update(zip(waiting, _chained([*waiting.values()])))
+    return [sets[i] for i in range(len(whole))]
+
+
+def _chained(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """The signatures of texts given as the codes of their words, a content word in each."""
+    # Each text begins with an anchor and ends with room for the last signature.
+    start, room = np.ones(1, np.uint64), np.zeros(CHAIN, np.uint64)
+    hashes = np.concatenate([part for text in texts for part in (start, text, room)])
+    common = (hashes & np.uint64(1)).astype(bool)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), [1 + len(text) + CHAIN for text in texts])
     content = hashes[~common]
-    if not len(content):
-        whole = " ".join(words) or text.strip()
-        return np.array([xxhash.xxh32_intdigest(whole.encode())] if whole else [], np.uint32)
-    earlier = np.cumsum(common)[~common]  # common words before each content word
-    alone = np.flatnonzero(earlier[CHAIN:] == earlier[:-CHAIN])
+    earlier = np.cumsum(common)[~common]  # anchors before each content word
+    alone = np.flatnonzero((earlier[CHAIN:] == earlier[:-CHAIN]) & (content[CHAIN:] != 0))
     near = np.stack([content[alone + i] for i in range(CHAIN + 1)])
     least = _distinct(alone + near.argmin(axis=0))
-    anchors = np.concatenate([np.zeros(1, np.uint64), hashes[common], content[least]])
-    after = np.concatenate([[0], np.cumsum(~common)[common], least + 1])
-    content = np.append(content, np.zeros(CHAIN, np.uint64))
+    anchors = np.concatenate([hashes[common], content[least]])
+    anchors[anchors == 1] = 0
+    after = np.concatenate([np.cumsum(~common)[common], least + 1])
     for i in range(CHAIN):
         anchors = mixed(anchors) + content[after + i]
-    return _distinct(np.sort(mixed(anchors).astype(np.uint32)))
+    owner = np.concatenate([owner[common], owner[~common][least]])
+    found = _distinct(np.sort(owner << np.uint64(32) | mixed(anchors) & np.uint64(0xFFFFFFFF)))
+    ends = np.searchsorted(found, np.arange(1, len(texts), dtype=np.uint64) << np.uint64(32))
+    return np.split(found.astype(np.uint32), ends)
 
 
 def printer() -> Callable[[list[list[str]]], list[pa.Array]]:
@@ -99,9 +133,10 @@ def printer() -> Callable[[list[list[str]]], list[pa.Array]]:
     def prints(columns: list[list[str]]) -> list[pa.Array]:
         if len(codes) > _REMEMBERED:
             codes.clear()
-        out, known = [], {}
+        distinct = [*dict.fromkeys(chain.from_iterable(columns))]
+        known = dict(zip(distinct, signature_sets(distinct, codes)))
+        out = []
         for whole in columns:
-            known.update((t, signatures(t, codes)) for t in set(whole).difference(known))
             sets = [known[t] for t in whole]
             ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32))))
@@ -163,15 +198,21 @@ def _first_signatures(members: DataFrame, percent: int) -> DataFrame:
     known, times = _frequent(members)
 
     def start():
-        def first(own: list[int]) -> np.ndarray:
-            s = np.array(own, np.int32)
-            s.sort()
+        def first(rows: pa.RecordBatch) -> list:
+            prints = rows.column("fingerprint")
+            sizes = pc.list_value_length(prints).to_numpy(zero_copy_only=False).astype(np.int64)
+            s = prints.flatten().to_numpy(zero_copy_only=False)
+            often = np.zeros(len(s), np.int64)
             if len(known):
                 near = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                s = s[np.argsort(np.where(known[near] == s, times[near], 0), kind="stable")]
-            return s[: len(s) - -(-percent * len(s) // 100) + 1]
-
-        return lambda rows: [pa.array([first(x) for x in rows.column("fingerprint").to_pylist()], pa.list_(pa.int32()))]
+                often = np.where(known[near] == s, times[near], 0)
+            s = s[np.lexsort((s, often, np.repeat(np.arange(len(sizes)), sizes)))]
+            kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+            place = np.arange(len(s)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            ends = np.append(0, np.cumsum(kept)).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(s[place < np.repeat(kept, sizes)]))]
+
+        return first
 
     sizes = members.select("node", F.size("fingerprint").alias("size"), "fingerprint")
     sets = add_columns(sizes, "first array<int>", start, ["node", "size"])
