@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 import pytest
 
@@ -128,3 +129,29 @@ def test_listing_starts_at_the_folder_of_the_prefix(spark, tmp_path):
     found = list_files(spark, str(tmp_path), "a/x")
     assert [r["name"] for r in found.collect()] == ["a/x.txt"]
     assert all("/a/" in f for f in found.inputFiles())
+
+
+def most_tasks(spark, job) -> int:
+    """The most tasks that any stage of a job had."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "test")
+    job()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.fixture
+def two_files_a_task(spark):
+    """Tasks take so few bytes that Spark alone would give them two small files each."""
+    bound = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(bound)
+    spark.conf.set(bound, "8m")
+    yield
+    spark.conf.set(bound, before)
+
+
+def test_small_files_are_counted_many_at_a_time(spark, tmp_path, two_files_a_task):
+    put(tmp_path / "in", **{f"n{i}": b"one two" for i in range(80)})
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert most_tasks(spark, lambda: count_each_file(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()) < 30
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost

@@ -13,9 +13,10 @@ from wordlake.plans.published import check_output_outside
 from wordlake.session import fresh_dir
 from wordlake.sinks.files import CSV_EXACT
 from wordlake.sinks.store import KEY, add_objects, read_objects, replace_objects
+from wordlake.sinks.tables import write_step
 from wordlake.sources.files import decoded_uri, file_name, file_names, read_files, read_text_folder, watch_text_files
 from wordlake.sources.objects import object_uri
-from wordlake.sources.tables import MAX_FILES_PER_TRIGGER
+from wordlake.sources.tables import MAX_FILES_PER_TRIGGER, many_files_a_task
 from wordlake.streaming.arrivals import start_arrival_counts
 
 REPLACE = "replace"
@@ -78,12 +79,14 @@ def count_each_file(spark: SparkSession, source: str, output: str) -> DataFrame:
     rows = headers.withColumn("line", F.lit(0)).unionByName(
         counts.select("file", "word", F.col("count").cast("string"), F.lit(1).alias("line"))
     )
-    (
-        rows.repartition("file").sortWithinPartitions("file", "line", "word").drop("line")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .options(**(CSV_EXACT | {"header": "false"})).partitionBy("file").csv(output)
-    )
-    return saved_counts(spark, output).join(broadcast_if_small(files), "file", "left_semi")
+    with many_files_a_task(spark):
+        (
+            rows.repartition("file").sortWithinPartitions("file", "line", "word").drop("line")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .options(**(CSV_EXACT | {"header": "false"})).partitionBy("file").csv(output)
+        )
+        saved = saved_counts(spark, output).join(broadcast_if_small(files), "file", "left_semi")
+        return write_step(saved, fresh_dir(spark, "count-reports"))
 
 
 def saved_counts(spark: SparkSession, output: str) -> DataFrame:
