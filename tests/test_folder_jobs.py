@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from wordlake.cli import main
-from wordlake.plans.files import IF_ABSENT, count_each_file, upload_files, watch_and_count
+from wordlake.plans.files import IF_ABSENT, REPLACE, count_each_file, upload_files, watch_and_count
 from wordlake.sinks.store import read_objects
 from wordlake.sources.files import list_files
 from wordlake.streaming.arrivals import PerObjectCounter
@@ -155,3 +155,14 @@ def test_small_files_are_counted_many_at_a_time(spark, tmp_path, two_files_a_tas
     cost = spark.conf.get("spark.sql.files.openCostInBytes")
     assert most_tasks(spark, lambda: count_each_file(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()) < 30
     assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
+@pytest.mark.parametrize("mode", [REPLACE, IF_ABSENT])
+def test_small_files_are_stored_many_at_a_time(spark, tmp_path, two_files_a_task, mode):
+    put(tmp_path / "in", **{f"n{i}": b"one" for i in range(80)})
+    put(tmp_path / "old", n0=b"old", m=b"old")
+    upload_files(spark, str(tmp_path / "old"), str(tmp_path / "store"), "lake")
+    assert most_tasks(spark, lambda: upload_files(spark, str(tmp_path / "in"), str(tmp_path / "store"), "lake", mode)) < 30
+    held = {r["name"]: r["content"] for r in read_objects(spark, str(tmp_path / "store")).collect()}
+    new = {f"n{i}.txt": b"one" for i in range(80)} | {"m.txt": b"old"}
+    assert held == (new if mode == REPLACE else new | {"n0.txt": b"old"})
